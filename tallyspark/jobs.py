@@ -261,3 +261,84 @@ def attendance_shift_profile(spark, base_dir) -> DataFrame:
 
 def teacher_monthly_hours(spark, base_dir) -> DataFrame:
     return audits.teacher_monthly_hours(Sources(spark, base_dir))
+
+
+# ---------------------------------------------------------------- jobs that write
+# ``root`` is the shared folder for written tables and job progress; by default
+# the cluster's checkpoint folder (see tallyspark.session.work_root).
+
+def _root(spark, root):
+    from tallyspark.session import ensure_checkpoint_dir, work_root
+    folder = work_root(spark, root)
+    ensure_checkpoint_dir(spark, folder)
+    return folder
+
+
+def source_snapshot_refresh(spark, base_dir, root: str | None = None) -> DataFrame:
+    from tallyspark.plans.loads import refresh_snapshots
+    return refresh_snapshots(spark, base_dir, _root(spark, root))
+
+
+def attendance_period_load(spark, base_dir, period: Period = DEFAULT_PERIOD,
+                           root: str | None = None) -> DataFrame:
+    from tallyspark.plans.loads import load_attendance_period
+    return load_attendance_period(spark, base_dir, period, _root(spark, root))
+
+
+def pay_sheet_load(spark, base_dir, root: str | None = None) -> DataFrame:
+    from tallyspark.plans.loads import load_pay_sheet
+    return load_pay_sheet(spark, base_dir, _root(spark, root), strip_dots_everywhere=True)
+
+
+def pay_sheet_load_numeric_only(spark, base_dir, root: str | None = None) -> DataFrame:
+    from tallyspark.plans.loads import load_pay_sheet
+    return load_pay_sheet(spark, base_dir, _root(spark, root), strip_dots_everywhere=False)
+
+
+def roster_grid_load(spark, base_dir, root: str | None = None) -> DataFrame:
+    from tallyspark.plans.loads import load_roster_grid
+    return load_roster_grid(spark, base_dir, _root(spark, root))
+
+
+def contract_status_history(spark, base_dir, root: str | None = None) -> DataFrame:
+    from tallyspark.plans.history import write_contract_history
+    return write_contract_history(spark, base_dir, _root(spark, root))
+
+
+def monthly_cost_revenue_history(spark, base_dir, root: str | None = None, exclude_names=None,
+                                 shared_names=None) -> DataFrame:
+    from tallyspark.plans.history import monthly_cost_revenue_history as history
+    return history(spark, base_dir, _root(spark, root), exclude_names, shared_names)
+
+
+def period_dashboard(spark, base_dir, period: Period = DEFAULT_PERIOD, branch: int = DEFAULT_BRANCH,
+                     root: str | None = None, exclude_names=None, shared_names=None) -> DataFrame:
+    from tallyspark.plans.dashboard import run_dashboard
+    return run_dashboard(spark, base_dir, period, branch, _root(spark, root), exclude_names, shared_names)
+
+
+# ---------------------------------------------------------------- streams
+
+def lesson_details_merge(spark, base_dir, root: str | None = None) -> DataFrame:
+    from tallyspark.streaming import jobs as streams
+    return streams.lesson_details_merge(spark, base_dir, _root(spark, root))
+
+
+def stream_revenue_branch_day(spark, base_dir, root: str | None = None) -> DataFrame:
+    from tallyspark.streaming import jobs as streams
+    return streams.stream_revenue_branch_day(spark, base_dir, _root(spark, root))
+
+
+def stream_attendance_hours_day(spark, base_dir, root: str | None = None) -> DataFrame:
+    from tallyspark.streaming import jobs as streams
+    return streams.stream_attendance_hours_day(spark, base_dir, _root(spark, root))
+
+
+def stream_transfer_fee_branch_month(spark, base_dir, root: str | None = None) -> DataFrame:
+    from tallyspark.streaming import jobs as streams
+    return streams.stream_transfer_fee_branch_month(spark, base_dir, _root(spark, root))
+
+
+def stream_late_lesson_monitor(spark, base_dir, root: str | None = None) -> DataFrame:
+    from tallyspark.streaming import jobs as streams
+    return streams.stream_late_lesson_monitor(spark, base_dir, _root(spark, root))

@@ -34,8 +34,9 @@ def work_root(spark: SparkSession, root: str | None = None) -> str:
     """Folder for written tables, job state and stream progress.
 
     An explicit ``root`` wins; otherwise the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``) is used, so that every executor and a restarted
-    job see the same files.  A machine-local default is never invented.
+    (``spark.checkpoint.dir``), else the session's warehouse folder, so that
+    every executor and a restarted job see the same files.  A machine-local
+    default is never invented.
     """
     if root:
         return root.rstrip("/")
@@ -45,6 +46,9 @@ def work_root(spark: SparkSession, root: str | None = None) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/") + "/tallyspark"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/") + "/tallyspark"
     raise ValueError("no shared folder to write to: pass root= or set spark.checkpoint.dir")
 
 

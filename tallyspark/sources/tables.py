@@ -69,6 +69,17 @@ class Sources:
                     self._current[name] = current_versions(raw, id_col, version_col)
         return self._current[name]
 
+    def pin(self, *names: str) -> "Sources":
+        """Materialise the current versions of ``names`` in the shared checkpoint folder.
+
+        Used by jobs that run many reports over the same tables: the version
+        selection (a shuffle of the whole table) runs once, and the lineage is
+        cut, so a lost executor re-reads the checkpoint instead of recomputing.
+        """
+        for name in names:
+            self._current[name] = self.current(name).checkpoint(eager=True)
+        return self
+
     # Short names for the tables reports use most.
     @property
     def staff(self) -> DataFrame:
