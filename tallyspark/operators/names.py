@@ -26,3 +26,21 @@ def restrict(df: DataFrame, column: str, values: Iterable | DataFrame | None, ke
     if keep:
         return df.where(member)
     return df.where(~F.coalesce(member, F.lit(False)))
+
+
+def membership(df: DataFrame, column: str, values: Iterable | DataFrame | None, flag: str) -> DataFrame:
+    """Add boolean ``flag``: is ``column`` in ``values`` (never null; null values are not members).
+
+    Unlike ``restrict`` this keeps every row, so one pass can treat members
+    and non-members differently.
+    """
+    if values is None:
+        values = []
+    if isinstance(values, DataFrame):
+        other = values.select(F.col(values.columns[0]).alias("_value")).distinct() \
+            .withColumn(flag, F.lit(True))
+        joined = df.join(other, df[column] == other["_value"], "left").drop("_value")
+        return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    values = list(values)
+    member = F.col(column).isin(values) if values else F.lit(False)
+    return df.withColumn(flag, F.coalesce(member, F.lit(False)))

@@ -197,18 +197,39 @@ class Payroll:
             "weekday", "day_part", "weekend", "hours", "rate_day", "rate_evening",
             "rate_weekend", "rate_assistant", "pay")
 
+    @cached_property
+    def person_branch(self) -> DataFrame:
+        """Matched rows reduced once per teacher and branch, with 'in' and 'out' parts side by side.
+
+        Salary split, out-of-hours pay and the ratios all read this one frame,
+        so Spark computes (and shuffles) the matched hours once and reuses the
+        exchange for every consumer.
+        """
+        is_in, is_out = F.col("status") == "in", F.col("status") == "out"
+        return self.matched.groupBy("id_gg", "ho_va_ten", "working_status", "lop_cn", "salary_prorated").agg(
+            F.count(F.when(is_in, 1)).alias("in_rows"),
+            F.sum(F.when(is_in, F.col("hours"))).alias("in_hours"),
+            F.count(F.when(is_out, 1)).alias("out_rows"),
+            F.sum(F.when(is_out, F.col("hours"))).alias("out_hours"),
+            F.sum(F.when(is_out, F.col("pay"))).alias("out_pay"))
+
     def overtime_pay_person(self) -> DataFrame:
-        out = self.matched.where(F.col("status") == "out")
-        return group_strict(out, ["id_gg", "ho_va_ten", "working_status", "salary_prorated"],
-                            F.sum("hours").alias("hours"), F.sum("pay").alias("overtime_pay"))
+        out = self.person_branch.where(F.col("out_rows") > 0)
+        return out.groupBy("id_gg", "ho_va_ten", "working_status", "salary_prorated").agg(
+            F.sum("out_hours").alias("hours"), F.sum("out_pay").alias("overtime_pay"))
 
     def overtime_pay_branch(self) -> DataFrame:
-        return group_strict(self.detail, ["lop_cn"], F.sum("pay").alias("overtime_pay"))
+        return self.person_branch.where(F.col("out_rows") > 0).groupBy("lop_cn") \
+            .agg(F.sum("out_pay").alias("overtime_pay"))
+
+    def overtime_person_branch(self) -> DataFrame:
+        """Out-of-hours pay per (id_gg, ho_va_ten, lop_cn)."""
+        return self.person_branch.where(F.col("out_rows") > 0).groupBy("id_gg", "ho_va_ten", "lop_cn") \
+            .agg(F.sum("out_pay").alias("overtime"))
 
     def _in_hours(self, by_id: bool) -> DataFrame:
-        ins = self.matched.where(F.col("status") == "in")
-        h = group_strict(ins, ["id_gg", "ho_va_ten", "lop_cn", "salary_prorated"],
-                         F.sum("hours").alias("h"))
+        h = self.person_branch.where(F.col("in_rows") > 0).groupBy(
+            "id_gg", "ho_va_ten", "lop_cn", "salary_prorated").agg(F.sum("in_hours").alias("h"))
         pool = ["id_gg"] if by_id else ["ho_va_ten"]
         total = F.sum("h").over(Window.partitionBy(*pool))
         return h.withColumn("allocated", F.col("salary_prorated") * F.try_divide(F.col("h"), total))

@@ -10,24 +10,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.numeric import percent, percent_text
+from tallyspark.functions.numeric import percent, percent_text, round_half_even
 from tallyspark.functions.text import labelled
 from tallyspark.operators.grouping import group_strict
 from tallyspark.operators.latest import latest_per_key
+from tallyspark.operators.names import membership
 from tallyspark.params import MODE_FULLTIME, MODE_HOURLY_ONLY, MODE_PARTTIME, Period
 from tallyspark.plans import revenue
 from tallyspark.plans.payroll import Payroll
 from tallyspark.sources.tables import Sources
 
 
+def branch_cost(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
+    """Per branch: allocated fixed salary and out-of-hours pay, in one pass over matched hours.
+
+    Equal to summing salary_allocation and overtime_pay_branch per branch, but
+    the matched hours are aggregated once per teacher and branch and both parts
+    are read from that single frame.  ``has_salary`` and ``has_overtime`` tell
+    whether the branch appears in each part.
+    """
+    pb = membership(payroll.person_branch, "ho_va_ten", exclude_names, "_excluded")
+    pool = F.sum(F.when(F.col("in_rows") > 0, F.col("in_hours"))).over(Window.partitionBy("ho_va_ten"))
+    hours_part = F.when((F.col("in_rows") > 0) & ~F.col("_excluded"),
+                        round_half_even(F.col("salary_prorated") * F.try_divide(F.col("in_hours"), pool), 2))
+    rows = pb.select("lop_cn", hours_part.alias("allocated"),
+                     F.when(F.col("in_rows") > 0, ~F.col("_excluded")).alias("_salary_row"),
+                     F.when(F.col("out_rows") > 0, F.col("out_pay")).alias("out_pay"),
+                     (F.col("out_rows") > 0).alias("_overtime_row"))
+    shared = payroll._shared_part(shared_names, "ho_va_ten").select(
+        "lop_cn", round_half_even(F.col("allocated"), 2).alias("allocated"), F.lit(True).alias("_salary_row"),
+        F.lit(None).cast("double").alias("out_pay"), F.lit(False).alias("_overtime_row"))
+    both = rows.unionByName(shared).where(F.col("lop_cn").isNotNull())
+    return both.groupBy("lop_cn").agg(
+        F.coalesce(F.sum("allocated"), F.lit(0.0)).alias("fixed_salary"),
+        F.sum("out_pay").alias("overtime_pay"),
+        F.max(F.coalesce(F.col("_salary_row"), F.lit(False))).alias("has_salary"),
+        F.max("_overtime_row").alias("has_overtime"))
+
+
 def cost_revenue_ratio_branch(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
-    """Teacher payroll cost against attendance revenue per branch (inner on all parts)."""
+    """Teacher payroll cost against attendance revenue per branch.
+
+    A branch has a row only if it has allocated salary, out-of-hours pay and
+    revenue in the period (the parts are joined inner).
+    """
     src, period = payroll.src, payroll.period
-    fixed = group_strict(payroll.salary_allocation(exclude_names, shared_names), ["lop_cn"],
-                         F.coalesce(F.sum("allocated"), F.lit(0.0)).alias("fixed_salary"))
-    overtime = payroll.overtime_pay_branch()
+    cost = branch_cost(payroll, exclude_names, shared_names) \
+        .where(F.col("has_salary") & F.col("has_overtime"))
     rev = revenue.revenue_branch(src, period)
-    joined = fixed.join(overtime, "lop_cn").join(rev, "lop_cn")
+    joined = cost.join(rev, "lop_cn")
     total = F.col("fixed_salary") + F.col("overtime_pay")
     return joined.select("lop_cn", "fixed_salary", "overtime_pay", total.alias("total_cost"),
                          "revenue", percent(total, F.col("revenue")).alias("cost_revenue_pct"))
@@ -42,8 +73,7 @@ def branch_ratio_chart_series(ratios: DataFrame) -> DataFrame:
 
 def _person_branch_cost(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
     """Per (id_gg, ho_va_ten, lop_cn): out-of-hours pay full-outer-joined with each allocation row."""
-    overtime = group_strict(payroll.detail, ["id_gg", "ho_va_ten", "lop_cn"],
-                            F.sum("pay").alias("overtime"))
+    overtime = payroll.overtime_person_branch()
     alloc = payroll.salary_allocation(exclude_names, shared_names)
     joined = overtime.join(alloc, ["id_gg", "ho_va_ten", "lop_cn"], "full")
     return joined.select(
@@ -104,7 +134,7 @@ def overtime_share_person(payroll: Payroll, branch: int) -> DataFrame:
 def teacher_cost_revenue_all(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
     """Payroll cost against own revenue for every teacher, all branches together."""
     src, period = payroll.src, payroll.period
-    overtime = payroll.detail.groupBy("id_gg").agg(F.sum("pay").alias("overtime"))
+    overtime = payroll.overtime_person_branch().groupBy("id_gg").agg(F.sum("overtime").alias("overtime"))
     alloc = payroll.salary_allocation(exclude_names, shared_names).groupBy("id_gg") \
         .agg(F.sum("allocated").alias("allocated"))
     cost = overtime.join(alloc, "id_gg", "full").select(
