@@ -6,11 +6,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField, StructType
 
 from tallyspark.params import FACT_SPAN, Period
 from tallyspark.plans import ratios
 from tallyspark.plans.payroll import Payroll, central_staff_names
-from tallyspark.sources.store import VersionedTable
+from tallyspark.plans.periods import PK, Periods
+from tallyspark.sources.store import VersionedFolder, VersionedTable, write_tables
 from tallyspark.sources.tables import Sources, read_table
 
 
@@ -36,27 +38,63 @@ def _fingerprint(*parts) -> str:
 
 
 def monthly_cost_revenue_history(spark: SparkSession, base_dir: str, root: str, exclude_names=None,
-                                 shared_names=None, span: Period = FACT_SPAN) -> DataFrame:
+                                 shared_names=None, span: Period = FACT_SPAN,
+                                 months_per_plan: int = 12) -> DataFrame:
     """Branch cost-to-revenue figures for every calendar month of ``span``.
 
-    Each month is written as soon as it is computed; a rerun skips months that
-    already have a committed result, so a stopped run resumes where it stopped.
-    The current versions of the fact tables are checkpointed once and shared by
-    all months.
+    Months are computed ``months_per_plan`` at a time by one month-keyed plan
+    (every grouping and join carries the month), and each month is written as
+    soon as its plan completes; a rerun skips months that already have a
+    committed result, so a stopped run resumes where it stopped.  The current
+    versions of the fact tables are checkpointed once and shared by all plans.
     """
     named = "central-from-staff" if exclude_names is None and shared_names is None else \
         _fingerprint(sorted(exclude_names or []), sorted(shared_names or []))
-    folder = f"{root}/monthly_cost_revenue/{_fingerprint(base_dir, named)}"
+    folder = VersionedFolder(spark, f"{root}/monthly_cost_revenue/{_fingerprint(base_dir, named)}")
     months = [Period.month(y, m) for y in range(span.start.year, span.end.year + 1)
               for m in range(1, 13) if span.start <= Period.month(y, m).start <= span.end]
-    tables = {p.start: VersionedTable(spark, f"{folder}/{p.start:%Y-%m}") for p in months}
-    todo = [p for p in months if tables[p.start].latest() is None]
+    done = _written_months(spark, folder)
+    todo = [p for p in months if p.start not in done]
     if todo:
         src = Sources(spark, base_dir).pin("attendance", "lesson_details")
         exclude = central_staff_names(src) if exclude_names is None else exclude_names
         shared = central_staff_names(src) if shared_names is None else shared_names
-        for p in todo:
-            df = ratios.cost_revenue_ratio_branch(Payroll(src, p), exclude, shared)
-            tables[p.start].write(df.select(F.lit(p.start).alias("month"), *df.columns))
-    paths = [f"{tables[p.start].latest().path}/data" for p in months]
-    return spark.read.parquet(*paths)
+        for chunk in [todo[i:i + months_per_plan] for i in range(0, len(todo), months_per_plan)]:
+            keyed = ratios.cost_revenue_ratio_by_period(Payroll(src, Periods(chunk)), exclude, shared)
+            manifest = spark.createDataFrame([(p.start,) for p in chunk], MANIFEST)
+            write_tables(spark, folder, {"data": keyed.withColumnRenamed(PK, "month"),
+                                         "months": manifest})
+        done = _written_months(spark, folder)
+    wanted = {p.start for p in months}
+    parts = []
+    for path in sorted({done[m] for m in wanted}):
+        mine = [m for m in wanted if done[m] == path]
+        parts.append(spark.read.schema(HISTORY).parquet(f"{path}/data").where(F.col("month").isin(mine)))
+    out = parts[0]
+    for df in parts[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+MANIFEST = StructType([StructField("month", DateType(), False)])
+HISTORY = StructType([StructField("month", DateType()), StructField("lop_cn", IntegerType()),
+                      StructField("fixed_salary", DoubleType()), StructField("overtime_pay", DoubleType()),
+                      StructField("total_cost", DoubleType()), StructField("revenue", DoubleType()),
+                      StructField("cost_revenue_pct", DoubleType())])
+
+
+def _written_months(spark: SparkSession, folder: VersionedFolder) -> dict:
+    """Month -> folder of the latest committed version that holds it (a small manifest read)."""
+    versions = folder.committed()
+    if not versions:
+        return {}
+    manifest = spark.read.schema(MANIFEST).parquet(*[f"{v.path}/months" for v in versions]) \
+        .select("month", F.input_file_name().alias("file")).collect()
+    by_number = {v.path.rsplit("/", 1)[-1]: v for v in versions}
+    latest = {}
+    for row in manifest:
+        name = next(n for n in by_number if f"/{n}/" in row.file)
+        v = by_number[name]
+        if row.month not in latest or latest[row.month].number < v.number:
+            latest[row.month] = v
+    return {m: v.path for m, v in latest.items()}

@@ -13,7 +13,9 @@ Chain of a period's payroll:
    central department's salaries split by fixed branch shares.
 
 Every step is a DataFrame transformation; the facts are aggregated before
-they meet the (small) pay sheet, roster and class tables.
+they meet the (small) pay sheet, roster and class tables.  Every stage carries
+the period key ``pk`` (see ``plans.periods``), so a history of many periods
+is one plan; for a single period the key is dropped from what is returned.
 """
 
 from __future__ import annotations
@@ -24,8 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.calendar import (EVENING_LABEL, DAY_LABEL, WEEKEND_LABEL, day_part_of,
-                                           in_period, midnight, shift_of, weekday, weekend_label,
-                                           workdays_between)
+                                           shift_of, weekday, weekend_label, workdays, workdays_between)
 from tallyspark.functions.numeric import round_half_even, sum_or_zero
 from tallyspark.operators.grouping import group_strict
 from tallyspark.operators.latest import latest_per_key
@@ -33,20 +34,24 @@ from tallyspark.operators.names import restrict
 from tallyspark.operators.reshape import allocate_shares
 from tallyspark.params import CENTRAL_SHARES, Period
 from tallyspark.plans.paysheet import parse_sheet_date, roster_long, typed_pay_sheet
+from tallyspark.plans.periods import PK, Periods
 from tallyspark.sources.tables import Sources
 
 PRORATED_COLUMNS = ("id_gg", "ho_va_ten", "working_status", "level", "tong_luong", "rate_day",
                     "rate_evening", "rate_weekend", "rate_assistant", "salary_prorated")
+GRID_COLUMNS = ("id_gg", "ho_va_ten", "working_status", "weekday", "shift", "status", "day_part", "weekend")
+HOURS_COLUMNS = ("staff_id", "fullname", "shift", "phanloai", "weekday", "day_part", "weekend", "lop_id",
+                 "lop_cn", "hours")
 
 
-def _pay_in_force(pay_typed: DataFrame, period: Period) -> DataFrame:
-    """Latest pay row per staff id with date_affected <= end (ties: larger stt).
+def _pay_in_force(pay_typed: DataFrame, periods: Periods) -> DataFrame:
+    """Per period: latest pay row per staff id with date_affected <= period end (ties: larger stt).
 
     Rows without a staff id form one group; afterwards nulls become 0 ('0' in
     text), so that group carries staff id 0.
     """
-    kept = pay_typed.where(F.col("date_affected") <= F.lit(period.end))
-    latest = latest_per_key(kept, ["id_gg"], [
+    kept = periods.in_force(pay_typed, "date_affected")
+    latest = latest_per_key(kept, [PK, "id_gg"], [
         F.col("date_affected").desc(), F.col("stt").desc_nulls_last(),
         F.xxhash64(*[F.col(c) for c in pay_typed.columns])])
     return latest.na.fill(0).na.fill("0")
@@ -54,24 +59,27 @@ def _pay_in_force(pay_typed: DataFrame, period: Period) -> DataFrame:
 
 def _prorated_columns(pay: DataFrame, salary: Column) -> DataFrame:
     return pay.select(
-        "id_gg", "ho_va_ten", F.col("che_do").alias("working_status"),
+        PK, "id_gg", "ho_va_ten", F.col("che_do").alias("working_status"),
         F.col("bac_giao_vien").alias("level"), "tong_luong",
         F.col("ngay").alias("rate_day"), F.col("toi").alias("rate_evening"),
         F.col("cuoi_tuan").alias("rate_weekend"), F.col("tro_giang").alias("rate_assistant"),
         round_half_even(salary).alias("salary_prorated"))
 
 
-def prorated_fixed_salary(pay_typed: DataFrame, period: Period) -> DataFrame:
-    """Fixed salary in force at the period end x W(start, end) / W(start's month).
+def prorated_by_period(pay_typed: DataFrame, periods: Periods) -> DataFrame:
+    """Fixed salary in force at each period end x W(start, end) / W(start's month).
 
     W counts days that are not Sundays.  A period spanning months still divides
     by the start month only: the figure the payroll has always reported.
     """
-    month = Period.month(period.start.year, period.start.month)
-    w_period = workdays_between(period.start, period.end)
-    w_month = workdays_between(month.start, month.end)
-    salary = F.col("tong_luong") * F.lit(float(w_period)) / F.lit(float(w_month))
-    return _prorated_columns(_pay_in_force(pay_typed, period), salary)
+    start = F.col("_p_start")
+    salary = F.col("tong_luong") * workdays(start, F.col("_p_end")) \
+        / workdays(F.trunc(start, "month"), F.last_day(start))
+    return _prorated_columns(_pay_in_force(pay_typed, periods), salary)
+
+
+def prorated_fixed_salary(pay_typed: DataFrame, period: Period) -> DataFrame:
+    return prorated_by_period(pay_typed, Periods.of(period)).drop(PK)
 
 
 def prorated_fixed_salary_by_month(pay_typed: DataFrame, period: Period) -> DataFrame:
@@ -82,27 +90,30 @@ def prorated_fixed_salary_by_month(pay_typed: DataFrame, period: Period) -> Data
         term = F.col("tong_luong") * F.lit(float(workdays_between(part.start, part.end))) \
             / F.lit(float(workdays_between(whole.start, whole.end)))
         salary = term if salary is None else salary + term
-    return _prorated_columns(_pay_in_force(pay_typed, period), salary)
+    return _prorated_columns(_pay_in_force(pay_typed, Periods.of(period)), salary).drop(PK)
 
 
-def overtime_grid(rosters: DataFrame, end) -> DataFrame:
-    """Roster grid in force at ``end``: per name the latest roster row, as 42 slots.
+def grid_by_period(rosters: DataFrame, periods: Periods) -> DataFrame:
+    """Roster grid in force at each period end: per name the latest roster row, as 42 slots.
 
     Names are compared as exact text, so two persons sharing a name share one
     grid.  Ties on the date go to the larger staff id, then any one row.
     """
     parsed = rosters.withColumn("date_affected", parse_sheet_date(F.col("date_affected")))
-    kept = parsed.where(F.col("date_affected") <= F.lit(end))
-    latest = latest_per_key(kept, ["ho_va_ten"], [
+    kept = periods.in_force(parsed, "date_affected")
+    latest = latest_per_key(kept, [PK, "ho_va_ten"], [
         F.col("date_affected").desc(), F.col("id_gg").desc_nulls_last(),
         F.xxhash64(*[F.col(c) for c in rosters.columns])])
-    return roster_long(latest).select("id_gg", "ho_va_ten", "working_status", "weekday", "shift",
-                                      "status", "day_part", "weekend")
+    return roster_long(latest, (PK,)).select(PK, *GRID_COLUMNS)
 
 
-def attendance_hours(attendance: DataFrame, staff: DataFrame, classes: DataFrame,
-                     period: Period) -> DataFrame:
-    """Teaching hours of the period per teacher, class, shift, weekday, day part, weekend.
+def overtime_grid(rosters: DataFrame, end) -> DataFrame:
+    return grid_by_period(rosters, Periods.of(Period(end, end))).drop(PK)
+
+
+def hours_by_period(attendance: DataFrame, staff: DataFrame, classes: DataFrame,
+                    periods: Periods) -> DataFrame:
+    """Teaching hours per period, teacher, class, shift, weekday, day part, weekend.
 
     The shift comes from the clock time of the check-in (the typed shift code
     is not reliable); a check-in before the first shift has none and counts
@@ -110,17 +121,21 @@ def attendance_hours(attendance: DataFrame, staff: DataFrame, classes: DataFrame
     are joined, so the join sees one row per group, never raw check-ins.
     """
     ts = F.col("created_at")
-    rows = attendance.where(in_period(F.col("date_created"), period.start, period.end)).select(
-        "giaovien", "lop_id", "phanloai", "sogio",
+    rows = attendance.select(
+        periods.key(F.col("date_created")).alias(PK), "giaovien", "lop_id", "phanloai", "sogio",
         shift_of(ts).alias("shift"), weekday(ts).alias("weekday"),
         day_part_of(ts).alias("day_part"), weekend_label(weekday(ts)).alias("weekend"))
-    keys = ["giaovien", "shift", "phanloai", "weekday", "day_part", "weekend", "lop_id"]
+    keys = [PK, "giaovien", "shift", "phanloai", "weekday", "day_part", "weekend", "lop_id"]
     grouped = group_strict(rows, keys, sum_or_zero(F.col("sogio")).alias("hours"))
     people = staff.select(F.col("id").alias("giaovien"), "fullname").where(F.col("fullname").isNotNull())
     with_staff = grouped.join(people, "giaovien").withColumnRenamed("giaovien", "staff_id")
     with_class = with_staff.join(classes.select("lop_id", "lop_cn"), "lop_id")
-    return with_class.select("staff_id", "fullname", "shift", "phanloai", "weekday", "day_part",
-                             "weekend", "lop_id", "lop_cn", "hours")
+    return with_class.select(PK, *HOURS_COLUMNS)
+
+
+def attendance_hours(attendance: DataFrame, staff: DataFrame, classes: DataFrame,
+                     period: Period) -> DataFrame:
+    return hours_by_period(attendance, staff, classes, Periods.of(period)).drop(PK)
 
 
 def pay_rule(weekend: Column, day_part: Column, status: Column, phanloai: Column, hours: Column,
@@ -137,34 +152,54 @@ def pay_rule(weekend: Column, day_part: Column, status: Column, phanloai: Column
 
 
 class Payroll:
-    """The payroll chain of one period; each stage is built once and shared."""
+    """The payroll chain of one period (or several, keyed by ``pk``); each stage built once.
 
-    def __init__(self, src: Sources, period: Period, strip_dots_everywhere: bool = True):
+    Properties without a leading underscore return report-shaped frames: for a
+    single period without the key column, for several with it.
+    """
+
+    def __init__(self, src: Sources, period: "Period | Periods", strip_dots_everywhere: bool = True):
         self.src = src
-        self.period = period
+        self.periods = Periods.of(period)
+        self.period = self.periods.items[0] if self.periods.single else None
         self.strip_dots_everywhere = strip_dots_everywhere
 
+    def out(self, df: DataFrame) -> DataFrame:
+        return df.drop(PK) if self.periods.single else df
+
     @cached_property
     def pay_typed(self) -> DataFrame:
         return typed_pay_sheet(self.src.pay_records, self.strip_dots_everywhere)[0]
 
     @cached_property
-    def prorated(self) -> DataFrame:
-        return prorated_fixed_salary(self.pay_typed, self.period)
+    def keyed_prorated(self) -> DataFrame:
+        return prorated_by_period(self.pay_typed, self.periods)
 
     @cached_property
-    def grid(self) -> DataFrame:
-        return overtime_grid(self.src.rosters, self.period.end)
+    def keyed_grid(self) -> DataFrame:
+        return grid_by_period(self.src.rosters, self.periods)
 
     @cached_property
+    def keyed_hours(self) -> DataFrame:
+        return hours_by_period(self.src.attendance, self.src.staff, self.src.classes, self.periods)
+
+    @property
+    def prorated(self) -> DataFrame:
+        return self.out(self.keyed_prorated)
+
+    @property
+    def grid(self) -> DataFrame:
+        return self.out(self.keyed_grid)
+
+    @property
     def hours(self) -> DataFrame:
-        return attendance_hours(self.src.attendance, self.src.staff, self.src.classes, self.period)
+        return self.out(self.keyed_hours)
 
     @cached_property
-    def matched(self) -> DataFrame:
+    def keyed_matched(self) -> DataFrame:
         """Hours joined to the pay row and roster slot, before any status filter.
 
-        Columns: id_gg, ho_va_ten, working_status, lop_cn, lop_id, shift,
+        Columns: pk, id_gg, ho_va_ten, working_status, lop_cn, lop_id, shift,
         phanloai, weekday, day_part, weekend, hours, four rates,
         salary_prorated, status, pay.  Nulls become 0 ('0' in text; a class
         without a branch code lands in branch 0).
@@ -173,40 +208,42 @@ class Payroll:
         group key, the pay row per staff id, the slot per name, weekday and
         shift), so no further de-duplication pass is needed.
         """
-        pay = self.prorated
-        hours = self.hours
-        joined = hours.join(pay, hours["staff_id"] == pay["id_gg"]).drop("staff_id", "fullname")
-        slots = self.grid.select("id_gg", "ho_va_ten", "shift", "weekday", "day_part", "weekend",
-                                 "status")
-        joined = joined.join(slots, ["id_gg", "ho_va_ten", "shift", "weekday", "day_part",
-                                     "weekend"])
+        pay = self.keyed_prorated
+        hours = self.keyed_hours.withColumnRenamed("staff_id", "id_gg").drop("fullname")
+        joined = hours.join(pay, [PK, "id_gg"])
+        slots = self.keyed_grid.select(PK, "id_gg", "ho_va_ten", "shift", "weekday", "day_part", "weekend",
+                                       "status")
+        joined = joined.join(slots, [PK, "id_gg", "ho_va_ten", "shift", "weekday", "day_part", "weekend"])
         filled = joined.na.fill(0).na.fill("0")
         return filled.select(
-            "id_gg", "ho_va_ten", "working_status", "lop_cn", "lop_id", "shift", "phanloai",
+            PK, "id_gg", "ho_va_ten", "working_status", "lop_cn", "lop_id", "shift", "phanloai",
             "weekday", "day_part", "weekend", "hours", "rate_day", "rate_evening", "rate_weekend",
             "rate_assistant", "salary_prorated", "status",
             pay_rule(F.col("weekend"), F.col("day_part"), F.col("status"), F.col("phanloai"),
                      F.col("hours"), F.col("rate_day"), F.col("rate_evening"),
                      F.col("rate_weekend"), F.col("rate_assistant")).alias("pay"))
 
-    @cached_property
+    @property
+    def matched(self) -> DataFrame:
+        return self.out(self.keyed_matched)
+
+    @property
     def detail(self) -> DataFrame:
         """Paid out-of-hours rows: matched rows whose slot is 'out'."""
-        return self.matched.where(F.col("status") == "out").select(
-            "id_gg", "ho_va_ten", "working_status", "lop_cn", "lop_id", "shift", "phanloai",
+        return self.out(self.keyed_matched.where(F.col("status") == "out").select(
+            PK, "id_gg", "ho_va_ten", "working_status", "lop_cn", "lop_id", "shift", "phanloai",
             "weekday", "day_part", "weekend", "hours", "rate_day", "rate_evening",
-            "rate_weekend", "rate_assistant", "pay")
+            "rate_weekend", "rate_assistant", "pay"))
 
     @cached_property
-    def person_branch(self) -> DataFrame:
+    def keyed_person_branch(self) -> DataFrame:
         """Matched rows reduced once per teacher and branch, with 'in' and 'out' parts side by side.
 
-        Salary split, out-of-hours pay and the ratios all read this one frame,
-        so Spark computes (and shuffles) the matched hours once and reuses the
-        exchange for every consumer.
+        Salary split, out-of-hours pay and the ratios all read this one frame.
         """
         is_in, is_out = F.col("status") == "in", F.col("status") == "out"
-        return self.matched.groupBy("id_gg", "ho_va_ten", "working_status", "lop_cn", "salary_prorated").agg(
+        return self.keyed_matched.groupBy(PK, "id_gg", "ho_va_ten", "working_status", "lop_cn",
+                                          "salary_prorated").agg(
             F.count(F.when(is_in, 1)).alias("in_rows"),
             F.sum(F.when(is_in, F.col("hours"))).alias("in_hours"),
             F.count(F.when(is_out, 1)).alias("out_rows"),
@@ -214,31 +251,32 @@ class Payroll:
             F.sum(F.when(is_out, F.col("pay"))).alias("out_pay"))
 
     def overtime_pay_person(self) -> DataFrame:
-        out = self.person_branch.where(F.col("out_rows") > 0)
-        return out.groupBy("id_gg", "ho_va_ten", "working_status", "salary_prorated").agg(
-            F.sum("out_hours").alias("hours"), F.sum("out_pay").alias("overtime_pay"))
+        out = self.keyed_person_branch.where(F.col("out_rows") > 0)
+        return self.out(out.groupBy(PK, "id_gg", "ho_va_ten", "working_status", "salary_prorated").agg(
+            F.sum("out_hours").alias("hours"), F.sum("out_pay").alias("overtime_pay")))
 
     def overtime_pay_branch(self) -> DataFrame:
-        return self.person_branch.where(F.col("out_rows") > 0).groupBy("lop_cn") \
-            .agg(F.sum("out_pay").alias("overtime_pay"))
+        return self.out(self.keyed_person_branch.where(F.col("out_rows") > 0).groupBy(PK, "lop_cn")
+                        .agg(F.sum("out_pay").alias("overtime_pay")))
 
     def overtime_person_branch(self) -> DataFrame:
         """Out-of-hours pay per (id_gg, ho_va_ten, lop_cn)."""
-        return self.person_branch.where(F.col("out_rows") > 0).groupBy("id_gg", "ho_va_ten", "lop_cn") \
-            .agg(F.sum("out_pay").alias("overtime"))
+        return self.out(self.keyed_person_branch.where(F.col("out_rows") > 0)
+                        .groupBy(PK, "id_gg", "ho_va_ten", "lop_cn").agg(F.sum("out_pay").alias("overtime")))
 
     def _in_hours(self, by_id: bool) -> DataFrame:
-        h = self.person_branch.where(F.col("in_rows") > 0).groupBy(
-            "id_gg", "ho_va_ten", "lop_cn", "salary_prorated").agg(F.sum("in_hours").alias("h"))
-        pool = ["id_gg"] if by_id else ["ho_va_ten"]
+        h = self.keyed_person_branch.where(F.col("in_rows") > 0).groupBy(
+            PK, "id_gg", "ho_va_ten", "lop_cn", "salary_prorated").agg(F.sum("in_hours").alias("h"))
+        pool = [PK, "id_gg"] if by_id else [PK, "ho_va_ten"]
         total = F.sum("h").over(Window.partitionBy(*pool))
         return h.withColumn("allocated", F.col("salary_prorated") * F.try_divide(F.col("h"), total))
 
-    def _shared_part(self, shared, column: str) -> DataFrame:
-        central = restrict(self.prorated, column, shared, keep=True)
-        split = allocate_shares(central.select("id_gg", "ho_va_ten", "salary_prorated"),
+    def shared_part(self, shared, column: str) -> DataFrame:
+        """Central staff's prorated salary split over branches by the fixed shares (keyed)."""
+        central = restrict(self.keyed_prorated, column, shared, keep=True)
+        split = allocate_shares(central.select(PK, "id_gg", "ho_va_ten", "salary_prorated"),
                                 "salary_prorated", CENTRAL_SHARES, "lop_cn", "allocated")
-        return split.select(F.lit("shared").alias("part"), "id_gg", "ho_va_ten", "lop_cn",
+        return split.select(PK, F.lit("shared").alias("part"), "id_gg", "ho_va_ten", "lop_cn",
                             "allocated")
 
     def salary_allocation(self, exclude_names, shared_names) -> DataFrame:
@@ -248,53 +286,54 @@ class Payroll:
         in ``shared_names`` is split 26/26/18/30 % over branches 1, 2, 3, 5.
         """
         hours_part = restrict(self._in_hours(by_id=False), "ho_va_ten", exclude_names, keep=False) \
-            .select(F.lit("hours").alias("part"), "id_gg", "ho_va_ten", "lop_cn", "allocated")
-        both = hours_part.unionByName(self._shared_part(shared_names, "ho_va_ten"))
-        return both.withColumn("allocated", round_half_even(F.col("allocated"), 2))
+            .select(PK, F.lit("hours").alias("part"), "id_gg", "ho_va_ten", "lop_cn", "allocated")
+        both = hours_part.unionByName(self.shared_part(shared_names, "ho_va_ten"))
+        return self.out(both.withColumn("allocated", round_half_even(F.col("allocated"), 2)))
 
     def salary_allocation_by_id(self, central_ids) -> DataFrame:
         """Corrected split: in-hours pooled per staff id; one list of central staff ids."""
         hours_part = restrict(self._in_hours(by_id=True), "id_gg", central_ids, keep=False) \
-            .select(F.lit("hours").alias("part"), "id_gg", "ho_va_ten", "lop_cn", "allocated")
-        both = hours_part.unionByName(self._shared_part(central_ids, "id_gg"))
-        return both.withColumn("allocated", round_half_even(F.col("allocated"), 2))
+            .select(PK, F.lit("hours").alias("part"), "id_gg", "ho_va_ten", "lop_cn", "allocated")
+        both = hours_part.unionByName(self.shared_part(central_ids, "id_gg"))
+        return self.out(both.withColumn("allocated", round_half_even(F.col("allocated"), 2)))
 
     def assistant_pay_person(self) -> DataFrame:
-        rows = self.matched.where((F.col("phanloai") == 0) & (F.col("status") != "out"))
-        return group_strict(rows, ["id_gg", "ho_va_ten"],
-                            F.sum("hours").alias("assistant_hours"),
-                            F.sum(F.col("rate_assistant") * F.col("hours")).alias("assistant_pay"))
+        rows = self.keyed_matched.where((F.col("phanloai") == 0) & (F.col("status") != "out"))
+        return self.out(group_strict(rows, [PK, "id_gg", "ho_va_ten"],
+                                     F.sum("hours").alias("assistant_hours"),
+                                     F.sum(F.col("rate_assistant") * F.col("hours")).alias("assistant_pay")))
 
     def roster_vs_actual_out_hours(self) -> DataFrame:
-        slots = self.grid.where(F.col("id_gg").isNotNull()).groupBy("id_gg", "ho_va_ten").agg(
+        slots = self.keyed_grid.where(F.col("id_gg").isNotNull()).groupBy(PK, "id_gg", "ho_va_ten").agg(
             F.count(F.when(F.col("status") == "out", 1)).alias("out_slots"),
             F.count(F.when(F.col("status") == "in", 1)).alias("in_slots"))
-        taught = self.matched.groupBy("id_gg", "ho_va_ten").agg(
-            F.sum(F.when(F.col("status") == "out", F.col("hours"))).alias("taught_out_hours"),
-            F.sum(F.when(F.col("status") == "in", F.col("hours"))).alias("taught_in_hours"))
-        both = slots.join(taught, ["id_gg", "ho_va_ten"], "left")
-        return both.select("id_gg", "ho_va_ten", "out_slots", "in_slots",
-                           F.coalesce("taught_out_hours", F.lit(0.0)).alias("taught_out_hours"),
-                           F.coalesce("taught_in_hours", F.lit(0.0)).alias("taught_in_hours"))
+        taught = self.keyed_person_branch.groupBy(PK, "id_gg", "ho_va_ten").agg(
+            F.sum("out_hours").alias("taught_out_hours"), F.sum("in_hours").alias("taught_in_hours"))
+        both = slots.join(taught, [PK, "id_gg", "ho_va_ten"], "left")
+        return self.out(both.select(PK, "id_gg", "ho_va_ten", "out_slots", "in_slots",
+                                    F.coalesce("taught_out_hours", F.lit(0.0)).alias("taught_out_hours"),
+                                    F.coalesce("taught_in_hours", F.lit(0.0)).alias("taught_in_hours")))
 
     def unpaid_attendance_hours(self) -> DataFrame:
         """Attendance hours of the period by the first reason the payroll misses them."""
-        src, p = self.src, self.period
+        src = self.src
         ts = F.col("created_at")
-        rows = src.attendance.where(in_period(F.col("date_created"), p.start, p.end)).select(
-            "giaovien", "lop_id", "sogio", shift_of(ts).alias("shift"), weekday(ts).alias("weekday"))
+        rows = src.attendance.select(
+            self.periods.key(F.col("date_created")).alias(PK), "giaovien", "lop_id", "sogio",
+            shift_of(ts).alias("shift"), weekday(ts).alias("weekday")).where(F.col(PK).isNotNull())
         known_staff = src.staff.select(F.col("id").alias("giaovien"), F.lit(True).alias("_staff")) \
             .dropDuplicates(["giaovien"])
         known_class = src.classes.select("lop_id", F.lit(True).alias("_class")).dropDuplicates(["lop_id"])
-        pay = self.prorated.select(F.col("id_gg").alias("giaovien"), "ho_va_ten").dropDuplicates(["giaovien"])
-        slots = self.grid.select(F.col("id_gg").alias("giaovien"), "ho_va_ten", "shift", "weekday",
-                                 F.lit(True).alias("_slot"), "status")
+        pay = self.keyed_prorated.select(PK, F.col("id_gg").alias("giaovien"), "ho_va_ten") \
+            .dropDuplicates([PK, "giaovien"])
+        slots = self.keyed_grid.select(PK, F.col("id_gg").alias("giaovien"), "ho_va_ten", "shift", "weekday",
+                                       F.lit(True).alias("_slot"), "status")
         # Rows are pre-aggregated per distinct key before the lookups.
-        keyed = rows.groupBy("giaovien", "lop_id", "shift", "weekday").agg(
+        keyed = rows.groupBy(PK, "giaovien", "lop_id", "shift", "weekday").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("sogio").alias("hours"))
         looked = keyed.join(known_staff, "giaovien", "left").join(known_class, "lop_id", "left") \
-            .join(pay, "giaovien", "left") \
-            .join(slots, ["giaovien", "ho_va_ten", "shift", "weekday"], "left")
+            .join(pay, [PK, "giaovien"], "left") \
+            .join(slots, [PK, "giaovien", "ho_va_ten", "shift", "weekday"], "left")
         reason = (F.when(F.col("_staff").isNull(), F.lit("unknown_teacher"))
                   .when(F.col("_class").isNull(), F.lit("unknown_class"))
                   .when(F.col("shift").isNull(), F.lit("no_shift"))
@@ -302,8 +341,8 @@ class Payroll:
                   .when(F.col("_slot").isNull(), F.lit("no_roster_slot"))
                   .when(F.col("status").isNull(), F.lit("blank_slot"))
                   .otherwise(F.lit("reached")))
-        return looked.groupBy(reason.alias("reason")).agg(
-            F.sum("rows").alias("rows"), sum_or_zero(F.col("hours")).alias("hours"))
+        return self.out(looked.groupBy(PK, reason.alias("reason")).agg(
+            F.sum("rows").alias("rows"), sum_or_zero(F.col("hours")).alias("hours")))
 
 
 def central_staff_names(src: Sources) -> DataFrame:

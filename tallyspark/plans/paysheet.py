@@ -69,7 +69,7 @@ def typed_pay_sheet(raw: DataFrame, strip_dots_everywhere: bool = True) -> tuple
     return typed, quarantine
 
 
-def roster_long(rosters: DataFrame) -> DataFrame:
+def roster_long(rosters: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Each roster row as 42 rows, one per weekday (0 Monday .. 6 Sunday) and shift 1..6.
 
     status is 'in' for a cell '0' (inside contracted hours), 'out' for 'a'
@@ -78,9 +78,9 @@ def roster_long(rosters: DataFrame) -> DataFrame:
     cells = [(f"t{d}_ca{s}", {"weekday": d - 2, "shift": s})
              for d in ROSTER_WEEKDAY_CODES for s in ROSTER_SHIFTS]
     keep = [c for c in ("id_gg", "ho_va_ten", "working_status", "date_affected") if c in rosters.columns]
-    long = unpivot_cells(rosters, keep, cells, "cell")
+    long = unpivot_cells(rosters, [*extra, *keep], cells, "cell")
     return long.select(
-        "id_gg", "ho_va_ten", "working_status", "date_affected", "weekday", "shift",
+        *extra, "id_gg", "ho_va_ten", "working_status", "date_affected", "weekday", "shift",
         F.when(F.col("cell") == "0", F.lit("in")).when(F.col("cell") == "a", F.lit("out"))
         .alias("status"),
         day_part_of_shift(F.col("shift")).alias("day_part"),

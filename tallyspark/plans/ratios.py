@@ -18,50 +18,55 @@ from tallyspark.operators.names import membership
 from tallyspark.params import MODE_FULLTIME, MODE_HOURLY_ONLY, MODE_PARTTIME, Period
 from tallyspark.plans import revenue
 from tallyspark.plans.payroll import Payroll
+from tallyspark.plans.periods import PK
 from tallyspark.sources.tables import Sources
 
 
 def branch_cost(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
-    """Per branch: allocated fixed salary and out-of-hours pay, in one pass over matched hours.
+    """Per period key and branch: allocated fixed salary and out-of-hours pay, in one pass.
 
     Equal to summing salary_allocation and overtime_pay_branch per branch, but
     the matched hours are aggregated once per teacher and branch and both parts
     are read from that single frame.  ``has_salary`` and ``has_overtime`` tell
     whether the branch appears in each part.
     """
-    pb = membership(payroll.person_branch, "ho_va_ten", exclude_names, "_excluded")
-    pool = F.sum(F.when(F.col("in_rows") > 0, F.col("in_hours"))).over(Window.partitionBy("ho_va_ten"))
+    pb = membership(payroll.keyed_person_branch, "ho_va_ten", exclude_names, "_excluded")
+    pool = F.sum(F.when(F.col("in_rows") > 0, F.col("in_hours"))).over(Window.partitionBy(PK, "ho_va_ten"))
     hours_part = F.when((F.col("in_rows") > 0) & ~F.col("_excluded"),
                         round_half_even(F.col("salary_prorated") * F.try_divide(F.col("in_hours"), pool), 2))
-    rows = pb.select("lop_cn", hours_part.alias("allocated"),
+    rows = pb.select(PK, "lop_cn", hours_part.alias("allocated"),
                      F.when(F.col("in_rows") > 0, ~F.col("_excluded")).alias("_salary_row"),
                      F.when(F.col("out_rows") > 0, F.col("out_pay")).alias("out_pay"),
                      (F.col("out_rows") > 0).alias("_overtime_row"))
-    shared = payroll._shared_part(shared_names, "ho_va_ten").select(
-        "lop_cn", round_half_even(F.col("allocated"), 2).alias("allocated"), F.lit(True).alias("_salary_row"),
+    shared = payroll.shared_part(shared_names, "ho_va_ten").select(
+        PK, "lop_cn", round_half_even(F.col("allocated"), 2).alias("allocated"), F.lit(True).alias("_salary_row"),
         F.lit(None).cast("double").alias("out_pay"), F.lit(False).alias("_overtime_row"))
     both = rows.unionByName(shared).where(F.col("lop_cn").isNotNull())
-    return both.groupBy("lop_cn").agg(
+    return both.groupBy(PK, "lop_cn").agg(
         F.coalesce(F.sum("allocated"), F.lit(0.0)).alias("fixed_salary"),
         F.sum("out_pay").alias("overtime_pay"),
         F.max(F.coalesce(F.col("_salary_row"), F.lit(False))).alias("has_salary"),
         F.max("_overtime_row").alias("has_overtime"))
 
 
+def cost_revenue_ratio_by_period(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
+    """Cost-to-revenue per period key and branch (inner on salary, overtime and revenue)."""
+    cost = branch_cost(payroll, exclude_names, shared_names) \
+        .where(F.col("has_salary") & F.col("has_overtime"))
+    rev = revenue.revenue_branch_by_period(payroll.src, payroll.periods)
+    joined = cost.join(rev, [PK, "lop_cn"])
+    total = F.col("fixed_salary") + F.col("overtime_pay")
+    return joined.select(PK, "lop_cn", "fixed_salary", "overtime_pay", total.alias("total_cost"),
+                         "revenue", percent(total, F.col("revenue")).alias("cost_revenue_pct"))
+
+
 def cost_revenue_ratio_branch(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
     """Teacher payroll cost against attendance revenue per branch.
 
     A branch has a row only if it has allocated salary, out-of-hours pay and
     revenue in the period (the parts are joined inner).
     """
-    src, period = payroll.src, payroll.period
-    cost = branch_cost(payroll, exclude_names, shared_names) \
-        .where(F.col("has_salary") & F.col("has_overtime"))
-    rev = revenue.revenue_branch(src, period)
-    joined = cost.join(rev, "lop_cn")
-    total = F.col("fixed_salary") + F.col("overtime_pay")
-    return joined.select("lop_cn", "fixed_salary", "overtime_pay", total.alias("total_cost"),
-                         "revenue", percent(total, F.col("revenue")).alias("cost_revenue_pct"))
+    return payroll.out(cost_revenue_ratio_by_period(payroll, exclude_names, shared_names))
 
 
 def branch_ratio_chart_series(ratios: DataFrame) -> DataFrame:

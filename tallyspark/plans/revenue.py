@@ -47,6 +47,17 @@ def revenue_branch(src: Sources, period: Period, whole_days: bool = False) -> Da
     return joined.groupBy("lop_cn").agg(F.sum("revenue").alias("revenue"))
 
 
+def revenue_branch_by_period(src: Sources, periods) -> DataFrame:
+    """Revenue per period key ``pk`` and branch (see ``plans.periods``)."""
+    from tallyspark.plans.periods import PK
+    rows = src.lessons.where(F.col("gv_id").isNotNull()).select(
+        periods.key(F.col("date_created")).alias(PK), "lop_id",
+        F.coalesce(F.col("price"), F.lit(0.0)).alias("price")).where(F.col(PK).isNotNull())
+    per_class = rows.groupBy(PK, "lop_id").agg(F.sum("price").alias("revenue"))
+    joined = per_class.join(_class_branches(src), "lop_id")
+    return joined.groupBy(PK, "lop_cn").agg(F.sum("revenue").alias("revenue"))
+
+
 def revenue_person(src: Sources, period: Period) -> DataFrame:
     """Revenue of the period per teacher known to the staff table."""
     per_teacher = lesson_rows(src, period).groupBy("gv_id").agg(F.sum("price").alias("revenue"))
