@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.params import Period
 from tallyspark.plans import ratios, revenue
 from tallyspark.plans.payroll import Payroll, central_staff_names
-from tallyspark.sources.store import VersionedFolder, write_tables
+from tallyspark.sources.store import VersionedFolder, source_key, write_tables
 from tallyspark.sources.tables import Sources
 
 
@@ -33,6 +33,6 @@ def run_dashboard(spark: SparkSession, base_dir: str, period: Period, branch: in
         "overtime_share_person": ratios.overtime_share_person(payroll, branch),
     }
     name = f"start={period.start.isoformat()}_end={period.end.isoformat()}_branch={branch}"
-    version = write_tables(spark, VersionedFolder(spark, f"{root}/dashboard/{name}"), results)
+    version = write_tables(spark, VersionedFolder(spark, f"{root}/dashboard/{source_key(base_dir)}/{name}"), results)
     flagship = results["cost_revenue_ratio_branch"]
     return spark.read.schema(flagship.schema).parquet(f"{version.path}/cost_revenue_ratio_branch")

@@ -12,7 +12,7 @@ from tallyspark.params import FACT_SPAN, Period
 from tallyspark.plans import ratios
 from tallyspark.plans.payroll import Payroll, central_staff_names
 from tallyspark.plans.periods import PK, Periods
-from tallyspark.sources.store import VersionedFolder, VersionedTable, write_tables
+from tallyspark.sources.store import VersionedFolder, VersionedTable, source_key, write_tables
 from tallyspark.sources.tables import Sources, read_table
 
 
@@ -28,7 +28,7 @@ def contract_versions(contracts_raw: DataFrame) -> DataFrame:
 
 def write_contract_history(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     hist = contract_versions(read_table(spark, base_dir, "contracts"))
-    table = VersionedTable(spark, f"{root}/contract_history")
+    table = VersionedTable(spark, f"{root}/contract_history/{source_key(base_dir)}")
     table.write(hist)
     return table.read(hist.schema)
 

@@ -14,7 +14,7 @@ from tallyspark.functions.calendar import in_period
 from tallyspark.params import Period
 from tallyspark.plans.paysheet import roster_grid_rows, typed_pay_sheet
 from tallyspark.sources.schemas import ATTENDANCE, DATABASE_TABLES, SCHEMAS
-from tallyspark.sources.store import VersionedFolder, VersionedTable, read_from, write_tables
+from tallyspark.sources.store import VersionedFolder, VersionedTable, read_from, source_key, write_tables
 from tallyspark.sources.tables import current_versions, read_table
 
 
@@ -28,7 +28,7 @@ def refresh_snapshots(spark: SparkSession, base_dir: str, root: str) -> DataFram
         raw = read_table(spark, base_dir, name)
         has_id = F.col(id_col).isNotNull()
         current = current_versions(raw.where(has_id), id_col, version_col)
-        version = write_tables(spark, VersionedFolder(spark, f"{root}/snapshots/{name}"),
+        version = write_tables(spark, VersionedFolder(spark, snapshot_path(root, base_dir, name)),
                                {"current": current, "quarantine": raw.where(~has_id)})
         written = read_from(spark, version, "current", SCHEMAS[name])
         counts = raw.select(F.lit(1).alias("read"), F.when(~has_id, 1).otherwise(0).alias("quarantined"),
@@ -46,8 +46,9 @@ def refresh_snapshots(spark: SparkSession, base_dir: str, root: str) -> DataFram
     return out
 
 
-def snapshot_path(root: str, name: str) -> str:
-    return f"{root}/snapshots/{name}"
+def snapshot_path(root: str, base_dir: str, name: str) -> str:
+    """Folder of the current-table versions of export ``name`` from ``base_dir``."""
+    return f"{root}/snapshots/{source_key(base_dir)}/{name}"
 
 
 def load_attendance_period(spark: SparkSession, base_dir: str, period: Period, root: str) -> DataFrame:
@@ -58,7 +59,7 @@ def load_attendance_period(spark: SparkSession, base_dir: str, period: Period, r
     arrives now; equal copies count once, an older arrival changes nothing.
     Rerunning the same period commits an identical store.
     """
-    store = VersionedTable(spark, f"{root}/attendance_store")
+    store = VersionedTable(spark, f"{root}/attendance_store/{source_key(base_dir)}")
     in_range = in_period(F.col("date_created"), period.start, period.end)
     arriving = read_table(spark, base_dir, "attendance").where(in_range)
     stored = store.read(ATTENDANCE)
@@ -74,7 +75,7 @@ def load_pay_sheet(spark: SparkSession, base_dir: str, root: str,
     typed, quarantine = typed_pay_sheet(read_table(spark, base_dir, "pay_records"),
                                         strip_dots_everywhere)
     kind = "pay_sheet" if strip_dots_everywhere else "pay_sheet_numeric_only"
-    version = write_tables(spark, VersionedFolder(spark, f"{root}/{kind}"),
+    version = write_tables(spark, VersionedFolder(spark, f"{root}/{kind}/{source_key(base_dir)}"),
                            {"typed": typed, "quarantine": quarantine})
     return spark.read.schema(typed.schema).parquet(f"{version.path}/typed")
 
@@ -82,6 +83,6 @@ def load_pay_sheet(spark: SparkSession, base_dir: str, root: str,
 def load_roster_grid(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     """Write every roster row as 42 long grid rows; return the written table."""
     grid = roster_grid_rows(read_table(spark, base_dir, "rosters"))
-    table = VersionedTable(spark, f"{root}/roster_grid")
+    table = VersionedTable(spark, f"{root}/roster_grid/{source_key(base_dir)}")
     table.write(grid)
     return table.read(grid.schema)

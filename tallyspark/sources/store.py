@@ -13,6 +13,7 @@ HDFS, object stores or a local folder.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass
 
@@ -23,6 +24,11 @@ _VERSION = re.compile(r"^v(\d{8})\.t(\d{8})$")
 COMMIT_MARKER = "_COMMITTED"
 
 
+def source_key(base_dir: str) -> str:
+    """Short stable name of a source folder, so outputs of different sources never mix."""
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 @dataclass(frozen=True)
 class Version:
     number: int

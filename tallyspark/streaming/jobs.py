@@ -8,8 +8,6 @@ without losing or doubling rows.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StructField,
@@ -18,15 +16,14 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stru
 from tallyspark.functions.calendar import month_start
 from tallyspark.params import CONTRACT_CLOSED, STUDENT_STATUS_TRANSFER, TRANSFER_FEE_RATE
 from tallyspark.sources.schemas import LESSON_DETAILS
-from tallyspark.sources.store import VersionedFolder, read_from, write_tables
+from tallyspark.sources.store import VersionedFolder, read_from, source_key, write_tables
 from tallyspark.sources.tables import Sources, current_versions, read_table
 from tallyspark.streaming.sources import read_stream
 from tallyspark.streaming.upserts import CurrentRowsAggregate
 
 
 def _job_dir(root: str, job: str, base_dir: str) -> str:
-    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{root}/streams/{job}/{key}"
+    return f"{root}/streams/{job}/{source_key(base_dir)}"
 
 
 def _run(stream: DataFrame, handler, job_dir: str) -> None:
