@@ -50,6 +50,24 @@ class Sources:
         self._raw: dict[str, DataFrame] = {}
         self._current: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_snapshots(cls, spark: SparkSession, base_dir: str, root: str) -> "Sources":
+        """Sources whose database tables are the current snapshots written by the refresh job.
+
+        Reports over snapshots skip version selection, so period filters and
+        column pruning reach the Parquet scan.  The two sheets are read from
+        ``base_dir`` as usual.
+        """
+        from tallyspark.plans.loads import snapshot_path
+        from tallyspark.sources.store import VersionedFolder
+        src = cls(spark, base_dir, deduplicated=True)
+        for name in DATABASE_TABLES:
+            latest = VersionedFolder(spark, snapshot_path(root, base_dir, name)).latest()
+            if latest is None:
+                raise ValueError(f"no committed snapshot of {name} under {root}")
+            src._raw[name] = spark.read.schema(SCHEMAS[name]).parquet(f"{latest.path}/current")
+        return src
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
             self._raw[name] = read_table(self.spark, self.base_dir, name)
