@@ -130,3 +130,56 @@ def read_from(spark: SparkSession, version: Version | None, name: str,
     if version is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{version.path}/{name}")
+
+
+BASE_MARKER = "_BASE"
+
+
+class Segments:
+    """Committed versions read as the latest full base plus the delta segments after it.
+
+    Incremental jobs commit small delta segments (only what a unit of work
+    changed) and, every ``compact_every`` segments, one full base, so a unit
+    of work writes in proportion to its input, not to the whole state.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 20):
+        self.spark = spark
+        self.folder = VersionedFolder(spark, path)
+        self.compact_every = compact_every
+
+    def chain(self) -> list[Version]:
+        done = self.folder.committed()
+        start = 0
+        for i, v in enumerate(done):
+            if _exists(self.spark, f"{v.path}/{BASE_MARKER}"):
+                start = i
+        return done[start:]
+
+    def last_tag(self) -> int:
+        done = self.folder.committed()
+        return done[-1].tag if done else 0
+
+    def due_for_base(self) -> bool:
+        return len(self.chain()) + 1 >= self.compact_every
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        out = None
+        for v in self.chain():
+            part = self.spark.read.schema(schema).parquet(f"{v.path}/{name}")
+            out = part if out is None else out.unionByName(part)
+        return out if out is not None else self.spark.createDataFrame([], schema)
+
+    def commit(self, tables: dict[str, DataFrame], tag: int, base: bool,
+               partition_by: dict[str, list[str]] | None = None) -> Version:
+        version = self.folder.begin(tag)
+        for name, df in tables.items():
+            writer = df.write.mode("errorifexists")
+            cols = (partition_by or {}).get(name)
+            if cols:
+                writer = writer.partitionBy(*cols)
+            writer.parquet(f"{version.path}/{name}")
+        if base:
+            _touch(self.spark, f"{version.path}/{BASE_MARKER}")
+        self.folder.commit(version)
+        return version

@@ -16,10 +16,10 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stru
 from tallyspark.functions.calendar import month_start
 from tallyspark.params import CONTRACT_CLOSED, STUDENT_STATUS_TRANSFER, TRANSFER_FEE_RATE
 from tallyspark.sources.schemas import LESSON_DETAILS
-from tallyspark.sources.store import VersionedFolder, read_from, source_key, write_tables
+from tallyspark.sources.store import Segments, source_key
 from tallyspark.sources.tables import Sources, current_versions, read_table
 from tallyspark.streaming.sources import read_stream
-from tallyspark.streaming.upserts import CurrentRowsAggregate
+from tallyspark.streaming.upserts import BUCKET, CurrentRowsAggregate, bucket_of
 
 
 def _job_dir(root: str, job: str, base_dir: str) -> str:
@@ -38,10 +38,12 @@ def _schema(*fields) -> StructType:
 
 
 def lesson_details_merge(spark: SparkSession, base_dir: str, root: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, buckets: int = 64,
+                         compact_every: int = 20) -> DataFrame:
     """Keep the current lesson table (one row per id, latest ``updated_at``) from the stream."""
     job_dir = _job_dir(root, "lesson_details_merge", base_dir)
-    handler = CurrentRowsAggregate(spark, f"{job_dir}/state", LESSON_DETAILS, "id", "updated_at")
+    handler = CurrentRowsAggregate(spark, f"{job_dir}/state", LESSON_DETAILS, "id", "updated_at",
+                                   buckets=buckets, compact_every=compact_every)
     _run(read_stream(spark, base_dir, "lesson_details", max_files_per_trigger), handler, job_dir)
     return handler.state()
 
@@ -53,7 +55,8 @@ REVENUE_DAY = _schema(("lop_cn", IntegerType()), ("day", DateType()), ("revenue"
 
 
 def stream_revenue_branch_day(spark: SparkSession, base_dir: str, root: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None, buckets: int = 64,
+                              compact_every: int = 20) -> DataFrame:
     """Revenue per branch and lesson day over current lesson rows, kept up to date."""
     classes = Sources(spark, base_dir).classes.where(F.col("lop_cn").isNotNull()).select("lop_id", "lop_cn")
 
@@ -65,7 +68,7 @@ def stream_revenue_branch_day(spark: SparkSession, base_dir: str, root: str,
     job_dir = _job_dir(root, "stream_revenue_branch_day", base_dir)
     handler = CurrentRowsAggregate(spark, f"{job_dir}/state", REVENUE_DAY_STATE, "id", "updated_at",
                                    contribute, ["lop_cn", "day"], ["revenue", "lesson_rows"],
-                                   "lesson_rows", REVENUE_DAY)
+                                   "lesson_rows", REVENUE_DAY, buckets, compact_every)
     _run(read_stream(spark, base_dir, "lesson_details", max_files_per_trigger), handler, job_dir)
     return handler.result()
 
@@ -77,7 +80,8 @@ HOURS_DAY = _schema(("giaovien", LongType()), ("day", DateType()), ("sessions",
 
 
 def stream_attendance_hours_day(spark: SparkSession, base_dir: str, root: str,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None, buckets: int = 64,
+                                compact_every: int = 20) -> DataFrame:
     """Sessions and hours per teacher and day over current check-ins, kept up to date."""
 
     def contribute(rows: DataFrame) -> DataFrame:
@@ -88,53 +92,68 @@ def stream_attendance_hours_day(spark: SparkSession, base_dir: str, root: str,
     job_dir = _job_dir(root, "stream_attendance_hours_day", base_dir)
     handler = CurrentRowsAggregate(spark, f"{job_dir}/state", HOURS_DAY_STATE, "id", "updated_at",
                                    contribute, ["giaovien", "day"], ["sessions", "hours"],
-                                   "sessions", HOURS_DAY)
+                                   "sessions", HOURS_DAY, buckets, compact_every)
     _run(read_stream(spark, base_dir, "attendance", max_files_per_trigger), handler, job_dir)
     return handler.result()
 
 
-TRANSFER_SEEN = _schema(("id", LongType()),)
+TRANSFER_SEEN = _schema(("id", LongType()), (BUCKET, IntegerType()))
 TRANSFER_MONTH = _schema(("ketoan_coso", IntegerType()), ("month", DateType()), ("transfers", LongType()),
                          ("fee", DoubleType()))
 
 
+def _sum_by(df: DataFrame, keys, measures) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+
 def stream_transfer_fee_branch_month(spark: SparkSession, base_dir: str, root: str,
-                                     max_files_per_trigger: int | None = None) -> DataFrame:
+                                     max_files_per_trigger: int | None = None, buckets: int = 64,
+                                     compact_every: int = 20) -> DataFrame:
     """Transfer fees per branch and month from the status stream (each status id once)."""
     contracts = current_versions(read_table(spark, base_dir, "contracts"), "ketoan_id", "updated_at")
     closed = contracts.where(F.col("deleted_at").isNull() & (F.col("ketoan_active") == CONTRACT_CLOSED) &
                              F.col("ketoan_coso").isNotNull()).select("ketoan_id", "ketoan_coso")
-    job_dir = _job_dir(root, "stream_transfer_fee_branch_month", base_dir)
-    folder = VersionedFolder(spark, f"{job_dir}/state")
+    segments = Segments(spark, f"{_job_dir(root, 'stream_transfer_fee_branch_month', base_dir)}/state",
+                        compact_every)
+    measures = ["transfers", "fee"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = batch_id + 1
-        last = folder.latest()
-        if last is not None and last.tag >= tag:
+        if segments.last_tag() >= tag:
             return
-        seen = read_from(spark, last, "seen", TRANSFER_SEEN)
-        result = read_from(spark, last, "result", TRANSFER_MONTH)
-        fresh = batch.where(F.col("id").isNotNull()).dropDuplicates(["id"]) \
-            .join(seen, "id", "left_anti")
+        arriving = batch.where(F.col("id").isNotNull()).dropDuplicates(["id"]) \
+            .withColumn(BUCKET, bucket_of(F.col("id"), buckets))
+        seen = segments.read("seen", TRANSFER_SEEN)
+        fresh = arriving.join(seen, [BUCKET, "id"], "left_anti")
         delta = fresh.where(F.col("status") == STUDENT_STATUS_TRANSFER).join(closed, "ketoan_id") \
             .select("ketoan_coso", month_start(F.col("created_at")).alias("month"),
                     F.lit(1).cast("bigint").alias("transfers"),
                     (F.lit(TRANSFER_FEE_RATE) * F.coalesce(F.col("is_price"), F.lit(0.0))).alias("fee"))
-        merged = result.unionByName(delta).groupBy("ketoan_coso", "month") \
-            .agg(F.sum("transfers").alias("transfers"), F.sum("fee").alias("fee"))
-        write_tables(spark, folder, {"seen": seen.unionByName(fresh.select("id")), "result": merged}, tag)
-
-    _run(read_stream(spark, base_dir, "student_statuses", max_files_per_trigger), handle, job_dir)
-    return read_from(spark, folder.latest(), "result", TRANSFER_MONTH)
-
-
-MONITOR_SEEN = _schema(("id", LongType()), ("updated_at", TimestampNTZType()), ("created_at", TimestampNTZType()))
+        base = segments.due_for_base()
+        if base:
+            tables = {"seen": seen.unionByName(fresh.select("id", BUCKET)),
+                      "result": _sum_by(segments.read("result", TRANSFER_MONTH).unionByName(delta),
+                                        ["ketoan_coso", "month"], measures)}
+        else:
+            tables = {"seen": fresh.select("id", BUCKET),
+                      "result": _sum_by(delta, ["ketoan_coso", "month"], measures)}
+        segments.commit(tables, tag, base, {"seen": [BUCKET]})
+
+    _run(read_stream(spark, base_dir, "student_statuses", max_files_per_trigger), handle,
+         _job_dir(root, "stream_transfer_fee_branch_month", base_dir))
+    return _sum_by(segments.read("result", TRANSFER_MONTH), ["ketoan_coso", "month"], measures) \
+        .where(F.col("transfers") != 0)
+
+
+MONITOR_SEEN = _schema(("id", LongType()), ("updated_at", TimestampNTZType()), ("created_at", TimestampNTZType()),
+                       (BUCKET, IntegerType()))
 MONITOR = _schema(("arrival_day", DateType()), ("received", LongType()), ("late", LongType()),
                   ("corrections", LongType()))
 
 
 def stream_late_lesson_monitor(spark: SparkSession, base_dir: str, root: str, late_days: int = 7,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, buckets: int = 64,
+                               compact_every: int = 20) -> DataFrame:
     """Per arrival day: lesson versions received, received late, and corrections.
 
     A version is a correction unless it is the earliest ``updated_at`` of its
@@ -142,19 +161,19 @@ def stream_late_lesson_monitor(spark: SparkSession, base_dir: str, root: str, la
     becomes a correction on its own arrival day.
     """
     job_dir = _job_dir(root, "stream_late_lesson_monitor", base_dir)
-    folder = VersionedFolder(spark, f"{job_dir}/state")
+    segments = Segments(spark, f"{job_dir}/state", compact_every)
+    measures = ["received", "late", "corrections"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = batch_id + 1
-        last = folder.latest()
-        if last is not None and last.tag >= tag:
+        if segments.last_tag() >= tag:
             return
-        seen = read_from(spark, last, "seen", MONITOR_SEEN)
-        result = read_from(spark, last, "result", MONITOR)
-        fresh = batch.where(F.col("id").isNotNull() & F.col("updated_at").isNotNull()) \
-            .dropDuplicates(["id", "updated_at"]).join(seen.select("id", "updated_at"),
-                                                        ["id", "updated_at"], "left_anti")
-        old_first = seen.join(fresh.select("id").distinct(), "id", "left_semi") \
+        seen = segments.read("seen", MONITOR_SEEN)
+        arriving = batch.where(F.col("id").isNotNull() & F.col("updated_at").isNotNull()) \
+            .dropDuplicates(["id", "updated_at"]).withColumn(BUCKET, bucket_of(F.col("id"), buckets))
+        fresh = arriving.join(seen.select(BUCKET, "id", "updated_at"), [BUCKET, "id", "updated_at"], "left_anti")
+        ids = fresh.select(BUCKET, "id").distinct()
+        old_first = seen.join(ids, [BUCKET, "id"], "left_semi") \
             .groupBy("id").agg(F.min_by(F.struct("updated_at", "created_at"), "updated_at").alias("_f"))
         new_first = fresh.groupBy("id").agg(F.min("updated_at").alias("_new_min"))
         firsts = new_first.join(old_first, "id", "left").select(
@@ -168,11 +187,16 @@ def stream_late_lesson_monitor(spark: SparkSession, base_dir: str, root: str, la
         demoted = firsts.where(F.col("_old_min").isNotNull() & (F.col("_min") < F.col("_old_min"))).select(
             F.to_date("_old_created").alias("arrival_day"), F.lit(0).cast("bigint").alias("received"),
             F.lit(0).cast("bigint").alias("late"), F.lit(1).cast("bigint").alias("corrections"))
-        merged = result.unionByName(arrivals).unionByName(demoted).groupBy("arrival_day").agg(
-            F.sum("received").alias("received"), F.sum("late").alias("late"),
-            F.sum("corrections").alias("corrections"))
-        write_tables(spark, folder, {"seen": seen.unionByName(fresh.select("id", "updated_at", "created_at")),
-                                     "result": merged}, tag)
+        delta = arrivals.unionByName(demoted)
+        base = segments.due_for_base()
+        new_seen = fresh.select("id", "updated_at", "created_at", BUCKET)
+        if base:
+            tables = {"seen": seen.unionByName(new_seen),
+                      "result": _sum_by(segments.read("result", MONITOR).unionByName(delta),
+                                        ["arrival_day"], measures)}
+        else:
+            tables = {"seen": new_seen, "result": _sum_by(delta, ["arrival_day"], measures)}
+        segments.commit(tables, tag, base, {"seen": [BUCKET]})
 
     _run(read_stream(spark, base_dir, "lesson_details", max_files_per_trigger), handle, job_dir)
-    return read_from(spark, folder.latest(), "result", MONITOR)
+    return _sum_by(segments.read("result", MONITOR), ["arrival_day"], measures)

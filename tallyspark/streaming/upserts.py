@@ -1,9 +1,14 @@
 """Micro-batch upserts: current rows per id, and aggregates that follow corrections.
 
-Each micro-batch (``foreachBatch``) reads the last committed state, applies
-the batch, and commits the new state as one version tagged with the batch id.
-A batch that is re-delivered after a failure finds its tag already committed
-and is skipped, so every row is applied exactly once.
+Each micro-batch (``foreachBatch``) looks up the ids it carries in the state,
+keeps the rows that are newer than the stored version, and commits a segment
+holding only those rows and the aggregate deltas they cause, tagged with the
+batch id.  A batch re-delivered after a failure finds its tag committed and
+is skipped, so every row is applied exactly once.
+
+State segments are partitioned by a hash bucket of the id; the lookup joins on
+(bucket, id), so Spark prunes the scan to the buckets a batch touches.  Every
+``compact_every`` batches a full base is written instead of a delta.
 
 Aggregates are maintained by deltas: when a newer version of an id arrives,
 the contribution of the version it replaces is subtracted and its own is
@@ -15,12 +20,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyspark.operators.latest import latest_per_key
-from tallyspark.sources.store import VersionedFolder, read_from, write_tables
+from tallyspark.sources.store import Segments
+
+BUCKET = "_bucket"
+
+
+def bucket_of(c: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def with_bucket(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(BUCKET, IntegerType(), True)])
 
 
 class CurrentRowsAggregate:
@@ -34,48 +49,61 @@ class CurrentRowsAggregate:
     def __init__(self, spark: SparkSession, folder: str, state_schema: StructType, id_col: str,
                  version_col: str, contribute: Callable[[DataFrame], DataFrame] | None = None,
                  keys: Sequence[str] = (), measures: Sequence[str] = (), count_measure: str | None = None,
-                 result_schema: StructType | None = None):
+                 result_schema: StructType | None = None, buckets: int = 64, compact_every: int = 20):
         self.spark = spark
-        self.folder = VersionedFolder(spark, folder)
+        self.segments = Segments(spark, folder, compact_every)
         self.state_schema = state_schema
         self.id_col, self.version_col = id_col, version_col
         self.contribute = contribute
         self.keys, self.measures = list(keys), list(measures)
         self.count_measure = count_measure
         self.result_schema = result_schema
+        self.buckets = buckets
+
+    def _stored(self) -> DataFrame:
+        return self.segments.read("current", with_bucket(self.state_schema))
 
     def state(self) -> DataFrame:
-        return read_from(self.spark, self.folder.latest(), "current", self.state_schema)
+        """Current rows: per id the latest stored version."""
+        cols = [f.name for f in self.state_schema.fields]
+        return latest_per_key(self._stored(), [self.id_col], [F.col(self.version_col).desc()]).select(*cols)
+
+    def _fold(self, deltas: DataFrame, drop_empty: bool = True) -> DataFrame:
+        merged = deltas.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+        if self.count_measure and drop_empty:
+            merged = merged.where(F.col(self.count_measure) != 0)
+        return merged.select(*[F.col(f.name).cast(f.dataType) for f in self.result_schema.fields])
 
     def result(self) -> DataFrame:
-        return read_from(self.spark, self.folder.latest(), "result", self.result_schema)
+        return self._fold(self.segments.read("result", self.result_schema))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = batch_id + 1
-        last = self.folder.latest()
-        if last is not None and last.tag >= tag:
+        if self.segments.last_tag() >= tag:
             return
         cols = [f.name for f in self.state_schema.fields]
-        current = read_from(self.spark, last, "current", self.state_schema)
         newest = latest_per_key(batch.where(F.col(self.id_col).isNotNull()).select(*cols),
-                                [self.id_col], [F.col(self.version_col).desc()])
-        old = current.select(*[F.col(c).alias(f"_old_{c}") for c in cols])
+                                [self.id_col], [F.col(self.version_col).desc()]) \
+            .withColumn(BUCKET, bucket_of(F.col(self.id_col), self.buckets))
+        stored = self._stored()
+        touched = stored.join(newest.select(BUCKET, self.id_col), [BUCKET, self.id_col], "left_semi")
+        old = latest_per_key(touched, [self.id_col], [F.col(self.version_col).desc()]) \
+            .select(*[F.col(c).alias(f"_old_{c}") for c in cols])
         candidates = newest.join(old, newest[self.id_col] == old[f"_old_{self.id_col}"], "left")
         changed = candidates.where(F.col(f"_old_{self.version_col}").isNull() |
                                    (F.col(self.version_col) > F.col(f"_old_{self.version_col}")))
-        new_rows = changed.select(*cols)
-        kept = current.join(new_rows.select(self.id_col), self.id_col, "left_anti")
-        tables = {"current": kept.unionByName(new_rows)}
+        new_rows = changed.select(*cols, BUCKET)
+        base = self.segments.due_for_base()
+        tables = {"current": self.state().withColumn(BUCKET, bucket_of(F.col(self.id_col), self.buckets))
+                  .join(new_rows.select(self.id_col), self.id_col, "left_anti").unionByName(new_rows)
+                  if base else new_rows}
         if self.contribute is not None:
             replaced = changed.where(F.col(f"_old_{self.id_col}").isNotNull()) \
                 .select(*[F.col(f"_old_{c}").alias(c) for c in cols])
-            plus = self.contribute(new_rows)
-            minus = self.contribute(replaced).select(
-                *self.keys, *[(-F.col(m)).alias(m) for m in self.measures])
-            result = read_from(self.spark, last, "result", self.result_schema)
-            merged = result.unionByName(plus.select(*self.keys, *self.measures)).unionByName(minus) \
-                .groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
-            if self.count_measure:
-                merged = merged.where(F.col(self.count_measure) != 0)
-            tables["result"] = merged.select(*[F.col(f.name).cast(f.dataType) for f in self.result_schema.fields])
-        write_tables(self.spark, self.folder, tables, tag)
+            plus = self.contribute(new_rows.select(*cols)).select(*self.keys, *self.measures)
+            minus = self.contribute(replaced).select(*self.keys, *[(-F.col(m)).alias(m) for m in self.measures])
+            deltas = plus.unionByName(minus)
+            if base:
+                deltas = self.segments.read("result", self.result_schema).unionByName(deltas)
+            tables["result"] = self._fold(deltas, drop_empty=base)
+        self.segments.commit(tables, tag, base, {"current": [BUCKET]})

@@ -19,9 +19,9 @@ def _landing(root: str) -> str:
     for name in PROJECT_TABLES:
         if name != "lesson_details":
             con.execute(f"COPY (SELECT * FROM '{base}/{name}.parquet') TO '{out}/{name}.parquet' (FORMAT parquet)")
-    ranked = f"""SELECT *, ntile(3) OVER (ORDER BY updated_at DESC, id) AS part
+    ranked = f"""SELECT *, ntile(4) OVER (ORDER BY updated_at DESC, id) AS part
                  FROM '{base}/lesson_details.parquet'"""
-    for part in (1, 2, 3):
+    for part in (1, 2, 3, 4):
         con.execute(f"""COPY (SELECT * EXCLUDE (part) FROM ({ranked}) WHERE part = {part})
                         TO '{out}/lesson_details.parquet/part-{part}.parquet' (FORMAT parquet)""")
     return out
@@ -30,16 +30,16 @@ def _landing(root: str) -> str:
 def test_corrections_across_batches(spark, root):
     landing = _landing(root)
     con = duck(data_dir("sf0.001"))
-    merged = streams.lesson_details_merge(spark, landing, root, max_files_per_trigger=1)
+    merged = streams.lesson_details_merge(spark, landing, root, max_files_per_trigger=1, compact_every=3)
     ok, msg = same_rows(merged.collect(), con.execute(CURRENT).fetchall())
     assert ok, msg
-    revenue = streams.stream_revenue_branch_day(spark, landing, root, max_files_per_trigger=1)
+    revenue = streams.stream_revenue_branch_day(spark, landing, root, max_files_per_trigger=1, compact_every=3)
     ok, msg = same_rows(revenue.collect(), con.execute(f"""
         SELECT c.lop_cn, CAST(l.date_created AS DATE), sum(coalesce(l.price, 0)), count(*)
         FROM ({CURRENT}) l JOIN classes c ON c.lop_id = l.lop_id WHERE c.lop_cn IS NOT NULL
         GROUP BY ALL""").fetchall())
     assert ok, msg
-    monitor = streams.stream_late_lesson_monitor(spark, landing, root, max_files_per_trigger=1)
+    monitor = streams.stream_late_lesson_monitor(spark, landing, root, max_files_per_trigger=1, compact_every=3)
     ok, msg = same_rows(monitor.collect(), con.execute("""
         WITH v AS (SELECT DISTINCT ON (id, updated_at) * FROM lesson_details),
              f AS (SELECT id, min(updated_at) AS first FROM v GROUP BY id)
