@@ -51,22 +51,25 @@ def snapshot_path(root: str, base_dir: str, name: str) -> str:
     return f"{root}/snapshots/{source_key(base_dir)}/{name}"
 
 
-def load_attendance_period(spark: SparkSession, base_dir: str, period: Period, root: str) -> DataFrame:
+def load_attendance_period(spark: SparkSession, base_dir: str, period: Period, root: str,
+                           buckets: int = 64, compact_every: int = 20) -> DataFrame:
     """Merge the period's check-ins into the attendance store; one current row per id.
 
     The read is date-bounded (the filter reaches the Parquet scan).  Per id the
     row with the latest ``updated_at`` wins, whether it was stored earlier or
     arrives now; equal copies count once, an older arrival changes nothing.
-    Rerunning the same period commits an identical store.
+    A load commits only the rows it changes (looked up by id bucket, so the
+    store scan is pruned to the buckets the load touches); every
+    ``compact_every`` loads a full base is written.  Rerunning the same period
+    changes nothing.
     """
-    store = VersionedTable(spark, f"{root}/attendance_store/{source_key(base_dir)}")
+    from tallyspark.streaming.upserts import CurrentRowsAggregate
     in_range = in_period(F.col("date_created"), period.start, period.end)
     arriving = read_table(spark, base_dir, "attendance").where(in_range)
-    stored = store.read(ATTENDANCE)
-    merged = current_versions(stored.unionByName(arriving).where(F.col("id").isNotNull()),
-                              "id", "updated_at")
-    store.write(merged)
-    return store.read(ATTENDANCE).where(in_range)
+    store = CurrentRowsAggregate(spark, f"{root}/attendance_store/{source_key(base_dir)}", ATTENDANCE,
+                                 "id", "updated_at", buckets=buckets, compact_every=compact_every)
+    store(arriving, store.segments.last_tag())
+    return store.state().where(in_range)
 
 
 def load_pay_sheet(spark: SparkSession, base_dir: str, root: str,
