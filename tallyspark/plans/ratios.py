@@ -76,16 +76,45 @@ def branch_ratio_chart_series(ratios: DataFrame) -> DataFrame:
                          percent_text(F.col("cost_revenue_pct")).alias("label"))
 
 
+def _cost_parts(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
+    """Per teacher and branch, in one pass over matched hours: hour-part allocation and overtime.
+
+    One row per person-branch frame row (part 'hours' when it carries an hour
+    allocation, else null) plus one row per shared-part allocation; ``ot`` is
+    the out-of-hours pay where the row has any.
+    """
+    pb = membership(payroll.keyed_person_branch, "ho_va_ten", exclude_names, "_excluded")
+    pool = F.sum(F.when(F.col("in_rows") > 0, F.col("in_hours"))).over(Window.partitionBy(PK, "ho_va_ten"))
+    gets_hours = (F.col("in_rows") > 0) & ~F.col("_excluded")
+    rows = pb.select(
+        PK, F.when(gets_hours, F.lit("hours")).alias("part"), "id_gg", "ho_va_ten", "lop_cn",
+        F.when(gets_hours, round_half_even(F.col("salary_prorated") * F.try_divide(F.col("in_hours"), pool), 2))
+        .alias("allocated"),
+        F.when(F.col("out_rows") > 0, F.col("out_pay")).alias("ot"))
+    shared = payroll.shared_part(shared_names, "ho_va_ten").select(
+        PK, "part", "id_gg", "ho_va_ten", "lop_cn", round_half_even(F.col("allocated"), 2).alias("allocated"),
+        F.lit(None).cast("double").alias("ot"))
+    return rows.unionByName(shared)
+
+
 def _person_branch_cost(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
-    """Per (id_gg, ho_va_ten, lop_cn): out-of-hours pay full-outer-joined with each allocation row."""
-    overtime = payroll.overtime_person_branch()
-    alloc = payroll.salary_allocation(exclude_names, shared_names)
-    joined = overtime.join(alloc, ["id_gg", "ho_va_ten", "lop_cn"], "full")
-    return joined.select(
-        "part", "id_gg", "ho_va_ten", "lop_cn",
-        F.coalesce("overtime", F.lit(0.0)).alias("overtime"),
-        F.coalesce("allocated", F.lit(0.0)).alias("allocated")) \
-        .withColumn("cost", F.col("overtime") + F.col("allocated"))
+    """Per (id_gg, ho_va_ten, lop_cn): out-of-hours pay against each allocation row.
+
+    As a full outer join of out-of-hours pay per teacher and branch with the
+    allocation rows: each allocation part repeats the branch's out-of-hours
+    pay, and a branch with pay but no allocation keeps one row with part null.
+    Computed with one window over the single-pass frame instead of a join of
+    two separately computed frames.
+    """
+    parts = _cost_parts(payroll, exclude_names, shared_names)
+    key = Window.partitionBy(PK, "id_gg", "ho_va_ten", "lop_cn")
+    marked = parts.select("*", F.max("ot").over(key).alias("_key_ot"), F.count("part").over(key).alias("_n_alloc"))
+    kept = marked.where(F.col("part").isNotNull() | (F.col("ot").isNotNull() & (F.col("_n_alloc") == 0)))
+    return payroll.out(kept.select(
+        PK, "part", "id_gg", "ho_va_ten", "lop_cn",
+        F.coalesce(F.col("_key_ot"), F.lit(0.0)).alias("overtime"),
+        F.coalesce(F.col("allocated"), F.lit(0.0)).alias("allocated"))
+        .withColumn("cost", F.col("overtime") + F.col("allocated")))
 
 
 def cost_revenue_person_branch(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
@@ -139,11 +168,9 @@ def overtime_share_person(payroll: Payroll, branch: int) -> DataFrame:
 def teacher_cost_revenue_all(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
     """Payroll cost against own revenue for every teacher, all branches together."""
     src, period = payroll.src, payroll.period
-    overtime = payroll.overtime_person_branch().groupBy("id_gg").agg(F.sum("overtime").alias("overtime"))
-    alloc = payroll.salary_allocation(exclude_names, shared_names).groupBy("id_gg") \
-        .agg(F.sum("allocated").alias("allocated"))
-    cost = overtime.join(alloc, "id_gg", "full").select(
-        "id_gg", (F.coalesce("overtime", F.lit(0.0)) + F.coalesce("allocated", F.lit(0.0))).alias("cost"))
+    parts = _cost_parts(payroll, exclude_names, shared_names)
+    cost = payroll.out(parts.groupBy(PK, "id_gg").agg(
+        (F.coalesce(F.sum("ot"), F.lit(0.0)) + F.coalesce(F.sum("allocated"), F.lit(0.0))).alias("cost")))
     own = revenue.revenue_person(src, period).select(F.col("staff_id").alias("id_gg"), "revenue")
     both = cost.join(own, "id_gg", "full").select(
         "id_gg", F.coalesce("cost", F.lit(0.0)).alias("cost"),
