@@ -66,7 +66,7 @@ def load_attendance_period(spark: SparkSession, base_dir: str, period: Period, r
     from tallyspark.streaming.upserts import CurrentRowsAggregate
     in_range = in_period(F.col("date_created"), period.start, period.end)
     arriving = read_table(spark, base_dir, "attendance").where(in_range)
-    store = CurrentRowsAggregate(spark, f"{root}/attendance_store/{source_key(base_dir)}", ATTENDANCE,
+    store = CurrentRowsAggregate(spark, f"{root}/attendance_current/{source_key(base_dir)}", ATTENDANCE,
                                  "id", "updated_at", buckets=buckets, compact_every=compact_every)
     store(arriving, store.segments.last_tag())
     return store.state().where(in_range)

@@ -23,7 +23,7 @@ from tallyspark.streaming.upserts import BUCKET, CurrentRowsAggregate, bucket_of
 
 
 def _job_dir(root: str, job: str, base_dir: str) -> str:
-    return f"{root}/streams/{job}/{source_key(base_dir)}"
+    return f"{root}/stream_state/{job}/{source_key(base_dir)}"
 
 
 def _run(stream: DataFrame, handler, job_dir: str) -> None:
