@@ -51,6 +51,10 @@ def revenue_daily(spark, base_dir, period: Period = DEFAULT_PERIOD, branch: int
     return revenue.revenue_daily(Sources(spark, base_dir), period, branch)
 
 
+def revenue_daily_by_branch(spark, base_dir, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return revenue.revenue_daily_by_branch(Sources(spark, base_dir), period)
+
+
 def revenue_monthly(spark, base_dir, branch: int = DEFAULT_BRANCH) -> DataFrame:
     return revenue.revenue_monthly(Sources(spark, base_dir), branch)
 

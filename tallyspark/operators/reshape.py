@@ -37,3 +37,15 @@ def share_of_group(df: DataFrame, part_col: str, group_cols: Sequence[str]) -> C
     from pyspark.sql import Window
     total = F.sum(part_col).over(Window.partitionBy(*group_cols))
     return F.try_divide(F.col(part_col), total)
+
+
+def pivot_listed(df: DataFrame, index: str, column: str, values: Sequence, measure: str,
+                 prefix: str) -> DataFrame:
+    """Long -> wide: one row per ``index``, one column ``{prefix}{value}`` per listed value.
+
+    The value list is given, so Spark does not run an extra job to find it;
+    rows whose ``column`` is not listed are left out.  A missing cell is null.
+    """
+    listed = df.where(F.col(column).isin(*values))
+    wide = listed.groupBy(index).pivot(column, list(values)).agg(F.sum(measure))
+    return wide.select(index, *[F.col(f"`{v}`").alias(f"{prefix}{v}") for v in values])

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tallyspark.functions.calendar import in_period, midnight, month_start
 from tallyspark.functions.numeric import round_half_even, sum_or_zero, thousands_text
 from tallyspark.operators.grouping import dense_over, group_strict, with_grand_total
-from tallyspark.params import (CONTRACT_ACTIVE, CONTRACT_CLOSED, MONTHLY_REVENUE_SINCE,
+from tallyspark.operators.reshape import pivot_listed
+from tallyspark.params import (CONTRACT_ACTIVE, CONTRACT_CLOSED, KNOWN_BRANCHES, MONTHLY_REVENUE_SINCE,
                                RUNNING_CLASS_STATUSES, STUDENT_STATUS_TRANSFER, TEST_STUDENT_ID,
                                TRANSFER_FEE_RATE, Period)
 from tallyspark.sources.tables import Sources
@@ -81,6 +82,13 @@ def revenue_daily(src: Sources, period: Period, branch: int) -> DataFrame:
     return rows.groupBy(F.to_date("date_created").alias("day")).agg(F.sum("price").alias("revenue"))
 
 
+def revenue_daily_by_branch(src: Sources, period: Period, branches=KNOWN_BRANCHES) -> DataFrame:
+    """Daily revenue of the period, one column per branch (``branch_<code>``), for stacked charts."""
+    rows = lesson_rows(src, period).groupBy(F.to_date("date_created").alias("day"), "lop_id") \
+        .agg(F.sum("price").alias("revenue")).join(_class_branches(src), "lop_id")
+    return pivot_listed(rows, "day", "lop_cn", branches, "revenue", "branch_")
+
+
 def revenue_monthly(src: Sources, branch: int, since: dt.date = MONTHLY_REVENUE_SINCE) -> DataFrame:
     """Revenue of one branch per month name since ``since``, dense over twelve months.
 

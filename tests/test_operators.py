@@ -53,3 +53,11 @@ def test_restrict_by_list_and_by_table_keeps_null_when_dropping(spark):
     assert sorted(r.n for r in restrict(df, "n", names, keep=True).collect()) == ["x"]
     assert sorted((r.n or "") for r in restrict(df, "n", names, keep=False).collect()) == ["", "y"]
     assert sorted((r.n or "") for r in restrict(df, "n", [], keep=False).collect()) == ["", "x", "y"]
+
+
+def test_pivot_listed_values_only(spark):
+    from tallyspark.operators.reshape import pivot_listed
+    df = spark.createDataFrame([("d1", 1, 2.0), ("d1", 1, 3.0), ("d1", 2, 4.0), ("d2", 6, 9.0), ("d3", 2, 1.0)],
+                               "day string, b int, v double")
+    got = {r.day: (r.b_1, r.b_2) for r in pivot_listed(df, "day", "b", [1, 2], "v", "b_").collect()}
+    assert got == {"d1": (5.0, 4.0), "d3": (None, 1.0)}
