@@ -8,17 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return repr(value)
+
+
 def unpivot_cells(df: DataFrame, keep: Sequence[str],
                   cells: Sequence[tuple[str, dict[str, object]]], value_name: str) -> DataFrame:
     """One output row per (input row, cell column).
 
     ``cells`` lists the cell columns with literal attributes for each (for a
-    roster: its weekday and shift), so no column name is parsed per row.
+    roster: its weekday and shift), so no column name is parsed per row.  The
+    generator is given as one SQL expression, so building it is a single call
+    however many cells there are.
     """
-    attr_names = list(cells[0][1].keys())
-    structs = [F.struct(*[F.lit(attrs[a]).alias(a) for a in attr_names],
-                        F.col(name).alias(value_name)) for name, attrs in cells]
-    return df.select(*keep, F.inline(F.array(*structs)))
+    structs = []
+    for name, attrs in cells:
+        fields = [f"'{a}', {_sql_literal(v)}" for a, v in attrs.items()]
+        structs.append(f"named_struct({', '.join(fields)}, '{value_name}', `{name}`)")
+    return df.select(*keep, F.expr(f"inline(array({', '.join(structs)}))"))
 
 
 def allocate_shares(df: DataFrame, value_col: str, shares: Sequence[tuple[int, float]],
