@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.params import DEFAULT_BRANCH, DEFAULT_LAG_DAYS, DEFAULT_PERIOD, Period
 from tallyspark.plans import audits, ratios, revenue
-from tallyspark.plans.paysheet import roster_grid_rows, typed_pay_sheet
 from tallyspark.plans.payroll import Payroll, central_staff_ids, central_staff_names
 from tallyspark.sources.tables import Sources
 

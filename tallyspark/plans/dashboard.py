@@ -23,7 +23,7 @@ def run_dashboard(spark: SparkSession, base_dir: str, period: Period, branch: in
     src = Sources(spark, base_dir).pin("attendance", "lesson_details", "contracts", "student_statuses")
     exclude = central_staff_names(src) if exclude_names is None else exclude_names
     shared = central_staff_names(src) if shared_names is None else shared_names
-    payroll = Payroll(src, period)
+    payroll = Payroll(src, period).pin()
     results = {
         "cost_revenue_ratio_branch": ratios.cost_revenue_ratio_branch(payroll, exclude, shared),
         "revenue_summary": revenue.revenue_summary(src, period),

@@ -164,6 +164,16 @@ class Payroll:
         self.period = self.periods.items[0] if self.periods.single else None
         self.strip_dots_everywhere = strip_dots_everywhere
 
+    def pin(self) -> "Payroll":
+        """Checkpoint the matched hours and their per-teacher reduction in the shared folder.
+
+        For jobs that derive several results from one payroll: the chain runs
+        once, and a lost executor re-reads the checkpoint instead of the chain.
+        """
+        self.__dict__["keyed_matched"] = self.keyed_matched.checkpoint(eager=True)
+        self.__dict__["keyed_person_branch"] = self.keyed_person_branch.checkpoint(eager=True)
+        return self
+
     def out(self, df: DataFrame) -> DataFrame:
         return df.drop(PK) if self.periods.single else df
 

@@ -15,7 +15,7 @@ from tallyspark.functions.text import labelled
 from tallyspark.operators.grouping import group_strict
 from tallyspark.operators.latest import latest_per_key
 from tallyspark.operators.names import membership
-from tallyspark.params import MODE_FULLTIME, MODE_HOURLY_ONLY, MODE_PARTTIME, Period
+from tallyspark.params import MODE_FULLTIME, MODE_HOURLY_ONLY, MODE_PARTTIME
 from tallyspark.plans import revenue
 from tallyspark.plans.payroll import Payroll
 from tallyspark.plans.periods import PK
@@ -168,7 +168,8 @@ def overtime_share_person(payroll: Payroll, branch: int) -> DataFrame:
 def teacher_cost_revenue_all(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
     """Payroll cost against own revenue for every teacher, all branches together."""
     src, period = payroll.src, payroll.period
-    parts = _cost_parts(payroll, exclude_names, shared_names)
+    parts = _cost_parts(payroll, exclude_names, shared_names) \
+        .where(F.col("part").isNotNull() | F.col("ot").isNotNull())
     cost = payroll.out(parts.groupBy(PK, "id_gg").agg(
         (F.coalesce(F.sum("ot"), F.lit(0.0)) + F.coalesce(F.sum("allocated"), F.lit(0.0))).alias("cost")))
     own = revenue.revenue_person(src, period).select(F.col("staff_id").alias("id_gg"), "revenue")

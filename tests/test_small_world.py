@@ -32,7 +32,7 @@ def world(spark, tmp_path_factory):
     base = str(tmp_path_factory.mktemp("world"))
     rows = {
         "staff": [(1, "An", 1, T(2020, 1, 1)), (2, "Binh", 2, T(2020, 1, 1)), (3, "An", 2, T(2020, 1, 1)),
-                  (9, "Chi", None, T(2020, 1, 1))],
+                  (4, "Dung", 1, T(2020, 1, 1)), (9, "Chi", None, T(2020, 1, 1))],
         "classes": [(10, "A", 1, 2, T(2020, 1, 1), None), (20, "B", 2, 4, T(2020, 1, 1), None),
                     (30, "C", None, 2, T(2020, 1, 1), None)],
         "pay_records": [
@@ -40,12 +40,15 @@ def world(spark, tmp_path_factory):
             _pay("2", "GV2", "Binh", 2, "Partime", "2024-04-01", "0", 10.0, 20.0, 30.0, 5.0),
             _pay("3", "GV3", "An", 3, "Partime", "2024-04-01", "5.400.000", 1.0, 2.0, 3.0, 4.0),
             _pay("4", "GV9", "Chi", 9, "Fulltime", "2024-04-01", "1.000.000", 0.0, 0.0, 0.0, 0.0),
+            _pay("6", "GV4", "Dung", 4, "Partime", "2024-04-01", "0", 1.0, 1.0, 1.0, 1.0),
             _pay("5", "GV1", "An", 1, "Fulltime", "2024-06-01", "9.999.000", 1.0, 1.0, 1.0, 1.0)],
         "rosters": [
             # An: Monday shift 1 'in', Monday shift 5 'out', Saturday shift 2 'out', Tuesday shift 1 blank.
             _roster(1, "An", "2024-01-01", {"t2_ca1": "0", "t2_ca5": "a", "t7_ca2": "a", "t3_ca1": ""}),
             # Binh: Monday shift 1 'out', Monday shift 2 'A' (not 'out').
-            _roster(2, "Binh", "2024-01-01", {"t2_ca1": "a", "t2_ca2": "A"})],
+            _roster(2, "Binh", "2024-01-01", {"t2_ca1": "a", "t2_ca2": "A"}),
+            # Dung: Monday shift 1 holds other text, so the slot has no status.
+            _roster(4, "Dung", "2024-01-01", {"t2_ca1": "x"})],
         "attendance": [
             # An (id 1), Monday 2024-05-06 06:35 -> shift 1 'in', 2 hours in class 10 (branch 1).
             (1, 1, 10, 2.0, 0, 1, T(2024, 5, 6, 6, 35), T(2024, 5, 6, 6, 35), 1, None, T(2024, 5, 6, 6, 35)),
@@ -65,6 +68,8 @@ def world(spark, tmp_path_factory):
             (8, 3, 20, 1.0, 0, 1, T(2024, 5, 27, 6, 50), T(2024, 5, 27, 6, 50), 3, None, T(2024, 5, 27, 6, 50)),
             # An, end day 31 May at 09:00: after midnight of the end day, outside the period.
             (9, 1, 10, 4.0, 0, 1, T(2024, 5, 31, 9, 0), T(2024, 5, 31, 9, 0), 1, None, T(2024, 5, 31, 9, 0)),
+            # Dung, Monday 07:00 on the slot without status: reaches neither pay part.
+            (10, 4, 10, 3.0, 0, 1, T(2024, 5, 6, 7, 0), T(2024, 5, 6, 7, 0), 4, None, T(2024, 5, 6, 7, 0)),
             # An, an older version of check-in 2 with other hours: superseded.
             (2, 1, 20, 8.0, 0, 1, T(2024, 5, 13, 18, 10), T(2024, 5, 13, 18, 10), 1, None, T(2024, 5, 13, 18, 0))],
         "lesson_details": [
@@ -128,3 +133,12 @@ def test_flagship_joins_parts_inner(spark, world):
     assert rows[1].fixed_salary == 2960000.0 and rows[1].overtime_pay == 300.0
     assert rows[1].cost_revenue_pct == round((2960000.0 + 300.0) / 1000.0 * 100, 2)
     assert rows[2].fixed_salary == 260000.0 and rows[2].overtime_pay == 320.0
+
+
+def test_teacher_totals_only_for_teachers_with_cost_or_revenue(spark, world):
+    rows = {r.id_gg: (r.cost, r.revenue) for r in jobs.teacher_cost_revenue_all(
+        spark, world, PERIOD, exclude_names=[], shared_names=["Chi"]).collect()}
+    assert set(rows) == {1, 2, 9}
+    assert rows[1] == (2700000.0 + 600.0, 4000.0) and rows[2] == (20.0, 0.0) and rows[9] == (1000000.0, 0.0)
+    reasons = {r.reason: r.rows for r in jobs.unpaid_attendance_hours(spark, world, PERIOD).collect()}
+    assert reasons["blank_slot"] == 3  # An on a blank cell, Binh on an "A" cell, Dung on an "x" cell
