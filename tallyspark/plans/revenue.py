@@ -78,8 +78,10 @@ def revenue_person_branch(src: Sources, period: Period) -> DataFrame:
 def revenue_daily(src: Sources, period: Period, branch: int) -> DataFrame:
     """Revenue of one branch per calendar day of the lesson."""
     branch_classes = _class_branches(src).where(F.col("lop_cn") == F.lit(branch)).select("lop_id")
-    rows = lesson_rows(src, period).join(branch_classes, "lop_id", "left_semi")
-    return rows.groupBy(F.to_date("date_created").alias("day")).agg(F.sum("price").alias("revenue"))
+    per = lesson_rows(src, period).groupBy(F.to_date("date_created").alias("day"), "lop_id") \
+        .agg(F.sum("price").alias("revenue"))
+    return per.join(branch_classes, "lop_id", "left_semi").groupBy("day") \
+        .agg(F.sum("revenue").alias("revenue"))
 
 
 def revenue_daily_by_branch(src: Sources, period: Period, branches=KNOWN_BRANCHES) -> DataFrame:
@@ -96,15 +98,17 @@ def revenue_monthly(src: Sources, branch: int, since: dt.date = MONTHLY_REVENUE_
     class, teacher, time and price count once; years share a month row; only
     rows of known teachers and of classes with a branch count.
     """
-    branch_classes = _class_branches(src).where(F.col("lop_cn") == F.lit(branch))
+    branch_classes = _class_branches(src).where(F.col("lop_cn") == F.lit(branch)).select("lop_id")
     known = src.staff.select(F.col("id").alias("gv_id"))
     rows = src.lessons.where(F.col("date_created") >= midnight(since)) \
         .where(F.col("gv_id").isNotNull() & F.col("price").isNotNull()) \
-        .join(branch_classes.select("lop_id"), "lop_id", "left_semi") \
-        .join(known, "gv_id", "left_semi")
+        .join(branch_classes, "lop_id", "left_semi")
     groups = rows.select("ketoan_id", "lop_id", "gv_id", "date_created", "price").distinct()
-    monthly = groups.groupBy(F.month("date_created").alias("month")) \
-        .agg(F.sum("price").alias("revenue")).withColumn("lop_cn", F.lit(branch))
+    per = groups.groupBy("gv_id", F.month("date_created").alias("month")) \
+        .agg(F.sum("price").alias("revenue"))
+    counted = per.join(known, "gv_id", "left_semi")
+    monthly = counted.groupBy("month").agg(F.sum("revenue").alias("revenue")) \
+        .withColumn("lop_cn", F.lit(branch))
     calendar = dense_over(monthly, "lop_cn", F.sequence(F.lit(1), F.lit(12)), "month")
     names = F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.col("month"))
     return calendar.join(monthly, ["lop_cn", "month"], "left").select(
