@@ -28,6 +28,10 @@ def refresh_snapshots(spark: SparkSession, base_dir: str, root: str) -> DataFram
         raw = read_table(spark, base_dir, name)
         has_id = F.col(id_col).isNotNull()
         current = current_versions(raw.where(has_id), id_col, version_col)
+        if "date_created" in raw.columns:
+            # Rows sorted by lesson or session time make Parquet row-group
+            # statistics selective, so period filters skip most of the file.
+            current = current.sortWithinPartitions("date_created")
         version = write_tables(spark, VersionedFolder(spark, snapshot_path(root, base_dir, name)),
                                {"current": current, "quarantine": raw.where(~has_id)})
         written = read_from(spark, version, "current", SCHEMAS[name])
