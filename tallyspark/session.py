@@ -30,6 +30,11 @@ def build_session(app_name: str = "tallyspark", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Layout of the written tables and job state; a change of layout gets a new
+# folder, so state written by another layout is never read back.
+STATE_LAYOUT = "layout-1"
+
+
 def work_root(spark: SparkSession, root: str | None = None) -> str:
     """Folder for written tables, job state and stream progress.
 
@@ -42,13 +47,13 @@ def work_root(spark: SparkSession, root: str | None = None) -> str:
         return root.rstrip("/")
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
-        return conf_dir.rstrip("/") + "/tallyspark"
+        return f"{conf_dir.rstrip('/')}/tallyspark/{STATE_LAYOUT}"
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
-        return ctx_dir.rstrip("/") + "/tallyspark"
+        return f"{ctx_dir.rstrip('/')}/tallyspark/{STATE_LAYOUT}"
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
     if warehouse:
-        return warehouse.rstrip("/") + "/tallyspark"
+        return f"{warehouse.rstrip('/')}/tallyspark/{STATE_LAYOUT}"
     raise ValueError("no shared folder to write to: pass root= or set spark.checkpoint.dir")
 
 
