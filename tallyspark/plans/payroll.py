@@ -121,7 +121,7 @@ def hours_by_period(attendance: DataFrame, staff: DataFrame, classes: DataFrame,
     are joined, so the join sees one row per group, never raw check-ins.
     """
     ts = F.col("created_at")
-    rows = attendance.select(
+    rows = attendance.where(periods.covering(F.col("date_created"))).select(
         periods.key(F.col("date_created")).alias(PK), "giaovien", "lop_id", "phanloai", "sogio",
         shift_of(ts).alias("shift"), weekday(ts).alias("weekday"),
         day_part_of(ts).alias("day_part"), weekend_label(weekday(ts)).alias("weekend"))
@@ -328,7 +328,7 @@ class Payroll:
         """Attendance hours of the period by the first reason the payroll misses them."""
         src = self.src
         ts = F.col("created_at")
-        rows = src.attendance.select(
+        rows = src.attendance.where(self.periods.covering(F.col("date_created"))).select(
             self.periods.key(F.col("date_created")).alias(PK), "giaovien", "lop_id", "sogio",
             shift_of(ts).alias("shift"), weekday(ts).alias("weekday")).where(F.col(PK).isNotNull())
         known_staff = src.staff.select(F.col("id").alias("giaovien"), F.lit(True).alias("_staff")) \

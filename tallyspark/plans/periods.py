@@ -36,6 +36,10 @@ class Periods:
     def single(self) -> bool:
         return len(self.items) == 1
 
+    def covering(self, ts: Column, whole_days: bool = False) -> Column:
+        """A plain range test covering every period, which Parquet scans can use to skip data."""
+        return in_period(ts, self.items[0].start, self.items[-1].end, whole_days)
+
     def key(self, ts: Column, whole_days: bool = False) -> Column:
         """Key of the period a fact timestamp falls in; null outside every period."""
         expr = None

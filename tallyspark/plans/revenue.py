@@ -51,7 +51,7 @@ def revenue_branch(src: Sources, period: Period, whole_days: bool = False) -> Da
 def revenue_branch_by_period(src: Sources, periods) -> DataFrame:
     """Revenue per period key ``pk`` and branch (see ``plans.periods``)."""
     from tallyspark.plans.periods import PK
-    rows = src.lessons.where(F.col("gv_id").isNotNull()).select(
+    rows = src.lessons.where(F.col("gv_id").isNotNull() & periods.covering(F.col("date_created"))).select(
         periods.key(F.col("date_created")).alias(PK), "lop_id",
         F.coalesce(F.col("price"), F.lit(0.0)).alias("price")).where(F.col(PK).isNotNull())
     per_class = rows.groupBy(PK, "lop_id").agg(F.sum("price").alias("revenue"))

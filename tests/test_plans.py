@@ -45,3 +45,13 @@ def test_snapshot_sources_push_period_filter_and_agree(spark, root):
     flagship = ratios.cost_revenue_ratio_branch(Payroll(snap, DEFAULT_PERIOD), names, names)
     ok, msg = same_rows(flagship.collect(), jobs.cost_revenue_ratio_branch(spark, base).collect())
     assert ok, msg
+
+
+def test_period_keyed_plans_push_the_covering_range(spark, root):
+    base = data_dir()
+    jobs.source_snapshot_refresh(spark, base, root=root).collect()
+    snap = Sources.from_snapshots(spark, base, root)
+    names = central_staff_names(snap)
+    plan = _plan(ratios.cost_revenue_ratio_branch(Payroll(snap, DEFAULT_PERIOD), names, names))
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters") and "date_created" in line]
+    assert len(pushed) >= 2, plan
