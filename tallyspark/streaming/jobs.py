@@ -19,7 +19,7 @@ from tallyspark.sources.schemas import LESSON_DETAILS
 from tallyspark.sources.store import Segments, source_key
 from tallyspark.sources.tables import Sources, current_versions, read_table
 from tallyspark.streaming.sources import read_stream
-from tallyspark.streaming.upserts import BUCKET, CurrentRowsAggregate, bucket_of
+from tallyspark.streaming.upserts import BUCKET, CurrentRowsAggregate, bucket_of, in_buckets, touched_buckets
 
 
 def _job_dir(root: str, job: str, base_dir: str) -> str:
@@ -122,9 +122,9 @@ def stream_transfer_fee_branch_month(spark: SparkSession, base_dir: str, root: s
         if segments.last_tag() >= tag:
             return
         arriving = batch.where(F.col("id").isNotNull()).dropDuplicates(["id"]) \
-            .withColumn(BUCKET, bucket_of(F.col("id"), buckets))
+            .withColumn(BUCKET, bucket_of(F.col("id"), buckets)).persist()
         seen = segments.read("seen", TRANSFER_SEEN)
-        fresh = arriving.join(seen, [BUCKET, "id"], "left_anti")
+        fresh = arriving.join(in_buckets(seen, touched_buckets(arriving)), [BUCKET, "id"], "left_anti")
         delta = fresh.where(F.col("status") == STUDENT_STATUS_TRANSFER).join(closed, "ketoan_id") \
             .select("ketoan_coso", month_start(F.col("created_at")).alias("month"),
                     F.lit(1).cast("bigint").alias("transfers"),
@@ -138,6 +138,7 @@ def stream_transfer_fee_branch_month(spark: SparkSession, base_dir: str, root: s
             tables = {"seen": fresh.select("id", BUCKET),
                       "result": _sum_by(delta, ["ketoan_coso", "month"], measures)}
         segments.commit(tables, tag, base, {"seen": [BUCKET]})
+        arriving.unpersist()
 
     _run(read_stream(spark, base_dir, "student_statuses", max_files_per_trigger), handle,
          _job_dir(root, "stream_transfer_fee_branch_month", base_dir))
@@ -168,9 +169,10 @@ def stream_late_lesson_monitor(spark: SparkSession, base_dir: str, root: str, la
         tag = batch_id + 1
         if segments.last_tag() >= tag:
             return
-        seen = segments.read("seen", MONITOR_SEEN)
+        all_seen = segments.read("seen", MONITOR_SEEN)
         arriving = batch.where(F.col("id").isNotNull() & F.col("updated_at").isNotNull()) \
-            .dropDuplicates(["id", "updated_at"]).withColumn(BUCKET, bucket_of(F.col("id"), buckets))
+            .dropDuplicates(["id", "updated_at"]).withColumn(BUCKET, bucket_of(F.col("id"), buckets)).persist()
+        seen = in_buckets(all_seen, touched_buckets(arriving))
         fresh = arriving.join(seen.select(BUCKET, "id", "updated_at"), [BUCKET, "id", "updated_at"], "left_anti")
         ids = fresh.select(BUCKET, "id").distinct()
         old_first = seen.join(ids, [BUCKET, "id"], "left_semi") \
@@ -191,12 +193,13 @@ def stream_late_lesson_monitor(spark: SparkSession, base_dir: str, root: str, la
         base = segments.due_for_base()
         new_seen = fresh.select("id", "updated_at", "created_at", BUCKET)
         if base:
-            tables = {"seen": seen.unionByName(new_seen),
+            tables = {"seen": all_seen.unionByName(new_seen),
                       "result": _sum_by(segments.read("result", MONITOR).unionByName(delta),
                                         ["arrival_day"], measures)}
         else:
             tables = {"seen": new_seen, "result": _sum_by(delta, ["arrival_day"], measures)}
         segments.commit(tables, tag, base, {"seen": [BUCKET]})
+        arriving.unpersist()
 
     _run(read_stream(spark, base_dir, "lesson_details", max_files_per_trigger), handle, job_dir)
     return _sum_by(segments.read("result", MONITOR), ["arrival_day"], measures)

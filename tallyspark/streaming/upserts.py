@@ -6,8 +6,9 @@ holding only those rows and the aggregate deltas they cause, tagged with the
 batch id.  A batch re-delivered after a failure finds its tag committed and
 is skipped, so every row is applied exactly once.
 
-State segments are partitioned by a hash bucket of the id; the lookup joins on
-(bucket, id), so Spark prunes the scan to the buckets a batch touches.  Every
+State segments are partitioned by a hash bucket of the id; a batch collects
+the bucket numbers it touches (at most the bucket count) and filters the state
+scan on them, so only those partitions are read.  Every
 ``compact_every`` batches a full base is written instead of a delta.
 
 Aggregates are maintained by deltas: when a newer version of an id arrives,
@@ -34,6 +35,16 @@ def bucket_of(c: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
+def touched_buckets(df: DataFrame) -> list[int]:
+    """Bucket numbers present in ``df`` (at most the bucket count, so a bounded collect)."""
+    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+
+
+def in_buckets(stored: DataFrame, buckets: list[int]) -> DataFrame:
+    """Restrict a bucket-partitioned state scan to the given buckets (partition pruning)."""
+    return stored.where(F.col(BUCKET).isin(buckets)) if buckets else stored.limit(0)
+
+
 def with_bucket(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(BUCKET, IntegerType(), True)])
 
@@ -84,8 +95,8 @@ class CurrentRowsAggregate:
         cols = [f.name for f in self.state_schema.fields]
         newest = latest_per_key(batch.where(F.col(self.id_col).isNotNull()).select(*cols),
                                 [self.id_col], [F.col(self.version_col).desc()]) \
-            .withColumn(BUCKET, bucket_of(F.col(self.id_col), self.buckets))
-        stored = self._stored()
+            .withColumn(BUCKET, bucket_of(F.col(self.id_col), self.buckets)).persist()
+        stored = in_buckets(self._stored(), touched_buckets(newest))
         touched = stored.join(newest.select(BUCKET, self.id_col), [BUCKET, self.id_col], "left_semi")
         old = latest_per_key(touched, [self.id_col], [F.col(self.version_col).desc()]) \
             .select(*[F.col(c).alias(f"_old_{c}") for c in cols])
@@ -107,3 +118,4 @@ class CurrentRowsAggregate:
                 deltas = self.segments.read("result", self.result_schema).unionByName(deltas)
             tables["result"] = self._fold(deltas, drop_empty=base)
         self.segments.commit(tables, tag, base, {"current": [BUCKET]})
+        newest.unpersist()

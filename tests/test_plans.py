@@ -55,3 +55,22 @@ def test_period_keyed_plans_push_the_covering_range(spark, root):
     plan = _plan(ratios.cost_revenue_ratio_branch(Payroll(snap, DEFAULT_PERIOD), names, names))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters") and "date_created" in line]
     assert len(pushed) >= 2, plan
+
+
+def test_state_lookup_reads_only_touched_buckets(spark, root):
+    from pyspark.sql import functions as F
+
+    from tallyspark.sources.schemas import LESSON_DETAILS
+    from tallyspark.sources.store import Segments
+    from tallyspark.streaming.upserts import BUCKET, bucket_of, in_buckets, touched_buckets, with_bucket
+
+    rows = spark.read.schema(LESSON_DETAILS).parquet(f"{data_dir()}/lesson_details.parquet") \
+        .withColumn(BUCKET, bucket_of(F.col("id"), 64))
+    seg = Segments(spark, f"{root}/state")
+    seg.commit({"current": rows}, 1, True, {"current": [BUCKET]})
+    batch = rows.where(F.col("id") < 10000100).select(BUCKET, "id")
+    buckets = touched_buckets(batch)
+    assert 0 < len(buckets) < 64
+    plan = _plan(in_buckets(seg.read("current", with_bucket(LESSON_DETAILS)), buckets)
+                 .join(batch, [BUCKET, "id"], "left_semi"))
+    assert any(line.startswith("PartitionFilters") and " IN (" in line for line in plan.splitlines()), plan
