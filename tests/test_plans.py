@@ -73,4 +73,5 @@ def test_state_lookup_reads_only_touched_buckets(spark, root):
     assert 0 < len(buckets) < 64
     plan = _plan(in_buckets(seg.read("current", with_bucket(LESSON_DETAILS)), buckets)
                  .join(batch, [BUCKET, "id"], "left_semi"))
-    assert any(line.startswith("PartitionFilters") and " IN (" in line for line in plan.splitlines()), plan
+    assert any(line.startswith("PartitionFilters") and (" IN (" in line or " INSET " in line)
+               for line in plan.splitlines()), plan
