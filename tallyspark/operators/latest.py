@@ -20,13 +20,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_row", F.row_number().over(w)).where(F.col("_row") == 1).drop("_row")
 
 
-def as_of(df: DataFrame, date_col: str, cutoff, keys: Sequence[str],
-          tie_break: Sequence[Column] = ()) -> DataFrame:
-    """Row in force at ``cutoff`` per key: latest ``date_col`` not after it."""
-    kept = df.where(F.col(date_col) <= F.lit(cutoff))
-    return latest_per_key(kept, keys, [F.col(date_col).desc(), *tie_break])
-
-
 def row_hash(df: DataFrame) -> Column:
     """A hash of every column of ``df``: a last, arbitrary but repeatable tie-break."""
     return F.expr("xxhash64(" + ", ".join(f"`{c}`" for c in df.columns) + ")")

@@ -41,13 +41,6 @@ def allocate_shares(df: DataFrame, value_col: str, shares: Sequence[tuple[int, f
         .drop("_pair")
 
 
-def share_of_group(df: DataFrame, part_col: str, group_cols: Sequence[str]) -> Column:
-    """part / total of its group, as a window over an already grouped frame."""
-    from pyspark.sql import Window
-    total = F.sum(part_col).over(Window.partitionBy(*group_cols))
-    return F.try_divide(F.col(part_col), total)
-
-
 def pivot_listed(df: DataFrame, index: str, column: str, values: Sequence, measure: str,
                  prefix: str) -> DataFrame:
     """Long -> wide: one row per ``index``, one column ``{prefix}{value}`` per listed value.
