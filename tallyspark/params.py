@@ -40,8 +40,8 @@ class Period:
     """A reporting period of whole dates, start <= end.
 
     By default the end bound is compared as midnight of the end day, so that a
-    timestamp later on the end day falls outside (the way the dashboard has
-    always counted).  ``whole_days=True`` counts the end day in full.
+    timestamp later on the end day falls outside (the centre's established
+    counting).  ``whole_days=True`` counts the end day in full.
     """
 
     start: dt.date

@@ -70,7 +70,7 @@ def prorated_by_period(pay_typed: DataFrame, periods: Periods) -> DataFrame:
     """Fixed salary in force at each period end x W(start, end) / W(start's month).
 
     W counts days that are not Sundays.  A period spanning months still divides
-    by the start month only: the figure the payroll has always reported.
+    by the start month only, the centre's established payroll convention.
     """
     start = F.col("_p_start")
     salary = F.col("tong_luong") * workdays(start, F.col("_p_end")) \

@@ -50,7 +50,7 @@ def typed_pay_sheet(raw: DataFrame, strip_dots_everywhere: bool = True) -> tuple
 
     Placeholder rows (empty teacher code) are dropped.  ``strip_dots_everywhere``
     removes every '.' from every text cell, names and decimal day counts
-    included, as the pay dashboard always has ('21.5' reads as 215); with
+    included, the centre's established pay-sheet reading ('21.5' reads as 215); with
     False only money cells lose their dots.  A non-empty cell that fails its
     cast sends the row to quarantine, with the names of the failing cells.
     """

@@ -94,7 +94,7 @@ def revenue_daily_by_branch(src: Sources, period: Period, branches=KNOWN_BRANCHE
 def revenue_monthly(src: Sources, branch: int, since: dt.date = MONTHLY_REVENUE_SINCE) -> DataFrame:
     """Revenue of one branch per month name since ``since``, dense over twelve months.
 
-    As the dashboard has always reported it: lesson rows equal in contract,
+    By the centre's established monthly convention: lesson rows equal in contract,
     class, teacher, time and price count once; years share a month row; only
     rows of known teachers and of classes with a branch count.
     """
