@@ -43,16 +43,20 @@ def _class_branches(src: Sources) -> DataFrame:
 
 def revenue_branch(src: Sources, period: Period, whole_days: bool = False) -> DataFrame:
     """Revenue of the period per branch of the class."""
-    per_class = lesson_rows(src, period, whole_days).groupBy("lop_id").agg(F.sum("price").alias("revenue"))
-    joined = per_class.join(_class_branches(src), "lop_id")
-    return joined.groupBy("lop_cn").agg(F.sum("revenue").alias("revenue"))
+    from tallyspark.plans.periods import PK, Periods
+    return revenue_branch_by_period(src, Periods.of(period), whole_days).drop(PK)
+
 
+def revenue_branch_by_period(src: Sources, periods, whole_days: bool = False) -> DataFrame:
+    """Revenue per period key ``pk`` and branch (see ``plans.periods``).
 
-def revenue_branch_by_period(src: Sources, periods) -> DataFrame:
-    """Revenue per period key ``pk`` and branch (see ``plans.periods``)."""
+    Lesson rows are summed per class on the fact side first, so a class holding
+    a large share of all rows reaches the class join as one row per task.
+    """
     from tallyspark.plans.periods import PK
-    rows = src.lessons.where(F.col("gv_id").isNotNull() & periods.covering(F.col("date_created"))).select(
-        periods.key(F.col("date_created")).alias(PK), "lop_id",
+    ts = F.col("date_created")
+    rows = src.lessons.where(F.col("gv_id").isNotNull() & periods.covering(ts, whole_days)).select(
+        periods.key(ts, whole_days).alias(PK), "lop_id",
         F.coalesce(F.col("price"), F.lit(0.0)).alias("price")).where(F.col(PK).isNotNull())
     per_class = rows.groupBy(PK, "lop_id").agg(F.sum("price").alias("revenue"))
     joined = per_class.join(_class_branches(src), "lop_id")
