@@ -93,7 +93,7 @@ def js_distance(own: Column, reference: Column) -> Column:
         return F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0)
 
     parts = F.zip_with(shares(own), shares(reference), lambda x, y: part(x, y) + part(y, x))
-    return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)) / 2)
+    return F.sqrt(F.abs(F.aggregate(parts, F.lit(0.0), lambda a, x: a + x)) / 2)
 
 
 def judge_by_rules(docs: DataFrame, max_class_distance: float = 0.25, max_word_distance: float = 0.45, min_words: int = 50,
