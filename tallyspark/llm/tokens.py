@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000  # about 200 MB a worker
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -30,7 +31,7 @@ class WordEncoder:
     def encode(self, text: bytes, end_id: int) -> bytes:
         """The text's ids and ``end_id`` as packed ``id_type`` values."""
         words = text.split()
-        new = list(set(words) - self.words.keys())
+        new = list(set(words).difference(self.words))
         if new:
             if len(self.words) + len(new) > REMEMBERED_WORDS:
                 self.words, new = {}, list(set(words))
@@ -43,6 +44,7 @@ class WordEncoder:
 def encoder(path: str) -> WordEncoder:
     """The worker's encoder for a tokenizer file, loaded once per process."""
     if path not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         _encoders[path] = WordEncoder(path)
     return _encoders[path]
 
