@@ -36,7 +36,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and return the table read back from the shared folder."""
     spark = df.sparkSession
     path = new_path(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    # The newer page format stores sorted numbers as small differences.
+    df.write.option("compression", "zstd").option("parquet.writer.version", "v2").parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     table.scratch_path = path
     _own.add(path)
