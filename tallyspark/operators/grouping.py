@@ -35,10 +35,18 @@ def with_grand_total(df: DataFrame, label_col: str, sum_cols: Sequence[str],
     """Rows of ``df`` plus one row labelled ``label`` summing each of ``sum_cols``.
 
     One aggregation with grouping sets ((label_col), ()): the input is read
-    once, and the total is computed from the (small) grouped rows.
+    once, and the total is computed from the (small) grouped rows.  Without
+    any rows the total row stands alone, with sums of 0.
     """
+    # An extra row without values, so that there is always something to total.
+    extra = df.sparkSession.range(1).select(*[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in (label_col, *sum_cols)],
+                                            F.lit(0).alias("_row"))
+    rows = df.select(label_col, *sum_cols, F.lit(1).alias("_row")).unionByName(extra)
     aggs = [F.sum(c).alias(c) for c in sum_cols]
-    rolled = df.rollup(label_col).agg(*aggs, F.grouping(label_col).alias("_total"))
+    rolled = rows.rollup(label_col).agg(*aggs, F.sum("_row").alias("_rows"), F.grouping(label_col).alias("_total"))
+    empty = F.col("_rows") == 0
+    sums = [F.when(empty, F.lit(0).cast(rolled.schema[c].dataType)).otherwise(F.col(c)).alias(c) for c in sum_cols]
+    rolled = rolled.where(~empty | (F.col("_total") == 1)).select(label_col, *sums, "_total")
     return rolled.select(
         F.when(F.col("_total") == 1, F.lit(label)).otherwise(F.col(label_col)).alias(label_col),
         *[F.col(c) for c in sum_cols])

@@ -46,8 +46,10 @@ def pivot_listed(df: DataFrame, index: str, column: str, values: Sequence, measu
     """Long -> wide: one row per ``index``, one column ``{prefix}{value}`` per listed value.
 
     The value list is given, so Spark does not run an extra job to find it;
-    rows whose ``column`` is not listed are left out.  A missing cell is null.
+    all other values, null included, add up in ``{prefix}other``.  A missing
+    cell is null.
     """
-    listed = df.where(F.col(column).isin(*values))
-    wide = listed.groupBy(index).pivot(column, list(values)).agg(F.sum(measure))
-    return wide.select(index, *[F.col(f"`{v}`").alias(f"{prefix}{v}") for v in values])
+    listed = F.col(column).isin(*values)
+    sums = [F.sum(F.when(F.col(column) == v, F.col(measure))).alias(f"{prefix}{v}") for v in values]
+    other = F.sum(F.when(~F.coalesce(listed, F.lit(False)), F.col(measure))).alias(f"{prefix}other")
+    return df.groupBy(index).agg(*sums, other)

@@ -12,8 +12,8 @@ from tallyspark.params import FACT_SPAN, Period
 from tallyspark.plans import ratios
 from tallyspark.plans.payroll import Payroll, central_staff_names
 from tallyspark.plans.periods import PK, Periods
-from tallyspark.sources.store import VersionedFolder, VersionedTable, source_key, write_tables
-from tallyspark.sources.tables import Sources, read_table
+from tallyspark.sources.store import VersionedFolder, VersionedTable, source_key, source_state, write_tables
+from tallyspark.sources.tables import Sources, read_table, table_path
 
 
 def contract_versions(contracts_raw: DataFrame) -> DataFrame:
@@ -37,6 +37,17 @@ def _fingerprint(*parts) -> str:
     return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:12]
 
 
+def names_key(names) -> str:
+    """Tells name lists apart by content; no list (None) differs from an empty one."""
+    if names is None:
+        return "from staff"
+    if isinstance(names, DataFrame):
+        name = F.col(names.columns[0])
+        return "table " + str(tuple(names.select(name.alias("n")).distinct().agg(
+            F.count("*"), F.sum(F.xxhash64("n").cast("decimal(38,0)")), F.bit_xor(F.xxhash64(F.lit(1), "n"))).first()))
+    return "list " + repr(sorted(set(map(str, names))))
+
+
 def monthly_cost_revenue_history(spark: SparkSession, base_dir: str, root: str, exclude_names=None,
                                  shared_names=None, span: Period = FACT_SPAN,
                                  months_per_plan: int = 12) -> DataFrame:
@@ -45,12 +56,14 @@ def monthly_cost_revenue_history(spark: SparkSession, base_dir: str, root: str,
     Months are computed ``months_per_plan`` at a time by one month-keyed plan
     (every grouping and join carries the month), and each month is written as
     soon as its plan completes; a rerun skips months that already have a
-    committed result, so a stopped run resumes where it stopped.  The current
+    committed result, so a stopped run resumes where it stopped.  Results are
+    stored per state of the source files and content of both name lists, so
+    changed sources or lists never get older figures.  The current
     versions of the fact tables are checkpointed once and shared by all plans.
     """
-    named = "central-from-staff" if exclude_names is None and shared_names is None else \
-        _fingerprint(sorted(exclude_names or []), sorted(shared_names or []))
-    folder = VersionedFolder(spark, f"{root}/monthly_cost_revenue/{_fingerprint(base_dir, named)}")
+    state = source_state(spark, [table_path(base_dir, t) for t in HISTORY_SOURCES])
+    key = _fingerprint(base_dir, state, names_key(exclude_names), names_key(shared_names))
+    folder = VersionedFolder(spark, f"{root}/monthly_cost_revenue/{key}")
     months = [Period.month(y, m) for y in range(span.start.year, span.end.year + 1)
               for m in range(1, 13) if span.start <= Period.month(y, m).start <= span.end]
     done = _written_months(spark, folder)
@@ -76,6 +89,7 @@ def monthly_cost_revenue_history(spark: SparkSession, base_dir: str, root: str,
     return out
 
 
+HISTORY_SOURCES = ("staff", "classes", "attendance", "lesson_details", "pay_records", "rosters")
 MANIFEST = StructType([StructField("month", DateType(), False)])
 HISTORY = StructType([StructField("month", DateType()), StructField("lop_cn", IntegerType()),
                       StructField("fixed_salary", DoubleType()), StructField("overtime_pay", DoubleType()),

@@ -25,6 +25,10 @@ PAY_COLUMNS = ("stt", "ma_giao_vien", "ho_va_ten", "id_gg", "che_do", "bac_giao_
                "tong_ngay_cong_thuc_te")
 
 
+# A cast alone would also read type suffixes ('12d') and words ('NaN').
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_sheet_date(c: Column) -> Column:
     """A YYYY-MM-DD cell as a date; null when it does not parse."""
     return F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
@@ -38,9 +42,9 @@ def _cleaned(raw: DataFrame, strip_dots_everywhere: bool) -> DataFrame:
     for name in kept.columns:
         c = F.col(name)
         if name in text_cols:
-            c = F.nullif(c, F.lit(""))
             if name in strip:
                 c = F.regexp_replace(c, r"\.", "")
+            c = F.nullif(c, F.lit(""))
         cols.append(c.alias(name))
     return kept.select(*cols)
 
@@ -58,7 +62,7 @@ def typed_pay_sheet(raw: DataFrame, strip_dots_everywhere: bool = True) -> tuple
     casts = {"stt": F.col("stt").try_cast("int"),
              "date_affected": parse_sheet_date(F.col("date_affected"))}
     for name in NUMBER_CELLS:
-        casts[name] = F.col(name).try_cast("double")
+        casts[name] = F.when(F.col(name).rlike(NUMBER), F.col(name).try_cast("double"))
     failed = F.filter(F.array(*[F.when(F.col(n).isNotNull() & casts[n].isNull(), F.lit(n))
                                 for n in casts]), lambda x: x.isNotNull())
     staged = clean.withColumn("_failed", failed)

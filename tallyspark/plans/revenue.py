@@ -89,7 +89,7 @@ def revenue_daily(src: Sources, period: Period, branch: int) -> DataFrame:
 
 
 def revenue_daily_by_branch(src: Sources, period: Period, branches=KNOWN_BRANCHES) -> DataFrame:
-    """Daily revenue of the period, one column per branch (``branch_<code>``), for stacked charts."""
+    """Daily revenue of the period, one column per known branch and ``branch_other``, for stacked charts."""
     rows = lesson_rows(src, period).groupBy(F.to_date("date_created").alias("day"), "lop_id") \
         .agg(F.sum("price").alias("revenue")).join(_class_branches(src), "lop_id")
     return pivot_listed(rows, "day", "lop_cn", branches, "revenue", "branch_")

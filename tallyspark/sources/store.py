@@ -29,6 +29,18 @@ def source_key(base_dir: str) -> str:
     return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def source_state(spark: SparkSession, paths: list[str]) -> str:
+    """Short name of what the files at ``paths`` hold now: it changes when any is written again."""
+    seen = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            seen.append(f"{status.getPath().getName()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+
+
 @dataclass(frozen=True)
 class Version:
     number: int

@@ -55,9 +55,21 @@ def test_restrict_by_list_and_by_table_keeps_null_when_dropping(spark):
     assert sorted((r.n or "") for r in restrict(df, "n", [], keep=False).collect()) == ["", "x", "y"]
 
 
-def test_pivot_listed_values_only(spark):
+def test_pivot_adds_up_unlisted_values(spark):
     from tallyspark.operators.reshape import pivot_listed
     df = spark.createDataFrame([("d1", 1, 2.0), ("d1", 1, 3.0), ("d1", 2, 4.0), ("d2", 6, 9.0), ("d3", 2, 1.0)],
                                "day string, b int, v double")
-    got = {r.day: (r.b_1, r.b_2) for r in pivot_listed(df, "day", "b", [1, 2], "v", "b_").collect()}
-    assert got == {"d1": (5.0, 4.0), "d3": (None, 1.0)}
+    got = {r.day: (r.b_1, r.b_2, r.b_other) for r in pivot_listed(df, "day", "b", [1, 2], "v", "b_").collect()}
+    assert got == {"d1": (5.0, 4.0, None), "d2": (None, None, 9.0), "d3": (None, 1.0, None)}
+
+
+def test_grand_total_of_no_rows_is_zero(spark):
+    none = spark.createDataFrame([], "b string, x double, n long")
+    assert [tuple(r) for r in with_grand_total(none, "b", ["x", "n"]).collect()] == [("Grand total", 0.0, 0)]
+
+
+def test_name_lists_are_told_apart(spark):
+    from tallyspark.plans.history import names_key
+    tables = [spark.createDataFrame([(n,) for n in names], "name string") for names in (["Lan"], ["Minh"], ["Minh", "Minh"])]
+    keys = [names_key(x) for x in (None, [], ["Lan"], *tables)]
+    assert len(set(keys)) == 5 and keys[4] == keys[5]

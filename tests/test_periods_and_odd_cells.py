@@ -36,11 +36,14 @@ def test_in_force_rows_per_period(spark):
 
 
 def test_odd_pay_cells(spark):
-    # Made-up pay rows: a teacher code of spaces is kept; a lone dot in a money cell cannot be read.
+    # Made-up pay rows: a teacher code of spaces is kept; a lone dot in a money cell is an empty cell,
+    # and a number with a letter cannot be read.
     rows = [("1", " ", "Lan", 1, "Partime", "B1", "2024-01-01", "100", "", "", "100",
              1.0, 1.0, 1.0, 1.0, "", "", ""),
             ("2", "GV2", "Minh", 2, "Partime", "B1", "2024-01-01", ".", "", "", "100",
+             1.0, 1.0, 1.0, 1.0, "", "", ""),
+            ("3", "GV3", "Mai", 3, "Partime", "B1", "2024-01-01", "12d", "", "", "100",
              1.0, 1.0, 1.0, 1.0, "", "", "")]
     typed, quarantine = typed_pay_sheet(spark.createDataFrame(rows, PAY_RECORDS))
-    assert [r.stt for r in typed.collect()] == [1]
-    assert [(r.stt, r.failed_cells) for r in quarantine.collect()] == [("2", ["luong_hop_dong"])]
+    assert [(r.stt, r.luong_hop_dong) for r in typed.orderBy("stt").collect()] == [(1, 100.0), (2, None)]
+    assert [(r.stt, r.failed_cells) for r in quarantine.collect()] == [("3", ["luong_hop_dong"])]
