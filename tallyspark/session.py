@@ -32,7 +32,7 @@ def build_session(app_name: str = "tallyspark", master: str | None = None,
 
 # Layout of the written tables and job state; a change of layout gets a new
 # folder, so state written by another layout is never read back.
-STATE_LAYOUT = "layout-1"
+STATE_LAYOUT = "layout-2"
 
 
 def work_root(spark: SparkSession, root: str | None = None) -> str:

@@ -3,7 +3,9 @@
 Each job reads its export as a file stream, processes what has arrived
 (``availableNow``), saves its progress in the shared folder, and returns its
 table as committed.  Stopping and restarting resumes from the saved progress
-without losing or doubling rows.
+without losing or doubling rows.  Sums are kept by class and by contract, and
+meet the class and contract tables when the result is read, so a class that
+moves or a contract that closes later counts as it stands now.
 """
 
 from __future__ import annotations
@@ -16,9 +18,9 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stru
 from tallyspark.functions.calendar import month_start
 from tallyspark.params import CONTRACT_CLOSED, STUDENT_STATUS_TRANSFER, TRANSFER_FEE_RATE
 from tallyspark.sources.schemas import LESSON_DETAILS
-from tallyspark.sources.store import Segments, source_key
+from tallyspark.sources.store import Segments, VersionedFolder, source_key
 from tallyspark.sources.tables import Sources, current_versions, read_table
-from tallyspark.streaming.sources import read_stream
+from tallyspark.streaming.sources import landing, read_stream
 from tallyspark.streaming.upserts import BUCKET, CurrentRowsAggregate, bucket_of, in_buckets, touched_buckets
 
 
@@ -26,9 +28,21 @@ def _job_dir(root: str, job: str, base_dir: str) -> str:
     return f"{root}/stream_state/{job}/{source_key(base_dir)}"
 
 
-def _run(stream: DataFrame, handler, job_dir: str) -> None:
-    query = stream.writeStream.foreachBatch(handler) \
-        .option("checkpointLocation", f"{job_dir}/progress") \
+def _run(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None, handler,
+         segments: Segments, job_dir: str) -> None:
+    """Hand what has arrived of the export ``name`` to ``handler``, each landing with progress of its own.
+
+    Batches count from 0 in each landing; their numbers go on from the last
+    one committed before it, so that no batch takes another's for its own.
+    """
+    landed = landing(spark, base_dir, name)
+    starts = VersionedFolder(spark, f"{job_dir}/landings/{landed}")
+    if starts.latest() is None:
+        starts.commit(starts.begin(segments.last_tag()))
+    first = starts.latest().tag
+    query = read_stream(spark, base_dir, name, max_files_per_trigger).writeStream \
+        .foreachBatch(lambda batch, batch_id: handler(batch, first + batch_id)) \
+        .option("checkpointLocation", f"{job_dir}/progress/{landed}") \
         .trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -37,6 +51,10 @@ def _schema(*fields) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
+def _sum_by(df: DataFrame, keys, measures) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+
 def lesson_details_merge(spark: SparkSession, base_dir: str, root: str,
                          max_files_per_trigger: int | None = None, buckets: int = 64,
                          compact_every: int = 20) -> DataFrame:
@@ -44,13 +62,13 @@ def lesson_details_merge(spark: SparkSession, base_dir: str, root: str,
     job_dir = _job_dir(root, "lesson_details_merge", base_dir)
     handler = CurrentRowsAggregate(spark, f"{job_dir}/state", LESSON_DETAILS, "id", "updated_at",
                                    buckets=buckets, compact_every=compact_every)
-    _run(read_stream(spark, base_dir, "lesson_details", max_files_per_trigger), handler, job_dir)
+    _run(spark, base_dir, "lesson_details", max_files_per_trigger, handler, handler.segments, job_dir)
     return handler.state()
 
 
 REVENUE_DAY_STATE = _schema(("id", LongType()), ("updated_at", TimestampNTZType()), ("lop_id", LongType()),
                             ("date_created", TimestampNTZType()), ("price", DoubleType()))
-REVENUE_DAY = _schema(("lop_cn", IntegerType()), ("day", DateType()), ("revenue", DoubleType()),
+REVENUE_DAY = _schema(("lop_id", LongType()), ("day", DateType()), ("revenue", DoubleType()),
                       ("lesson_rows", LongType()))
 
 
@@ -58,19 +76,19 @@ def stream_revenue_branch_day(spark: SparkSession, base_dir: str, root: str,
                               max_files_per_trigger: int | None = None, buckets: int = 64,
                               compact_every: int = 20) -> DataFrame:
     """Revenue per branch and lesson day over current lesson rows, kept up to date."""
-    classes = Sources(spark, base_dir).classes.where(F.col("lop_cn").isNotNull()).select("lop_id", "lop_cn")
 
     def contribute(rows: DataFrame) -> DataFrame:
-        return rows.join(classes, "lop_id").select(
-            "lop_cn", F.to_date("date_created").alias("day"),
+        return rows.select(
+            "lop_id", F.to_date("date_created").alias("day"),
             F.coalesce(F.col("price"), F.lit(0.0)).alias("revenue"), F.lit(1).cast("bigint").alias("lesson_rows"))
 
     job_dir = _job_dir(root, "stream_revenue_branch_day", base_dir)
     handler = CurrentRowsAggregate(spark, f"{job_dir}/state", REVENUE_DAY_STATE, "id", "updated_at",
-                                   contribute, ["lop_cn", "day"], ["revenue", "lesson_rows"],
+                                   contribute, ["lop_id", "day"], ["revenue", "lesson_rows"],
                                    "lesson_rows", REVENUE_DAY, buckets, compact_every)
-    _run(read_stream(spark, base_dir, "lesson_details", max_files_per_trigger), handler, job_dir)
-    return handler.result()
+    _run(spark, base_dir, "lesson_details", max_files_per_trigger, handler, handler.segments, job_dir)
+    classes = Sources(spark, base_dir).classes.where(F.col("lop_cn").isNotNull()).select("lop_id", "lop_cn")
+    return _sum_by(handler.result().join(classes, "lop_id"), ["lop_cn", "day"], ["revenue", "lesson_rows"])
 
 
 HOURS_DAY_STATE = _schema(("id", LongType()), ("updated_at", TimestampNTZType()), ("giaovien", LongType()),
@@ -93,28 +111,21 @@ def stream_attendance_hours_day(spark: SparkSession, base_dir: str, root: str,
     handler = CurrentRowsAggregate(spark, f"{job_dir}/state", HOURS_DAY_STATE, "id", "updated_at",
                                    contribute, ["giaovien", "day"], ["sessions", "hours"],
                                    "sessions", HOURS_DAY, buckets, compact_every)
-    _run(read_stream(spark, base_dir, "attendance", max_files_per_trigger), handler, job_dir)
+    _run(spark, base_dir, "attendance", max_files_per_trigger, handler, handler.segments, job_dir)
     return handler.result()
 
 
 TRANSFER_SEEN = _schema(("id", LongType()), (BUCKET, IntegerType()))
-TRANSFER_MONTH = _schema(("ketoan_coso", IntegerType()), ("month", DateType()), ("transfers", LongType()),
+TRANSFER_MONTH = _schema(("ketoan_id", LongType()), ("month", DateType()), ("transfers", LongType()),
                          ("fee", DoubleType()))
 
 
-def _sum_by(df: DataFrame, keys, measures) -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-
-
 def stream_transfer_fee_branch_month(spark: SparkSession, base_dir: str, root: str,
                                      max_files_per_trigger: int | None = None, buckets: int = 64,
                                      compact_every: int = 20) -> DataFrame:
     """Transfer fees per branch and month from the status stream (each status id once)."""
-    contracts = current_versions(read_table(spark, base_dir, "contracts"), "ketoan_id", "updated_at")
-    closed = contracts.where(F.col("deleted_at").isNull() & (F.col("ketoan_active") == CONTRACT_CLOSED) &
-                             F.col("ketoan_coso").isNotNull()).select("ketoan_id", "ketoan_coso")
-    segments = Segments(spark, f"{_job_dir(root, 'stream_transfer_fee_branch_month', base_dir)}/state",
-                        compact_every)
+    job_dir = _job_dir(root, "stream_transfer_fee_branch_month", base_dir)
+    segments = Segments(spark, f"{job_dir}/state", compact_every)
     measures = ["transfers", "fee"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -125,25 +136,26 @@ def stream_transfer_fee_branch_month(spark: SparkSession, base_dir: str, root: s
             .withColumn(BUCKET, bucket_of(F.col("id"), buckets)).persist()
         seen = segments.read("seen", TRANSFER_SEEN)
         fresh = arriving.join(in_buckets(seen, touched_buckets(arriving)), [BUCKET, "id"], "left_anti")
-        delta = fresh.where(F.col("status") == STUDENT_STATUS_TRANSFER).join(closed, "ketoan_id") \
-            .select("ketoan_coso", month_start(F.col("created_at")).alias("month"),
+        delta = fresh.where(F.col("status") == STUDENT_STATUS_TRANSFER) \
+            .select("ketoan_id", month_start(F.col("created_at")).alias("month"),
                     F.lit(1).cast("bigint").alias("transfers"),
                     (F.lit(TRANSFER_FEE_RATE) * F.coalesce(F.col("is_price"), F.lit(0.0))).alias("fee"))
         base = segments.due_for_base()
         if base:
             tables = {"seen": seen.unionByName(fresh.select("id", BUCKET)),
                       "result": _sum_by(segments.read("result", TRANSFER_MONTH).unionByName(delta),
-                                        ["ketoan_coso", "month"], measures)}
+                                        ["ketoan_id", "month"], measures)}
         else:
             tables = {"seen": fresh.select("id", BUCKET),
-                      "result": _sum_by(delta, ["ketoan_coso", "month"], measures)}
+                      "result": _sum_by(delta, ["ketoan_id", "month"], measures)}
         segments.commit(tables, tag, base, {"seen": [BUCKET]})
         arriving.unpersist()
 
-    _run(read_stream(spark, base_dir, "student_statuses", max_files_per_trigger), handle,
-         _job_dir(root, "stream_transfer_fee_branch_month", base_dir))
-    return _sum_by(segments.read("result", TRANSFER_MONTH), ["ketoan_coso", "month"], measures) \
-        .where(F.col("transfers") != 0)
+    _run(spark, base_dir, "student_statuses", max_files_per_trigger, handle, segments, job_dir)
+    contracts = current_versions(read_table(spark, base_dir, "contracts"), "ketoan_id", "updated_at")
+    closed = contracts.where(F.col("deleted_at").isNull() & (F.col("ketoan_active") == CONTRACT_CLOSED) &
+                             F.col("ketoan_coso").isNotNull()).select("ketoan_id", "ketoan_coso")
+    return _sum_by(segments.read("result", TRANSFER_MONTH).join(closed, "ketoan_id"), ["ketoan_coso", "month"], measures)
 
 
 MONITOR_SEEN = _schema(("id", LongType()), ("updated_at", TimestampNTZType()), ("created_at", TimestampNTZType()),
@@ -201,5 +213,5 @@ def stream_late_lesson_monitor(spark: SparkSession, base_dir: str, root: str, la
         segments.commit(tables, tag, base, {"seen": [BUCKET]})
         arriving.unpersist()
 
-    _run(read_stream(spark, base_dir, "lesson_details", max_files_per_trigger), handle, job_dir)
+    _run(spark, base_dir, "lesson_details", max_files_per_trigger, handle, segments, job_dir)
     return _sum_by(segments.read("result", MONITOR), ["arrival_day"], measures)

@@ -4,6 +4,7 @@ import os
 
 import duckdb
 
+from tallyspark.plans.sql import reference_sql
 from tallyspark.streaming import jobs as streams
 from tests.helpers import PROJECT_TABLES, data_dir, duck, same_rows
 
@@ -48,3 +49,23 @@ def test_corrections_across_batches(spark, root):
                count(*) FILTER (WHERE v.updated_at <> f.first)
         FROM v JOIN f USING (id) GROUP BY ALL""").fetchall())
     assert ok, msg
+
+
+def test_second_landing_of_every_file(spark, root):
+    """First landing made up for the test: older rows, open contracts, and classes that are missing or elsewhere."""
+    base, out = data_dir("sf0.001"), os.path.join(root, "landing")
+    os.makedirs(out)
+    con = duck(base)
+    first = {"lesson_details": "SELECT * FROM lesson_details WHERE updated_at < TIMESTAMP '2023-09-01'",
+             "student_statuses": "SELECT * FROM student_statuses WHERE id % 3 > 0",
+             "contracts": "SELECT * REPLACE (1 AS ketoan_active) FROM contracts",
+             "classes": "SELECT * REPLACE (lop_cn % 3 + 1 AS lop_cn) FROM classes WHERE lop_id % 2 = 0"}
+    jobs = (streams.stream_revenue_branch_day, streams.stream_transfer_fee_branch_month, streams.stream_late_lesson_monitor,
+            streams.lesson_details_merge)
+    for landed in (first, {}, None):  # the last run finds nothing new
+        for name in PROJECT_TABLES if landed is not None else ():
+            con.execute(f"COPY ({landed.get(name, f'SELECT * FROM {name}')}) TO '{out}/{name}.parquet' (FORMAT parquet)")
+        expected = duck(out)
+        for job in jobs:
+            ok, msg = same_rows(job(spark, out, root).collect(), expected.execute(reference_sql(job.__name__)).fetchall())
+            assert ok, f"{job.__name__}: {msg}"
