@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tallyspark.llm.scratch import written
-from tallyspark.llm.tokens import as_uint32, encoder, tokenized
+from tallyspark.llm.tokens import as_uint32, encoder, id_and_text, token_batches
 
 #: Columns of a plan: pieces of ``length`` with ranks from ``rank`` on, ``count`` of them, put their ids
 #: ``start`` to ``start + size`` at ``offset`` of the sequences from ``sequence`` on.
@@ -64,13 +64,13 @@ def plan_packing(histogram: dict[int, int], capacity: int, spare: float = 0.001)
     return np.array(sorted(slots), dtype=np.int64).reshape(-1, len(SLOT))
 
 
-def _pieces(tokens: DataFrame, capacity: int, id_type: np.dtype) -> DataFrame:
-    """Rows of at most ``capacity`` ids, with their rank among the task's pieces of the same length."""
-    kind = tokens.schema["doc_id"].dataType.simpleString()
+def _pieces(texts: DataFrame, tokenizer_path: str, end_id: int, capacity: int, id_type: np.dtype) -> DataFrame:
+    """The texts' ids in rows of at most ``capacity`` ids, with their rank among the task's pieces of the same length."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen, step = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64), capacity * id_type.itemsize
-        for batch in rows:
+        for batch in token_batches(rows, tokenizer_path, end_id):
             out = {name: [] for name in ("doc", "start", "length", "doc_tokens", "rank", "ids")}
             for row, ids in enumerate(batch.column("ids")):
                 ids = ids.as_py()
@@ -85,7 +85,7 @@ def _pieces(tokens: DataFrame, capacity: int, id_type: np.dtype) -> DataFrame:
                 [pa.array(np.full(len(doc), task)), doc, *[pa.array(out[c], pa.int64()) for c in ("start", "length", "doc_tokens", "rank")],
                  pa.array(out["ids"], pa.binary())], ["task", "doc_id", "start", "length", "doc_tokens", "rank", "ids"])
 
-    return tokens.mapInArrow(batches, f"task long, doc_id {kind}, start long, length long, doc_tokens long, rank long, ids binary")
+    return texts.mapInArrow(batches, f"task long, doc_id {kind}, start long, length long, doc_tokens long, rank long, ids binary")
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = 4096, spare: float = 0.001,
@@ -98,7 +98,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int =
     an empty table gives an empty result.
     """
     id_type = encoder(tokenizer_path).id_type
-    pieces = written(_pieces(tokenized(docs, tokenizer_path, end_id, id_col, text_col), capacity, id_type), "pieces")
+    pieces = written(_pieces(id_and_text(docs, id_col, text_col), tokenizer_path, end_id, capacity, id_type), "pieces")
     counts = written(pieces.groupBy("length", "task").agg(F.count("*").alias("count")), "lengths")
     histogram = {r.length: r["count"] for r in counts.groupBy("length").agg(F.sum("count").alias("count")).collect()}
     plan = docs.sparkSession.sparkContext.broadcast(plan_packing(histogram, capacity, spare))

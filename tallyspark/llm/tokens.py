@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 REMEMBERED_WORDS = 1_000_000  # about 200 MB a worker
+TEXT_BYTES = 8 << 20
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation without the apostrophe, which can begin a token
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -104,15 +105,25 @@ def as_uint32(ids: bytes, id_type: np.dtype) -> np.ndarray:
     return np.frombuffer(ids, dtype=id_type).astype("<u4")
 
 
-def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and ids (packed, see :class:`WordEncoder`), one row per document; null text is just ``end_id``."""
+def token_batches(rows: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """(doc_id, ids) for batches of (doc_id, text), in slices of about TEXT_BYTES that bound a worker's memory."""
+    own = encoder(tokenizer_path)
+    for batch in rows:
+        part = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // TEXT_BYTES
+        starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            piece = batch.slice(start, end - start)
+            ids = pa.array(own.encode(piece.column("text"), end_id), pa.binary())
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), ids], ["doc_id", "ids"])
+
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer_path)
-        for batch in rows:
-            ids = pa.array(own.encode(batch.column("text"), end_id), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The columns that :func:`token_batches` takes."""
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
-    picked = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+
+def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id and ids (packed, see :class:`WordEncoder`), one row per document; null text is just ``end_id``."""
+    picked = id_and_text(docs, id_col, text_col)
     kind = picked.schema["doc_id"].dataType.simpleString()
-    return picked.mapInArrow(batches, f"doc_id {kind}, ids binary")
+    return picked.mapInArrow(lambda rows: token_batches(rows, tokenizer_path, end_id), f"doc_id {kind}, ids binary")
