@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.params import DEFAULT_BRANCH, DEFAULT_LAG_DAYS, DEFAULT_PERIOD, Period
-from tallyspark.plans import audits, ratios, revenue
+from tallyspark.plans import audits, ratios, restatements, revenue
 from tallyspark.plans.payroll import Payroll, central_staff_ids, central_staff_names
 from tallyspark.sources.tables import Sources
 
@@ -145,6 +145,16 @@ def deferred_revenue_branch(spark, base_dir, as_of: dt.date = DEFAULT_PERIOD.end
     return revenue.deferred_revenue_branch(Sources(spark, base_dir), as_of)
 
 
+def deferred_revenue_rollforward(spark, base_dir) -> DataFrame:
+    """Tuition paid in advance per branch and month: opening, sold, earned, released, closing."""
+    return restatements.deferred_revenue_rollforward(Sources(spark, base_dir))
+
+
+def revenue_restatement_month(spark, base_dir, known_on: dt.date = DEFAULT_PERIOD.end + dt.timedelta(days=1)) -> DataFrame:
+    """Revenue per branch and month as known before a date against today's."""
+    return restatements.revenue_restatement_month(Sources(spark, base_dir), known_on)
+
+
 def revenue_summary(spark, base_dir, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """All revenue kinds per branch with a total and a grand-total row."""
     return revenue.revenue_summary(Sources(spark, base_dir), period)
@@ -224,6 +234,12 @@ def unpaid_attendance_hours(spark, base_dir, period: Period = DEFAULT_PERIOD) ->
     return _payroll(spark, base_dir, period).unpaid_attendance_hours()
 
 
+def overtime_back_pay(spark, base_dir, period: Period = DEFAULT_PERIOD,
+                      paid_on: dt.date = DEFAULT_PERIOD.end + dt.timedelta(days=1)) -> DataFrame:
+    """What late and corrected check-ins change in each teacher's out-of-hours pay after it was paid."""
+    return restatements.overtime_back_pay(Sources(spark, base_dir), period, paid_on)
+
+
 # ---------------------------------------------------------------- ratios
 
 def cost_revenue_ratio_branch(spark, base_dir, period: Period = DEFAULT_PERIOD, exclude_names=None,
@@ -241,6 +257,14 @@ def branch_ratio_chart_series(spark, base_dir, period: Period = DEFAULT_PERIOD,
         cost_revenue_ratio_branch(spark, base_dir, period, exclude_names, shared_names))
 
 
+def ratio_chart_series(spark, base_dir, period: Period = DEFAULT_PERIOD, branch: int = DEFAULT_BRANCH,
+                       exclude_names=None, shared_names=None, branch_names=None) -> DataFrame:
+    """Points of all ratio charts with names, label text and position."""
+    payroll = _payroll(spark, base_dir, period)
+    return ratios.ratio_chart_series(payroll, branch, _names(payroll.src, exclude_names),
+                                     _names(payroll.src, shared_names), branch_names)
+
+
 def cost_revenue_person_branch(spark, base_dir, period: Period = DEFAULT_PERIOD, exclude_names=None,
                                shared_names=None) -> DataFrame:
     """Payroll cost against branch revenue per teacher and branch."""
@@ -282,6 +306,11 @@ def empty_period_flags(spark, base_dir, period: Period = DEFAULT_PERIOD, exclude
 
 # ---------------------------------------------------------------- audits
 
+def checkin_lesson_reconciliation(spark, base_dir) -> DataFrame:
+    """Teacher check-ins against student lessons per class and day."""
+    return restatements.checkin_lesson_reconciliation(Sources(spark, base_dir))
+
+
 def late_entries_report(spark, base_dir, lag_days: int = DEFAULT_LAG_DAYS) -> DataFrame:
     """Rows recorded more than lag_days after their session, per source and month."""
     return audits.late_entries_report(Sources(spark, base_dir), lag_days)
@@ -334,6 +363,16 @@ def source_snapshot_refresh(spark, base_dir, root: str | None = None) -> DataFra
     return refresh_snapshots(spark, base_dir, _root(spark, root))
 
 
+def revenue_branch_current_snapshot(spark, base_dir, period: Period = DEFAULT_PERIOD,
+                                    root: str | None = None) -> DataFrame:
+    """Revenue per branch read from the refreshed current tables, which are written first if missing."""
+    from tallyspark.plans.loads import has_snapshots, refresh_snapshots
+    folder = _root(spark, root)
+    if not has_snapshots(spark, base_dir, folder):
+        refresh_snapshots(spark, base_dir, folder)
+    return revenue.revenue_branch(Sources.from_snapshots(spark, base_dir, folder), period)
+
+
 def attendance_period_load(spark, base_dir, period: Period = DEFAULT_PERIOD,
                            root: str | None = None) -> DataFrame:
     """Upsert the period's check-ins into the attendance store; return its rows."""

@@ -8,6 +8,9 @@ from dataclasses import dataclass
 # Branch codes the centre reports on, in code order.
 KNOWN_BRANCHES = (1, 2, 3, 5)
 
+# Names of these branches on charts.
+BRANCH_NAMES = {1: "Hoa Cúc", 2: "Gò Dầu", 3: "Lê Quang Định", 5: "Lê Hồng Phong"}
+
 # Fixed shares of the central department's salary per branch code (sum 1.00).
 CENTRAL_SHARES = ((1, 0.26), (2, 0.26), (3, 0.18), (5, 0.30))
 

@@ -20,7 +20,7 @@ def run_dashboard(spark: SparkSession, base_dir: str, period: Period, branch: in
     start, end and branch, so a rerun replaces what readers see, and a stopped
     run leaves the previous results in place.
     """
-    src = Sources(spark, base_dir).pin("attendance", "lesson_details", "contracts", "student_statuses")
+    src = Sources(spark, base_dir).pin("attendance", "lesson_details", "contracts")
     exclude = central_staff_names(src) if exclude_names is None else exclude_names
     shared = central_staff_names(src) if shared_names is None else shared_names
     payroll = Payroll(src, period).pin()

@@ -55,6 +55,11 @@ def snapshot_path(root: str, base_dir: str, name: str) -> str:
     return f"{root}/snapshots/{source_key(base_dir)}/{name}"
 
 
+def has_snapshots(spark: SparkSession, base_dir: str, root: str) -> bool:
+    """Whether every export from ``base_dir`` was refreshed at least once."""
+    return all(VersionedFolder(spark, snapshot_path(root, base_dir, name)).latest() for name in DATABASE_TABLES)
+
+
 def load_attendance_period(spark: SparkSession, base_dir: str, period: Period, root: str,
                            buckets: int = 64, compact_every: int = 20) -> DataFrame:
     """Merge the period's check-ins into the attendance store; one current row per id.

@@ -15,7 +15,7 @@ from tallyspark.functions.text import labelled
 from tallyspark.operators.grouping import group_strict
 from tallyspark.operators.latest import latest_per_key
 from tallyspark.operators.names import membership
-from tallyspark.params import MODE_FULLTIME, MODE_HOURLY_ONLY, MODE_PARTTIME
+from tallyspark.params import BRANCH_NAMES, MODE_FULLTIME, MODE_HOURLY_ONLY, MODE_PARTTIME
 from tallyspark.plans import revenue
 from tallyspark.plans.payroll import Payroll
 from tallyspark.plans.periods import PK
@@ -76,6 +76,32 @@ def branch_ratio_chart_series(ratios: DataFrame) -> DataFrame:
                          percent_text(F.col("cost_revenue_pct")).alias("label"))
 
 
+def ratio_chart_series(payroll: Payroll, branch: int, exclude_names, shared_names, branch_names=None) -> DataFrame:
+    """Points of all ratio charts: chart, position, category, value, label.
+
+    Branches come by name, highest ratio first; a code without a name stands as
+    it is.  Teachers (by work mode, and by share of out-of-hours pay) come
+    lowest first.  Equal values share a position; missing values come last.
+    """
+    names = BRANCH_NAMES if branch_names is None else branch_names
+    name = F.col("lop_cn").cast("string")
+    for code, text in names.items():
+        name = F.when(F.col("lop_cn") == code, text).otherwise(name)
+    value = F.col("cost_revenue_pct").alias("value")
+    branches = cost_revenue_ratio_branch(payroll, exclude_names, shared_names).select(
+        F.lit("branch").alias("chart"), name.alias("category"), value)
+    teachers = cost_revenue_ratio_person(payroll, branch, exclude_names, shared_names).select(
+        F.when(F.col("working_status") == MODE_FULLTIME, "fulltime").otherwise("parttime").alias("chart"),
+        F.col("label").alias("category"), value)
+    overtime = overtime_share_person(payroll, branch).select(
+        F.lit("overtime").alias("chart"), F.col("ho_va_ten").alias("category"), F.col("out_pct").alias("value"))
+    order = F.when(F.col("chart") == "branch", -F.col("value")).otherwise(F.col("value"))
+    text = percent_text(F.col("value"))
+    return branches.unionByName(teachers).unionByName(overtime).select(
+        "chart", F.rank().over(Window.partitionBy("chart").orderBy(order.asc_nulls_last())).alias("position"), "category", "value",
+        F.when(F.col("chart") == "overtime", F.rtrim(text, F.lit("%"))).otherwise(text).alias("label"))
+
+
 def _cost_parts(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
     """Per teacher and branch, in one pass over matched hours: hour-part allocation and overtime.
 

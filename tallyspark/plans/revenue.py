@@ -220,10 +220,11 @@ def _closed_contracts(src: Sources) -> DataFrame:
 
 def transfers(src: Sources, period: Period | None) -> DataFrame:
     """Status rows recording a transfer of remaining tuition (one row per status id)."""
-    rows = src.statuses.where(F.col("status") == F.lit(STUDENT_STATUS_TRANSFER))
+    wanted = F.col("status") == F.lit(STUDENT_STATUS_TRANSFER)
     if period is not None:
-        rows = rows.where(in_period(F.col("created_at"), period.start, period.end))
-    return rows
+        wanted = wanted & in_period(F.col("created_at"), period.start, period.end)
+    # Rows with one id are copies, so the filter can come first and reach the scan.
+    return src.with_rows("student_statuses", wanted).statuses
 
 
 def transfer_fee_branch(src: Sources, period: Period) -> DataFrame:
@@ -254,12 +255,11 @@ def student_transfer_monthly(src: Sources) -> DataFrame:
     return out.withColumn("fee", F.lit(TRANSFER_FEE_RATE) * F.col("transferred"))
 
 
-def _used_hours(src: Sources, contracts: DataFrame, before=None) -> DataFrame:
-    """Hours of current lesson rows per contract of ``contracts`` (semi-joined first)."""
+def _used_hours(src: Sources, before=None) -> DataFrame:
+    """Hours of current lesson rows per contract."""
     rows = src.lessons
     if before is not None:
         rows = rows.where(F.col("date_created") < before)
-    rows = rows.join(contracts.select("ketoan_id"), "ketoan_id", "left_semi")
     return rows.groupBy("ketoan_id").agg(F.sum("giohoc").alias("used"))
 
 
@@ -269,7 +269,7 @@ def completed_revenue_contract(src: Sources, period: Period) -> DataFrame:
         F.col("ketoan_coso").isNotNull() & F.col("remaining_time").isNotNull() &
         F.col("ketoan_tientrengio").isNotNull() & F.col("date_end").isNotNull() &
         in_period(F.col("date_end"), period.start, period.end))
-    used = _used_hours(src, closed)
+    used = _used_hours(src)
     joined = closed.join(used, "ketoan_id", "left") \
         .withColumn("used", F.coalesce(F.col("used"), F.lit(0.0))) \
         .withColumn("left", F.col("remaining_time") - F.col("used"))
@@ -286,7 +286,7 @@ def completed_revenue_branch(src: Sources, period: Period) -> DataFrame:
 def contract_hours_balance(src: Sources, as_of: dt.date) -> DataFrame:
     """Hours bought, used up to ``as_of`` (whole day) and left, per current contract."""
     live = src.contracts.where(F.col("deleted_at").isNull())
-    used = _used_hours(src, live, before=midnight(as_of + dt.timedelta(days=1)))
+    used = _used_hours(src, before=midnight(as_of + dt.timedelta(days=1)))
     joined = live.join(used, "ketoan_id", "left").withColumn("used", F.coalesce("used", F.lit(0.0)))
     left = F.col("remaining_time") - F.col("used")
     return joined.select("ketoan_id", "ketoan_coso", "ketoan_active",

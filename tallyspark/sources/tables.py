@@ -9,7 +9,7 @@ twice produces identical sub-plans that Spark computes once (exchange reuse).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.latest import latest_per_key
@@ -87,6 +87,12 @@ class Sources:
                     self._current[name] = current_versions(raw, id_col, version_col)
         return self._current[name]
 
+    def with_rows(self, name: str, condition: Column) -> "Sources":
+        """The same sources, where export ``name`` holds only the rows that meet ``condition``."""
+        other = Sources(self.spark, self.base_dir, self.deduplicated)
+        other._raw = self._raw | {name: self.raw(name).where(condition)}
+        return other
+
     def pin(self, *names: str) -> "Sources":
         """Materialise the current versions of ``names`` in the shared checkpoint folder.
 

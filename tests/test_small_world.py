@@ -142,3 +142,35 @@ def test_teacher_totals_only_for_teachers_with_cost_or_revenue(spark, world):
     assert rows[1] == (2700000.0 + 600.0, 4000.0) and rows[2] == (20.0, 0.0) and rows[9] == (1000000.0, 0.0)
     reasons = {r.reason: r.rows for r in jobs.unpaid_attendance_hours(spark, world, PERIOD).collect()}
     assert reasons["blank_slot"] == 3  # An on a blank cell, Binh on an "A" cell, Dung on an "x" cell
+
+
+def test_back_pay_counts_what_arrived_after_the_payment(spark, world):
+    # Paid on 12 May: An's Saturday hour (300) and Binh's Monday (20) were known, An's 1.5 evening hours (300) were not.
+    rows = {r.id_gg: (r.ho_va_ten, r.paid_hours, r.due_hours, r.paid, r.due, r.back_pay)
+            for r in jobs.overtime_back_pay(spark, world, PERIOD, dt.date(2024, 5, 12)).collect()}
+    assert rows == {1: ("An", 1.0, 2.5, 300.0, 600.0, 300.0), 2: ("Binh", 2.0, 2.0, 20.0, 20.0, 0.0)}
+    settled = jobs.overtime_back_pay(spark, world, PERIOD, dt.date(2024, 7, 1)).collect()
+    assert len(settled) == 2 and all(r.back_pay == 0 for r in settled)
+
+
+def test_restatement_tells_late_from_corrected(spark, world):
+    # Before 2 May nothing was taught; before 3 May lesson 100 counts 1000, which no later version changes.
+    assert jobs.revenue_restatement_month(spark, world, dt.date(2024, 5, 2)).count() == 0
+    row, = jobs.revenue_restatement_month(spark, world, dt.date(2024, 5, 3)).collect()
+    assert tuple(row) == (1, dt.date(2024, 5, 1), 1000.0, 1000.0, 0.0, 0.0)
+
+
+def test_checkins_meet_lessons_by_class_and_day(spark, world):
+    rows = {(r.lop_id, r.day.day): (r.checkins, r.lesson_rows, r.finding)
+            for r in jobs.checkin_lesson_reconciliation(spark, world).collect()}
+    assert rows[(10, 31)] == (1, 1, "matched") and rows[(20, 3)] == (0, 2, "no_checkin") and rows[(20, 6)] == (2, 0, "no_lesson")
+    assert sum(r[0] for r in rows.values()) == 10 and sum(r[1] for r in rows.values()) == 5
+
+
+def test_chart_points_have_names_positions_and_labels(spark, world):
+    points = jobs.ratio_chart_series(spark, world, PERIOD, 1, [], ["Chi"], {1: "North"}).collect()
+    branches = sorted((r.position, r.category, r.value, r.label) for r in points if r.chart == "branch")
+    # 2,960,300 against 1000, and 260,320 against 3000.
+    assert branches == [(1, "North", 296030.0, "296030.00%"), (2, "2", 8677.33, "8677.33%")]
+    # An earns 600 beside a salary of 2,700,000.
+    assert [(r.position, r.category, r.value, r.label) for r in points if r.chart == "overtime"] == [(1, "An", 0.02, "0.02")] * 2
