@@ -54,8 +54,8 @@ def monthly_cost_revenue_history(spark: SparkSession, base_dir: str, root: str,
     """Branch cost-to-revenue figures for every calendar month of ``span``.
 
     Months are computed ``months_per_plan`` at a time by one month-keyed plan
-    (every grouping and join carries the month), and each month is written as
-    soon as its plan completes; a rerun skips months that already have a
+    (every grouping and join carries the month), and then committed month by
+    month; a rerun skips months that already have a
     committed result, so a stopped run resumes where it stopped.  Results are
     stored per state of the source files and content of both name lists, so
     changed sources or lists never get older figures.  The current
@@ -73,20 +73,15 @@ def monthly_cost_revenue_history(spark: SparkSession, base_dir: str, root: str,
         exclude = central_staff_names(src) if exclude_names is None else exclude_names
         shared = central_staff_names(src) if shared_names is None else shared_names
         for chunk in [todo[i:i + months_per_plan] for i in range(0, len(todo), months_per_plan)]:
-            keyed = ratios.cost_revenue_ratio_by_period(Payroll(src, Periods(chunk)), exclude, shared)
-            manifest = spark.createDataFrame([(p.start,) for p in chunk], MANIFEST)
-            write_tables(spark, folder, {"data": keyed.withColumnRenamed(PK, "month"),
-                                         "months": manifest})
+            keyed = ratios.cost_revenue_ratio_by_period(Payroll(src, Periods(chunk)), exclude, shared) \
+                .withColumnRenamed(PK, "month").checkpoint()  # a few rows a month
+            for p in chunk:
+                write_tables(spark, folder, {"data": keyed.where(F.col("month") == F.lit(p.start)).coalesce(1),
+                                             "months": spark.createDataFrame([(p.start,)], MANIFEST).coalesce(1)})
         done = _written_months(spark, folder)
     wanted = {p.start for p in months}
-    parts = []
-    for path in sorted({done[m] for m in wanted}):
-        mine = [m for m in wanted if done[m] == path]
-        parts.append(spark.read.schema(HISTORY).parquet(f"{path}/data").where(F.col("month").isin(mine)))
-    out = parts[0]
-    for df in parts[1:]:
-        out = out.unionByName(df)
-    return out
+    paths = sorted({f"{done[m]}/data" for m in wanted})
+    return spark.read.schema(HISTORY).parquet(*paths).where(F.col("month").isin(sorted(wanted)))
 
 
 HISTORY_SOURCES = ("staff", "classes", "attendance", "lesson_details", "pay_records", "rosters")

@@ -2,11 +2,15 @@
 
 import datetime as dt
 
+import pytest
+
 from tallyspark import jobs
 from tallyspark.params import Period
+from tallyspark.plans import history
 from tallyspark.plans.history import monthly_cost_revenue_history
 from tallyspark.plans.ratios import cost_revenue_ratio_branch
 from tallyspark.plans.payroll import Payroll, central_staff_names
+from tallyspark.sources.store import write_tables
 from tallyspark.sources.tables import Sources
 from tests.helpers import data_dir, duck, same_rows
 
@@ -72,6 +76,22 @@ def test_monthly_history_resumes_and_matches_single_months(spark, root):
         assert ok, msg
 
 
+def test_monthly_history_resumes_with_the_first_month_not_written(spark, root, monkeypatch):
+    base, span, written = data_dir(SMALL), Period(dt.date(2024, 4, 1), dt.date(2024, 6, 30)), []
+
+    def stops_after_two(*args):
+        if len(written) == 2:
+            raise RuntimeError("stopped")
+        written.append(write_tables(*args).number)
+
+    monkeypatch.setattr(history, "write_tables", stops_after_two)
+    with pytest.raises(RuntimeError):
+        monthly_cost_revenue_history(spark, base, root, span=span)
+    monkeypatch.setattr(history, "write_tables", lambda *args: written.append(write_tables(*args).number))
+    resumed = monthly_cost_revenue_history(spark, base, root, span=span)
+    assert written == [1, 2, 3] and {r.month.month for r in resumed.collect()} == {4, 5, 6}
+
+
 def test_lesson_merge_stream_equals_current_rows(spark, root):
     base = data_dir(SMALL)
     got = jobs.lesson_details_merge(spark, base, root=root)
