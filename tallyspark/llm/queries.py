@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyspark.llm import (divergence_rules, exact_dedup, license_scan, mixing, ngram_quality, packing, scratch, simhash,
-                            substring_dedup, token_files, url_filter)
+from tallyspark.llm import (divergence_rules, exact_dedup, hadamard_clusters, jaccard_join, license_scan, middle_fill, mixing,
+                            ngram_quality, packing, scratch, simhash, substring_dedup, token_files, url_filter)
 
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 
@@ -77,3 +77,20 @@ def license_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The row that stays for every document, by text without white space."""
     return exact_dedup.exact_duplicates(_table(spark, base_dir, "documents")).drop("text_key")
+
+
+def middles_moved(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the result and of the text it gives back."""
+    texts = middle_fill.fill_in_middle(_table(spark, base_dir, "documents"), percent=90, suffix_first_percent=20)
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(middle_fill.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster and distance of every embedding after five rounds with 40 centroids."""
+    return hadamard_clusters.cluster_vectors(_table(spark, base_dir, "embeddings"), clusters=40, rounds=5, scale=256)
+
+
+def jaccard_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Component of every document among those that share 85 % of their four-word shingles."""
+    return jaccard_join.similar_documents(_table(spark, base_dir, "documents"), shingle_words=4, percent=85)

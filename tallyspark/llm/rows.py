@@ -1,11 +1,27 @@
-"""Finding a decided row again in its table, by id and text."""
+"""Helpers for tables of texts: bounded slices of them, and finding a decided row again by id and text."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tallyspark.llm.scratch import written
 
+TEXT_BYTES = 8 << 20
+
+
+def text_slices(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices with about TEXT_BYTES in their ``text`` column, which bounds a worker's memory."""
+    for batch in rows:
+        part = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // TEXT_BYTES
+        starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, end - start)
+
 
 def text_key(text: Column) -> Column:
     """64-bit hash of the whole text, null as empty; with the id it names a row."""

@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from tallyspark.llm.rows import text_slices
+
 REMEMBERED_WORDS = 1_000_000  # about 200 MB a worker
-TEXT_BYTES = 8 << 20
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation without the apostrophe, which can begin a token
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -106,15 +107,11 @@ def as_uint32(ids: bytes, id_type: np.dtype) -> np.ndarray:
 
 
 def token_batches(rows: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, ids) for batches of (doc_id, text), in slices of about TEXT_BYTES that bound a worker's memory."""
+    """(doc_id, ids) for batches of (doc_id, text), in slices that bound a worker's memory."""
     own = encoder(tokenizer_path)
-    for batch in rows:
-        part = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // TEXT_BYTES
-        starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
-        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-            piece = batch.slice(start, end - start)
-            ids = pa.array(own.encode(piece.column("text"), end_id), pa.binary())
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), ids], ["doc_id", "ids"])
+    for piece in text_slices(rows):
+        ids = pa.array(own.encode(piece.column("text"), end_id), pa.binary())
+        yield pa.RecordBatch.from_arrays([piece.column("doc_id"), ids], ["doc_id", "ids"])
 
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
