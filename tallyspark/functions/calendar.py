@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyspark.params import Period
+
 # Start of each teaching shift, minutes after midnight: 06:30, 10:30, 13:30, 15:30, 18:00, 19:30.
 SHIFT_STARTS = ((1, 6 * 60 + 30), (2, 10 * 60 + 30), (3, 13 * 60 + 30),
                 (4, 15 * 60 + 30), (5, 18 * 60), (6, 19 * 60 + 30))
@@ -37,6 +39,11 @@ def in_period(ts: Column, start: dt.date, end: dt.date, whole_days: bool = False
     return (ts >= midnight(start)) & (ts <= midnight(end))
 
 
+def during(ts: Column, period: Period) -> Column:
+    """Whether a timestamp lies in the period, by the period's own rule for its end day."""
+    return in_period(ts, period.start, period.end, period.whole_days)
+
+
 def minute_of_day(ts: Column) -> Column:
     return F.hour(ts) * 60 + F.minute(ts)
 

@@ -34,6 +34,19 @@ def sum_or_zero(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
+def exact(c: Column) -> Column:
+    """Money or hours as a decimal with six places, whose sums do not depend on the order of the rows.
+
+    Null and numbers beyond twelve digits before the point become null.
+    """
+    return c.try_cast("decimal(18,6)")
+
+
+def exact_sum(c: Column | str) -> Column:
+    """The sum of :func:`exact` values, given back as a double."""
+    return F.sum(c).cast("double")
+
+
 def thousands_text(c: Column) -> Column:
     """Whole units with commas between groups of three digits ('1,234,568')."""
     return F.format_number(c, 0)

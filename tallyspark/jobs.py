@@ -373,6 +373,35 @@ def revenue_branch_current_snapshot(spark, base_dir, period: Period = DEFAULT_PE
     return revenue.revenue_branch(Sources.from_snapshots(spark, base_dir, folder), period)
 
 
+def lesson_month_refresh(spark, base_dir, loaded_until: dt.date = DEFAULT_PERIOD.end + dt.timedelta(days=1),
+                         root: str | None = None) -> DataFrame:
+    """Months of stored lessons that the lessons landed since a date change, and how."""
+    from tallyspark.plans.loads import refresh_lesson_months
+    return refresh_lesson_months(spark, base_dir, loaded_until, _root(spark, root))
+
+
+def lesson_day_summary(spark, base_dir, root: str | None = None) -> DataFrame:
+    """Stored sums of lessons per class, teacher and day, brought up to date."""
+    from tallyspark.plans.lesson_days import update_lesson_days
+    return update_lesson_days(spark, base_dir, _root(spark, root))
+
+
+def approx_students_rolling(spark, base_dir, n: int = 3, root: str | None = None) -> DataFrame:
+    """Estimated distinct students per branch in the n months up to each month, from stored sketches."""
+    from tallyspark.plans.student_sketches import stored_sketches, students_over_months
+    return students_over_months(stored_sketches(spark, base_dir, _root(spark, root)), n)
+
+
+def branch_month_close(spark, base_dir, month: dt.date = DEFAULT_PERIOD.start, central_ids=None,
+                       root: str | None = None) -> DataFrame:
+    """Store and return all revenue, all teacher pay and the result of every branch for a month."""
+    from tallyspark.plans.month_close import close_month
+    from tallyspark.sources.store import source_key
+    src = Sources(spark, base_dir)
+    ids = central_staff_ids(src) if central_ids is None else central_ids
+    return close_month(src, month, ids, f"{_root(spark, root)}/month_close/{source_key(base_dir)}")
+
+
 def attendance_period_load(spark, base_dir, period: Period = DEFAULT_PERIOD,
                            root: str | None = None) -> DataFrame:
     """Upsert the period's check-ins into the attendance store; return its rows."""

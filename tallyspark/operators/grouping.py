@@ -20,14 +20,16 @@ def group_strict(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame
     return df.where(keys_not_null(keys)).groupBy(*keys).agg(*aggs)
 
 
-def dense_over(present: DataFrame, key_col: str, values: Column, value_name: str) -> DataFrame:
-    """Every present key paired with each element of the array ``values``.
+def densified(df: DataFrame, key_col: str, value_name: str, values: Column, amount: str) -> DataFrame:
+    """For every key one row per element of the array ``values``, with an ``amount`` of 0 where ``df`` has none.
 
-    A generator (explode) rather than a join: the calendar is produced next to
-    each key row and nothing is shuffled for it.
+    ``df`` has one row per key and value, and few values a key: a key's amounts
+    are gathered into one map, next to which its rows are produced, so ``df``
+    is read once and joined with nothing.
     """
-    return present.select(key_col).distinct() \
-        .select(key_col, F.explode(values).alias(value_name))
+    amounts = df.groupBy(key_col).agg(F.map_from_entries(F.collect_list(F.struct(value_name, amount))).alias("_amounts"))
+    return amounts.select(key_col, "_amounts", F.explode(values).alias(value_name)) \
+        .select(key_col, value_name, F.coalesce(F.try_element_at("_amounts", value_name), F.lit(0.0)).alias(amount))
 
 
 def with_grand_total(df: DataFrame, label_col: str, sum_cols: Sequence[str],

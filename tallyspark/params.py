@@ -49,6 +49,7 @@ class Period:
 
     start: dt.date
     end: dt.date
+    whole_days: bool = False
 
     def __post_init__(self):
         object.__setattr__(self, "start", _as_date(self.start))
@@ -57,10 +58,10 @@ class Period:
             raise ValueError(f"period start {self.start} is after its end {self.end}")
 
     @classmethod
-    def month(cls, year: int, month: int) -> "Period":
+    def month(cls, year: int, month: int, whole_days: bool = False) -> "Period":
         first = dt.date(year, month, 1)
         nxt = dt.date(year + (month == 12), month % 12 + 1, 1)
-        return cls(first, nxt - dt.timedelta(days=1))
+        return cls(first, nxt - dt.timedelta(days=1), whole_days)
 
     def months(self) -> list["Period"]:
         """The calendar months touched by the period, each clipped to the period."""
@@ -68,7 +69,7 @@ class Period:
         y, m = self.start.year, self.start.month
         while (y, m) <= (self.end.year, self.end.month):
             whole = Period.month(y, m)
-            out.append(Period(max(whole.start, self.start), min(whole.end, self.end)))
+            out.append(Period(max(whole.start, self.start), min(whole.end, self.end), self.whole_days))
             y, m = y + (m == 12), m % 12 + 1
         return out
 

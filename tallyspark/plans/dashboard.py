@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.params import Period
 from tallyspark.plans import ratios, revenue
+from tallyspark.plans.lesson_days import summed
 from tallyspark.plans.payroll import Payroll, central_staff_names
 from tallyspark.sources.store import VersionedFolder, source_key, write_tables
 from tallyspark.sources.tables import Sources
@@ -15,12 +16,14 @@ def run_dashboard(spark: SparkSession, base_dir: str, period: Period, branch: in
                   exclude_names=None, shared_names=None) -> DataFrame:
     """Compute and write the dashboard of (period, branch); return the branch ratios.
 
-    The current fact tables are checkpointed once and shared by all results.
+    Lessons are summed by class, teacher and day and check-ins matched to pay
+    once, and these small frames are checkpointed and shared by all results.
     Results are committed together as a new version of the folder named by
     start, end and branch, so a rerun replaces what readers see, and a stopped
     run leaves the previous results in place.
     """
-    src = Sources(spark, base_dir).pin("attendance", "lesson_details", "contracts")
+    src = Sources(spark, base_dir)
+    src = src.with_lesson_days(summed(src.during("lesson_details", period)).checkpoint())
     exclude = central_staff_names(src) if exclude_names is None else exclude_names
     shared = central_staff_names(src) if shared_names is None else shared_names
     payroll = Payroll(src, period).pin()

@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField, St
 
 from tallyspark.params import FACT_SPAN, Period
 from tallyspark.plans import ratios
+from tallyspark.plans.lesson_days import summed
 from tallyspark.plans.payroll import Payroll, central_staff_names
 from tallyspark.plans.periods import PK, Periods
 from tallyspark.sources.store import VersionedFolder, VersionedTable, source_key, source_state, write_tables
@@ -58,8 +59,9 @@ def monthly_cost_revenue_history(spark: SparkSession, base_dir: str, root: str,
     month; a rerun skips months that already have a
     committed result, so a stopped run resumes where it stopped.  Results are
     stored per state of the source files and content of both name lists, so
-    changed sources or lists never get older figures.  The current
-    versions of the fact tables are checkpointed once and shared by all plans.
+    changed sources or lists never get older figures.  Lessons are summed by
+    class, teacher and day once for all plans, and each plan reads only the
+    check-ins of its own months.
     """
     state = source_state(spark, [table_path(base_dir, t) for t in HISTORY_SOURCES])
     key = _fingerprint(base_dir, state, names_key(exclude_names), names_key(shared_names))
@@ -69,7 +71,8 @@ def monthly_cost_revenue_history(spark: SparkSession, base_dir: str, root: str,
     done = _written_months(spark, folder)
     todo = [p for p in months if p.start not in done]
     if todo:
-        src = Sources(spark, base_dir).pin("attendance", "lesson_details")
+        src = Sources(spark, base_dir)
+        src = src.with_lesson_days(summed(src.during("lesson_details", Period(todo[0].start, todo[-1].end))).checkpoint())
         exclude = central_staff_names(src) if exclude_names is None else exclude_names
         shared = central_staff_names(src) if shared_names is None else shared_names
         for chunk in [todo[i:i + months_per_plan] for i in range(0, len(todo), months_per_plan)]:

@@ -7,47 +7,68 @@ stopped run leaves nothing that readers would pick up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.calendar import in_period
+from tallyspark.functions.calendar import in_period, midnight
 from tallyspark.params import Period
 from tallyspark.plans.paysheet import roster_grid_rows, typed_pay_sheet
-from tallyspark.sources.schemas import ATTENDANCE, DATABASE_TABLES, SCHEMAS
-from tallyspark.sources.store import VersionedFolder, VersionedTable, read_from, source_key, write_tables
-from tallyspark.sources.tables import current_versions, read_table
+from tallyspark.sources.months import MonthlyTable, refresh
+from tallyspark.sources.schemas import ATTENDANCE, DATABASE_TABLES, MONTHLY_TABLES, SCHEMAS
+from tallyspark.sources.store import VersionedFolder, VersionedTable, source_key, source_state, write_tables
+from tallyspark.sources.tables import current_versions, read_table, table_path
 
 
 def refresh_snapshots(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
-    """Write the current table of each database export, quarantining rows without an id.
+    """Bring the current table of each database export up to date, quarantining rows without an id.
 
-    Returns one row per table: rows read, rows written as current, rows quarantined.
+    Fact tables are stored by month, and only months with new or changed rows
+    are written again; the other tables are small and written as a whole.
+    Returns one row per table: rows read, rows current, rows quarantined.
     """
-    summaries = []
+    summary = []
     for name, (id_col, version_col) in DATABASE_TABLES.items():
         raw = read_table(spark, base_dir, name)
         has_id = F.col(id_col).isNotNull()
-        current = current_versions(raw.where(has_id), id_col, version_col)
-        if "date_created" in raw.columns:
-            # Rows sorted by lesson or session time make Parquet row-group
-            # statistics selective, so period filters skip most of the file.
-            current = current.sortWithinPartitions("date_created")
-        version = write_tables(spark, VersionedFolder(spark, snapshot_path(root, base_dir, name)),
-                               {"current": current, "quarantine": raw.where(~has_id)})
-        written = read_from(spark, version, "current", SCHEMAS[name])
-        counts = raw.select(F.lit(1).alias("read"), F.when(~has_id, 1).otherwise(0).alias("quarantined"),
-                            F.lit(0).alias("current")) \
-            .unionByName(written.select(F.lit(0).alias("read"), F.lit(0).alias("quarantined"),
-                                        F.lit(1).alias("current")))
-        summaries.append(counts.agg(
-            F.coalesce(F.sum("read"), F.lit(0)).cast("bigint").alias("rows_read"),
-            F.coalesce(F.sum("current"), F.lit(0)).cast("bigint").alias("rows_current"),
-            F.coalesce(F.sum("quarantined"), F.lit(0)).cast("bigint").alias("rows_quarantined"))
-            .select(F.lit(name).alias("source"), "rows_read", "rows_current", "rows_quarantined"))
-    out = summaries[0]
-    for df in summaries[1:]:
-        out = out.unionByName(df)
-    return out
+        if name in MONTHLY_TABLES:
+            table = monthly_snapshot(spark, base_dir, root, name)
+            refresh(table, raw, id_col, version_col)
+            VersionedTable(spark, f"{table.path}/quarantine").write(raw.where(~has_id))
+            read, with_id = raw.agg(F.count("*"), F.count(id_col)).first()
+            current = table.read().count()
+        else:
+            arrived, kept = Observation(), Observation()
+            counted = raw.observe(arrived, F.count(F.lit(1)).alias("rows"), F.count(id_col).alias("with_id"))
+            write_tables(spark, VersionedFolder(spark, snapshot_path(root, base_dir, name)), {
+                "current": current_versions(counted.where(has_id), id_col, version_col).observe(kept, F.count(F.lit(1)).alias("rows")),
+                "quarantine": raw.where(~has_id)})
+            read, with_id, current = arrived.get["rows"], arrived.get["with_id"], kept.get["rows"]
+        summary.append((name, read, current, read - with_id))
+    return spark.createDataFrame(summary, "source string, rows_read long, rows_current long, rows_quarantined long")
+
+
+def monthly_snapshot(spark: SparkSession, base_dir: str, root: str, name: str) -> MonthlyTable:
+    """The stored months of fact table ``name`` from ``base_dir``."""
+    return MonthlyTable(spark, snapshot_path(root, base_dir, name), SCHEMAS[name])
+
+
+def refresh_lesson_months(spark: SparkSession, base_dir: str, loaded_until: dt.date, root: str) -> DataFrame:
+    """What the lessons landed since ``loaded_until`` change in the months stored before (see ``sources.months``).
+
+    The months as they stood before that day are stored once and returned to on
+    a later run, so a rerun gives the same report.
+    """
+    path = table_path(base_dir, "lesson_details")
+    table = MonthlyTable(spark, f"{root}/lesson_months/{source_key(base_dir)}/{source_state(spark, [path])}", SCHEMAS["lesson_details"])
+    raw, known = read_table(spark, base_dir, "lesson_details"), F.col("updated_at") < midnight(loaded_until)
+    tag = int(f"{loaded_until:%Y%m%d}")
+    if not table.return_to(tag):
+        first = current_versions(raw.where(known & F.col("id").isNotNull()), "id", "updated_at")
+        months = [r.month for r in first.select(table.month().alias("month")).distinct().collect()]
+        table.replace(first, sorted({*months, *table.runs()}), tag)
+    return refresh(table, raw.where(~known), "id", "updated_at")
 
 
 def snapshot_path(root: str, base_dir: str, name: str) -> str:
@@ -57,7 +78,8 @@ def snapshot_path(root: str, base_dir: str, name: str) -> str:
 
 def has_snapshots(spark: SparkSession, base_dir: str, root: str) -> bool:
     """Whether every export from ``base_dir`` was refreshed at least once."""
-    return all(VersionedFolder(spark, snapshot_path(root, base_dir, name)).latest() for name in DATABASE_TABLES)
+    return all(monthly_snapshot(spark, base_dir, root, name).runs() if name in MONTHLY_TABLES
+               else VersionedFolder(spark, snapshot_path(root, base_dir, name)).latest() for name in DATABASE_TABLES)
 
 
 def load_attendance_period(spark: SparkSession, base_dir: str, period: Period, root: str,

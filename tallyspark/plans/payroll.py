@@ -121,10 +121,11 @@ def hours_by_period(attendance: DataFrame, staff: DataFrame, classes: DataFrame,
     are joined, so the join sees one row per group, never raw check-ins.
     """
     ts = F.col("created_at")
-    rows = attendance.where(periods.covering(F.col("date_created"))).select(
+    rows = attendance.select(
         periods.key(F.col("date_created")).alias(PK), "giaovien", "lop_id", "phanloai", "sogio",
         shift_of(ts).alias("shift"), weekday(ts).alias("weekday"),
         day_part_of(ts).alias("day_part"), weekend_label(weekday(ts)).alias("weekend"))
+    # Rows outside every period have no key, which group_strict drops.
     keys = [PK, "giaovien", "shift", "phanloai", "weekday", "day_part", "weekend", "lop_id"]
     grouped = group_strict(rows, keys, sum_or_zero(F.col("sogio")).alias("hours"))
     people = staff.select(F.col("id").alias("giaovien"), "fullname").where(F.col("fullname").isNotNull())
@@ -191,7 +192,7 @@ class Payroll:
 
     @cached_property
     def keyed_hours(self) -> DataFrame:
-        return hours_by_period(self.src.attendance, self.src.staff, self.src.classes, self.periods)
+        return hours_by_period(self.src.during("attendance", self.periods.covering), self.src.staff, self.src.classes, self.periods)
 
     @property
     def prorated(self) -> DataFrame:
@@ -328,7 +329,7 @@ class Payroll:
         """Attendance hours of the period by the first reason the payroll misses them."""
         src = self.src
         ts = F.col("created_at")
-        rows = src.attendance.where(self.periods.covering(F.col("date_created"))).select(
+        rows = src.during("attendance", self.periods.covering).select(
             self.periods.key(F.col("date_created")).alias(PK), "giaovien", "lop_id", "sogio",
             shift_of(ts).alias("shift"), weekday(ts).alias("weekday")).where(F.col(PK).isNotNull())
         known_staff = src.staff.select(F.col("id").alias("giaovien"), F.lit(True).alias("_staff")) \

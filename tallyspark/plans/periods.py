@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.calendar import in_period
+from tallyspark.functions.calendar import during
 from tallyspark.params import Period
 
 PK = "pk"
@@ -26,6 +26,8 @@ class Periods:
         for a, b in zip(items, items[1:]):
             if b.start <= a.end:
                 raise ValueError(f"periods {a} and {b} overlap")
+            if a.whole_days != b.whole_days:
+                raise ValueError("periods count their end days in different ways")
         self.items = items
 
     @classmethod
@@ -36,15 +38,16 @@ class Periods:
     def single(self) -> bool:
         return len(self.items) == 1
 
-    def covering(self, ts: Column, whole_days: bool = False) -> Column:
-        """A plain range test covering every period, which Parquet scans can use to skip data."""
-        return in_period(ts, self.items[0].start, self.items[-1].end, whole_days)
+    @property
+    def covering(self) -> Period:
+        """One period from the first start to the last end, for reading the facts of all periods."""
+        return Period(self.items[0].start, self.items[-1].end, self.items[-1].whole_days)
 
-    def key(self, ts: Column, whole_days: bool = False) -> Column:
+    def key(self, ts: Column) -> Column:
         """Key of the period a fact timestamp falls in; null outside every period."""
         expr = None
         for p in self.items:
-            cond = in_period(ts, p.start, p.end, whole_days)
+            cond = during(ts, p)
             expr = F.when(cond, F.lit(p.start)) if expr is None else expr.when(cond, F.lit(p.start))
         return expr
 

@@ -10,17 +10,19 @@ tables, so no join ever receives a skewed key with raw rows behind it.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.calendar import in_period, midnight, month_start
-from tallyspark.functions.numeric import round_half_even, sum_or_zero, thousands_text
-from tallyspark.operators.grouping import dense_over, group_strict, with_grand_total
+from tallyspark.functions.calendar import during, midnight, month_start
+from tallyspark.functions.numeric import exact, exact_sum, round_half_even, sum_or_zero, thousands_text
+from tallyspark.operators.grouping import densified, group_strict, with_grand_total
 from tallyspark.operators.reshape import pivot_listed
 from tallyspark.params import (CONTRACT_ACTIVE, CONTRACT_CLOSED, KNOWN_BRANCHES, MONTHLY_REVENUE_SINCE,
                                RUNNING_CLASS_STATUSES, STUDENT_STATUS_TRANSFER, TEST_STUDENT_ID,
                                TRANSFER_FEE_RATE, Period)
+from tallyspark.plans.periods import PK, Periods
 from tallyspark.sources.tables import Sources
 
 MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July", "August",
@@ -29,12 +31,27 @@ MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July", "
 
 # ---------------------------------------------------------------- attendance revenue
 
-def lesson_rows(src: Sources, period: Period, whole_days: bool = False) -> DataFrame:
-    """Current lesson rows of the period with a teacher; price null counts 0."""
-    return src.lessons.where(in_period(F.col("date_created"), period.start, period.end, whole_days)) \
-        .where(F.col("gv_id").isNotNull()) \
-        .select("id", "ketoan_id", "lop_id", "gv_id", "date_created", "giohoc",
-                F.coalesce(F.col("price"), F.lit(0.0)).alias("price"))
+def taught(src: Sources, periods: Period | Periods) -> DataFrame:
+    """pk, lop_id, gv_id, day and exact revenue of the lessons with a teacher (price null counts 0).
+
+    One row per lesson, or per class, teacher and day where the sources have a
+    stored day summary; every report sums them by what it needs.
+    """
+    periods = Periods.of(periods)
+    if src.lesson_days is not None:
+        midnight_of_day = F.col("day").cast("timestamp_ntz")
+        # Of an end day that counts at midnight only, the summary knows the part taught at midnight.
+        last_days = [] if periods.covering.whole_days else [p.end for p in periods.items]
+        revenue = F.when(F.col("day").isin(last_days), F.col("midnight_revenue")).otherwise(F.col("revenue"))
+        rows = src.lesson_days.where(F.col("day").between(periods.covering.start, periods.covering.end)) \
+            .select(periods.key(midnight_of_day).alias(PK), "lop_id", "gv_id", "day", revenue.alias("revenue")) \
+            .where(~F.col("day").isin(last_days) | (F.col("revenue") != 0))
+    else:
+        ts = F.col("date_created")
+        rows = src.during("lesson_details", periods.covering).select(
+            periods.key(ts).alias(PK), "lop_id", "gv_id", F.to_date(ts).alias("day"),
+            F.coalesce(exact(F.col("price")), F.lit(0)).alias("revenue"))
+    return rows.where(F.col("gv_id").isNotNull() & F.col(PK).isNotNull())
 
 
 def _class_branches(src: Sources) -> DataFrame:
@@ -43,55 +60,52 @@ def _class_branches(src: Sources) -> DataFrame:
 
 def revenue_branch(src: Sources, period: Period, whole_days: bool = False) -> DataFrame:
     """Revenue of the period per branch of the class."""
-    from tallyspark.plans.periods import PK, Periods
-    return revenue_branch_by_period(src, Periods.of(period), whole_days).drop(PK)
+    return revenue_branch_by_period(src, Periods.of(replace(period, whole_days=period.whole_days or whole_days))).drop(PK)
 
 
-def revenue_branch_by_period(src: Sources, periods, whole_days: bool = False) -> DataFrame:
+def revenue_branch_by_period(src: Sources, periods: Periods) -> DataFrame:
     """Revenue per period key ``pk`` and branch (see ``plans.periods``).
 
     Lesson rows are summed per class on the fact side first, so a class holding
     a large share of all rows reaches the class join as one row per task.
     """
-    from tallyspark.plans.periods import PK
-    ts = F.col("date_created")
-    rows = src.lessons.where(F.col("gv_id").isNotNull() & periods.covering(ts, whole_days)).select(
-        periods.key(ts, whole_days).alias(PK), "lop_id",
-        F.coalesce(F.col("price"), F.lit(0.0)).alias("price")).where(F.col(PK).isNotNull())
-    per_class = rows.groupBy(PK, "lop_id").agg(F.sum("price").alias("revenue"))
+    per_class = taught(src, periods).groupBy(PK, "lop_id").agg(F.sum("revenue").alias("revenue"))
     joined = per_class.join(_class_branches(src), "lop_id")
-    return joined.groupBy(PK, "lop_cn").agg(F.sum("revenue").alias("revenue"))
+    return joined.groupBy(PK, "lop_cn").agg(exact_sum("revenue").alias("revenue"))
 
 
 def revenue_person(src: Sources, period: Period) -> DataFrame:
     """Revenue of the period per teacher known to the staff table."""
-    per_teacher = lesson_rows(src, period).groupBy("gv_id").agg(F.sum("price").alias("revenue"))
+    per_teacher = taught(src, period).groupBy("gv_id").agg(F.sum("revenue").alias("revenue"))
     staff = src.staff.select(F.col("id").alias("gv_id"), "fullname")
     return group_strict(per_teacher.join(staff, "gv_id").withColumnRenamed("gv_id", "staff_id"),
-                        ["staff_id", "fullname"], F.sum("revenue").alias("revenue"))
+                        ["staff_id", "fullname"], exact_sum("revenue").alias("revenue"))
 
 
 def revenue_person_branch(src: Sources, period: Period) -> DataFrame:
-    per = lesson_rows(src, period).groupBy("gv_id", "lop_id").agg(F.sum("price").alias("revenue"))
+    per = taught(src, period).groupBy("gv_id", "lop_id").agg(F.sum("revenue").alias("revenue"))
     staff = src.staff.select(F.col("id").alias("gv_id"), "fullname")
     joined = per.join(staff, "gv_id").join(_class_branches(src), "lop_id") \
         .withColumnRenamed("gv_id", "staff_id")
-    return group_strict(joined, ["staff_id", "fullname", "lop_cn"], F.sum("revenue").alias("revenue"))
+    return group_strict(joined, ["staff_id", "fullname", "lop_cn"], exact_sum("revenue").alias("revenue"))
+
+
+def _per_class_and_day(src: Sources, period: Period) -> DataFrame:
+    return taught(src, period).groupBy("day", "lop_id").agg(F.sum("revenue").alias("revenue"))
 
 
 def revenue_daily(src: Sources, period: Period, branch: int) -> DataFrame:
     """Revenue of one branch per calendar day of the lesson."""
     branch_classes = _class_branches(src).where(F.col("lop_cn") == F.lit(branch)).select("lop_id")
-    per = lesson_rows(src, period).groupBy(F.to_date("date_created").alias("day"), "lop_id") \
-        .agg(F.sum("price").alias("revenue"))
+    per = _per_class_and_day(src, period)
     return per.join(branch_classes, "lop_id", "left_semi").groupBy("day") \
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(exact_sum("revenue").alias("revenue"))
 
 
 def revenue_daily_by_branch(src: Sources, period: Period, branches=KNOWN_BRANCHES) -> DataFrame:
     """Daily revenue of the period, one column per known branch and ``branch_other``, for stacked charts."""
-    rows = lesson_rows(src, period).groupBy(F.to_date("date_created").alias("day"), "lop_id") \
-        .agg(F.sum("price").alias("revenue")).join(_class_branches(src), "lop_id")
+    rows = _per_class_and_day(src, period).join(_class_branches(src), "lop_id") \
+        .groupBy("day", "lop_cn").agg(exact_sum("revenue").alias("revenue"))
     return pivot_listed(rows, "day", "lop_cn", branches, "revenue", "branch_")
 
 
@@ -105,38 +119,32 @@ def revenue_monthly(src: Sources, branch: int, since: dt.date = MONTHLY_REVENUE_
     branch_classes = _class_branches(src).where(F.col("lop_cn") == F.lit(branch)).select("lop_id")
     known = src.staff.select(F.col("id").alias("gv_id"))
     rows = src.lessons.where(F.col("date_created") >= midnight(since)) \
-        .where(F.col("gv_id").isNotNull() & F.col("price").isNotNull()) \
-        .join(branch_classes, "lop_id", "left_semi")
+        .where(F.col("gv_id").isNotNull() & F.col("price").isNotNull())
     groups = rows.select("ketoan_id", "lop_id", "gv_id", "date_created", "price").distinct()
-    per = groups.groupBy("gv_id", F.month("date_created").alias("month")) \
-        .agg(F.sum("price").alias("revenue"))
-    counted = per.join(known, "gv_id", "left_semi")
-    monthly = counted.groupBy("month").agg(F.sum("revenue").alias("revenue")) \
-        .withColumn("lop_cn", F.lit(branch))
-    calendar = dense_over(monthly, "lop_cn", F.sequence(F.lit(1), F.lit(12)), "month")
+    # Summed per class and teacher before both lookups, so a class with many lessons meets them as a few rows.
+    per = groups.groupBy("lop_id", "gv_id", F.month("date_created").alias("month")) \
+        .agg(F.sum(exact(F.col("price"))).alias("revenue"))
+    monthly = per.join(branch_classes, "lop_id", "left_semi").join(known, "gv_id", "left_semi") \
+        .groupBy(F.lit(branch).cast("int").alias("lop_cn"), "month").agg(exact_sum("revenue").alias("revenue"))
     names = F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.col("month"))
-    return calendar.join(monthly, ["lop_cn", "month"], "left").select(
-        F.col("lop_cn").cast("int").alias("lop_cn"), F.col("month").cast("int").alias("month"),
-        names.alias("month_name"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+    return densified(monthly, "lop_cn", "month", F.sequence(F.lit(1), F.lit(12)), "revenue") \
+        .select("lop_cn", "month", names.alias("month_name"), "revenue")
 
 
 def revenue_monthly_by_year(src: Sources, period: Period) -> DataFrame:
     """Revenue per branch and calendar month of the period, whole end day, dense."""
-    rows = lesson_rows(src, period, whole_days=True)
-    per = rows.groupBy("lop_id", month_start(F.col("date_created")).alias("month")) \
-        .agg(F.sum("price").alias("revenue"))
-    by_branch = per.join(_class_branches(src), "lop_id").groupBy("lop_cn", "month") \
+    per = taught(src, replace(period, whole_days=True)).groupBy("lop_id", F.trunc("day", "month").alias("month")) \
         .agg(F.sum("revenue").alias("revenue"))
+    by_branch = per.join(_class_branches(src), "lop_id").groupBy("lop_cn", "month") \
+        .agg(exact_sum("revenue").alias("revenue"))
     months = F.sequence(F.lit(period.start.replace(day=1)), F.lit(period.end.replace(day=1)),
                         F.expr("INTERVAL 1 MONTH"))
-    calendar = dense_over(by_branch, "lop_cn", months, "month")
-    return calendar.join(by_branch, ["lop_cn", "month"], "left") \
-        .select("lop_cn", "month", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+    return densified(by_branch, "lop_cn", "month", months, "revenue")
 
 
 def class_revenue_period(src: Sources, period: Period) -> DataFrame:
     """Revenue and lesson volume per class of the period, whole end day included."""
-    rows = src.lessons.where(in_period(F.col("date_created"), period.start, period.end, True))
+    rows = src.during("lesson_details", replace(period, whole_days=True))
     per = rows.groupBy("lop_id").agg(
         F.count(F.lit(1)).alias("lesson_rows"), F.sum("giohoc").alias("hours"),
         sum_or_zero(F.col("price")).alias("revenue"),
@@ -222,7 +230,7 @@ def transfers(src: Sources, period: Period | None) -> DataFrame:
     """Status rows recording a transfer of remaining tuition (one row per status id)."""
     wanted = F.col("status") == F.lit(STUDENT_STATUS_TRANSFER)
     if period is not None:
-        wanted = wanted & in_period(F.col("created_at"), period.start, period.end)
+        wanted = wanted & during(F.col("created_at"), period)
     # Rows with one id are copies, so the filter can come first and reach the scan.
     return src.with_rows("student_statuses", wanted).statuses
 
@@ -268,7 +276,7 @@ def completed_revenue_contract(src: Sources, period: Period) -> DataFrame:
     closed = _closed_contracts(src).where(
         F.col("ketoan_coso").isNotNull() & F.col("remaining_time").isNotNull() &
         F.col("ketoan_tientrengio").isNotNull() & F.col("date_end").isNotNull() &
-        in_period(F.col("date_end"), period.start, period.end))
+        during(F.col("date_end"), period))
     used = _used_hours(src)
     joined = closed.join(used, "ketoan_id", "left") \
         .withColumn("used", F.coalesce(F.col("used"), F.lit(0.0))) \

@@ -90,3 +90,6 @@ DATABASE_TABLES = {
     "lesson_details": ("id", "updated_at"),
     "student_statuses": ("id", None),
 }
+
+# Fact tables whose refreshed rows are stored by the month of ``date_created``.
+MONTHLY_TABLES = ("attendance", "lesson_details")

@@ -137,13 +137,6 @@ def write_tables(spark: SparkSession, folder: VersionedFolder, tables: dict[str,
     return version
 
 
-def read_from(spark: SparkSession, version: Version | None, name: str,
-              schema: StructType) -> DataFrame:
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{version.path}/{name}")
-
-
 BASE_MARKER = "_BASE"
 
 

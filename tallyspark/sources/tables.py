@@ -9,11 +9,17 @@ twice produces identical sub-plans that Spark computes once (exchange reuse).
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.calendar import during
 from tallyspark.operators.latest import latest_per_key
-from tallyspark.sources.schemas import DATABASE_TABLES, SCHEMAS
+from tallyspark.operators.membership import possible_members
+from tallyspark.params import Period
+from tallyspark.sources.months import MonthlyTable
+from tallyspark.sources.schemas import DATABASE_TABLES, MONTHLY_TABLES, SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -36,6 +42,22 @@ def current_versions(df: DataFrame, id_col: str, version_col: str | None) -> Dat
     return latest_per_key(df, [id_col], [F.col(version_col).desc()])
 
 
+def current_versions_where(df: DataFrame, id_col: str, version_col: str, inside: Column) -> DataFrame:
+    """The current versions that meet ``inside``, without a shuffle of the other rows.
+
+    Gives the same rows as filtering :func:`current_versions`.  ``inside``
+    reaches the scan; of all other rows only id and version are read, and of
+    these only the ones whose id may also stand inside are compared, since
+    they could replace a version found there.
+    """
+    found = df.where(inside)
+    others = df.where(~F.coalesce(inside, F.lit(False))).select(F.col(id_col).alias("_id"), F.col(version_col).alias("_version"))
+    later = possible_members(others, "_id", found.select(id_col), id_col).groupBy("_id").agg(F.max("_version").alias("_later"))
+    newest = current_versions(found, id_col, version_col)
+    return newest.join(later, F.col(id_col).eqNullSafe(F.col("_id")), "left") \
+        .where(F.col("_later").isNull() | (F.col(version_col) >= F.col("_later"))).drop("_id", "_later")
+
+
 class Sources:
     """The ten source tables under one folder, raw and current.
 
@@ -49,6 +71,9 @@ class Sources:
         self.deduplicated = deduplicated
         self._raw: dict[str, DataFrame] = {}
         self._current: dict[str, DataFrame] = {}
+        self._months: dict[str, MonthlyTable] = {}
+        self._during: dict[tuple[str, Period], DataFrame] = {}
+        self.lesson_days: DataFrame | None = None  # a summary of lessons by class, teacher and day to take revenue from
 
     @classmethod
     def from_snapshots(cls, spark: SparkSession, base_dir: str, root: str) -> "Sources":
@@ -58,10 +83,14 @@ class Sources:
         column pruning reach the Parquet scan.  The two sheets are read from
         ``base_dir`` as usual.
         """
-        from tallyspark.plans.loads import snapshot_path
+        from tallyspark.plans.loads import monthly_snapshot, snapshot_path
         from tallyspark.sources.store import VersionedFolder
         src = cls(spark, base_dir, deduplicated=True)
         for name in DATABASE_TABLES:
+            if name in MONTHLY_TABLES:
+                src._months[name] = monthly_snapshot(spark, base_dir, root, name)
+                src._raw[name] = src._months[name].read()
+                continue
             latest = VersionedFolder(spark, snapshot_path(root, base_dir, name)).latest()
             if latest is None:
                 raise ValueError(f"no committed snapshot of {name} under {root}")
@@ -87,23 +116,35 @@ class Sources:
                     self._current[name] = current_versions(raw, id_col, version_col)
         return self._current[name]
 
+    def during(self, name: str, period: Period) -> DataFrame:
+        """Current rows of a fact table whose ``date_created`` lies in the period.
+
+        Over the exports only the period's rows take part in the version
+        selection; over refreshed tables only the period's months are read.
+        """
+        if (name, period) not in self._during:
+            inside = during(F.col("date_created"), period)
+            if name in self._months:
+                rows = self._months[name].read(period.start, period.end).where(inside)
+            elif self.deduplicated:
+                rows = self.current(name).where(inside)
+            else:
+                rows = current_versions_where(self.raw(name), *DATABASE_TABLES[name], inside)
+            self._during[name, period] = rows
+        return self._during[name, period]
+
+    def with_lesson_days(self, summary: DataFrame) -> "Sources":
+        """The same sources, with revenue taken from a summary of lessons (see ``plans.lesson_days``)."""
+        other = copy.copy(self)
+        other.lesson_days = summary
+        return other
+
     def with_rows(self, name: str, condition: Column) -> "Sources":
         """The same sources, where export ``name`` holds only the rows that meet ``condition``."""
         other = Sources(self.spark, self.base_dir, self.deduplicated)
         other._raw = self._raw | {name: self.raw(name).where(condition)}
         return other
 
-    def pin(self, *names: str) -> "Sources":
-        """Materialise the current versions of ``names`` in the shared checkpoint folder.
-
-        Used by jobs that run many reports over the same tables: the version
-        selection (a shuffle of the whole table) runs once, and the lineage is
-        cut, so a lost executor re-reads the checkpoint instead of recomputing.
-        """
-        for name in names:
-            self._current[name] = self.current(name).checkpoint(eager=True)
-        return self
-
     # Short names for the tables reports use most.
     @property
     def staff(self) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 import os
 
@@ -25,6 +27,14 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def plan_text(df) -> str:
+    """The formatted physical plan."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
+
+
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)

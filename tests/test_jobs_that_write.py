@@ -1,6 +1,7 @@
 """Loads, histories and streams: compared with brute-force DuckDB results, rerun for idempotence."""
 
 import datetime as dt
+import glob
 
 import pytest
 
@@ -158,3 +159,13 @@ def test_dashboard_returns_flagship_and_rerun_is_stable(spark, root):
     assert sorted(first) == sorted(again)
     ok, msg = same_rows(first, jobs.cost_revenue_ratio_branch(spark, base).collect())
     assert ok, msg
+
+
+def test_dashboard_writes_every_result_as_its_own_report_gives_it(spark, root):
+    base = data_dir("sf0.01")
+    jobs.period_dashboard(spark, base, root=root)
+    top = glob.glob(f"{root}/dashboard/*/*/v*")
+    assert len(top) == 1
+    for name in ("cost_revenue_ratio_branch", "revenue_summary", "revenue_monthly", "revenue_daily", "cost_revenue_ratio_person", "overtime_share_person"):
+        ok, msg = same_rows(spark.read.parquet(f"{top[0]}/{name}").collect(), getattr(jobs, name)(spark, base).collect())
+        assert ok, (name, msg)

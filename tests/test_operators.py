@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
-from tallyspark.operators.grouping import dense_over, group_strict, with_grand_total
+from tallyspark.operators.grouping import densified, group_strict, with_grand_total
 from tallyspark.operators.latest import latest_per_key
+from tallyspark.operators.membership import possible_members
 from tallyspark.operators.names import restrict
 from tallyspark.operators.reshape import allocate_shares, unpivot_cells
 
@@ -26,10 +27,20 @@ def test_grand_total_row(spark):
     assert got == {"1": (2.0, 3), "2": (5.0, 4), "Grand total": (7.0, 7)}
 
 
-def test_dense_over_generates_calendar_without_join(spark):
-    df = spark.createDataFrame([(1,), (1,), (5,)], "k int")
-    got = dense_over(df, "k", F.sequence(F.lit(1), F.lit(3)), "m").collect()
-    assert sorted((r.k, r.m) for r in got) == [(1, 1), (1, 2), (1, 3), (5, 1), (5, 2), (5, 3)]
+def test_densified_fills_gaps_and_keeps_amounts(spark):
+    df = spark.createDataFrame([(1, 2, 5.0), (5, 1, 0.5), (5, 3, None)], "k int, m int, v double")
+    got = densified(df, "k", "m", F.sequence(F.lit(1), F.lit(3)), "v").collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 0.0), (1, 2, 5.0), (1, 3, 0.0), (5, 1, 0.5), (5, 2, 0.0), (5, 3, 0.0)]
+
+
+def test_possible_members_keep_all_members_and_few_others(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("k"))
+    members = rows.where("k IS NULL OR k % 100 = 7")
+    kept = {r.k for r in possible_members(rows, "k", members, "k").collect()}
+    assert {r.k for r in members.collect()} <= kept and len(kept) < 250
+    # With one cell of 64 bits, more members than bits let nearly everything through, and never lose one.
+    assert possible_members(rows, "k", rows, "k", cells=1).count() == 20_000
+    assert possible_members(rows, "k", members.limit(0), "k").isEmpty()
 
 
 def test_unpivot_cells_keeps_nulls(spark):

@@ -1,21 +1,11 @@
 """Physical plans: no Python in the hot path, pruned scans, pushed filters on current tables."""
 
-import contextlib
-import io
-
 from tallyspark import jobs
 from tallyspark.params import DEFAULT_PERIOD
 from tallyspark.plans import ratios, revenue
 from tallyspark.plans.payroll import Payroll, central_staff_names
 from tallyspark.sources.tables import Sources
-from tests.helpers import data_dir, same_rows
-
-
-def _plan(df) -> str:
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain(mode="formatted")
-    return buf.getvalue()
+from tests.helpers import data_dir, plan_text as _plan, same_rows
 
 
 def test_flagship_plan_has_no_python_and_no_cartesian_product(spark):
