@@ -27,6 +27,7 @@ from tallyspark.llm.components import connected_components
 from tallyspark.llm.rows import text_key
 from tallyspark.llm.scratch import discard, written
 from tallyspark.llm.substring_dedup import rolling
+from tallyspark.operators.membership import possible_members
 
 FIRST_PART = np.uint64(1 << 62)  # hashes below it are a quarter of all
 
@@ -171,7 +172,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85
     able = (classes.join(_own_shingles(parts, "set_key"), "set_key", "left")
             .where(F.coalesce("own", F.lit(0)) <= _allowance("size", percent)).select("row_key", "node", "size"))
     able = written(able, "able")
-    chosen = texts.select("row_key", "text").join(able, "row_key").select("node", "size", "text").dropDuplicates(["node"])
+    # The filter keeps the other texts out of the join's shuffle.
+    chosen = possible_members(texts.select("row_key", "text"), "row_key", able, "row_key").join(able, "row_key").select("node", "size", "text").dropDuplicates(["node"])
     sets = written(_per_text(chosen, shingle_words, "shingles array<long>", lambda s: (s.view(np.int64),)), "sets")
     nodes = written(_prefixes(sets, percent), "nodes")
     discard(able, sets)

@@ -9,6 +9,7 @@ one text, which costs a fraction of encoding each by itself.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from tallyspark.llm.rows import text_slices
 
 REMEMBERED_WORDS = 1_000_000  # about 200 MB a worker
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation without the apostrophe, which can begin a token
+# Latin letters, which every version of Unicode takes for letters; without the dotted I, whose lower-case form ends in a mark.
+LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+"
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -29,12 +32,11 @@ class WordEncoder:
 
     That holds for tokenizers that drop white space, like ``word_bpe_49k.json``;
     the ids of a text are then those of its words in a row.  Strings of
-    special tokens inside a text are ordinary text.
+    special tokens inside a text become these tokens, as the library has it.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.id_type = np.dtype("<u2" if len(vocabulary) <= 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {}
@@ -68,8 +70,9 @@ class WordEncoder:
         if len(self.words) + len(new) > REMEMBERED_WORDS:
             self.words, new = {}, words
         latin, letters, others = [], [], []
+        letters_only = re.compile(LETTERS).fullmatch
         for w in new:
-            (others if not (self.splits and w.isalpha()) else latin if w.isascii() and w.islower() else letters).append(w)
+            (others if not (self.splits and letters_only(w)) else latin if w.isascii() and w.islower() else letters).append(w)
         self.words.update(zip(latin, self._in_a_row(self.plain, latin)))
         self.words.update(zip(letters, self._in_a_row(self.tokenizer, letters)))
         self.words.update(zip(others, self._alone(others)))
@@ -81,9 +84,9 @@ class WordEncoder:
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary
         core = pc.ascii_rtrim(distinct, MARKS)
-        apart = pc.and_(pc.utf8_is_alpha(core), self.splits)
+        apart = pc.and_(pc.match_substring_regex(core, f"^{LETTERS}$"), self.splits)
         core = pc.if_else(apart, pc.ascii_lower(core), distinct)
-        marks = pc.if_else(apart, pc.replace_substring_regex(distinct, r"^\pL+", ""), "")
+        marks = pc.if_else(apart, pc.replace_substring_regex(distinct, f"^{LETTERS}", ""), "")
         parts = pa.concat_arrays([core, marks]).dictionary_encode()
         ids = self._remembered(parts.dictionary.to_pylist()).take(parts.indices)
         ids = pc.binary_join_element_wise(ids[:len(distinct)], ids[len(distinct):], pa.scalar(b"", pa.large_binary())).take(words.indices)

@@ -1,12 +1,14 @@
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tallyspark.llm import packing, token_files
+from tallyspark.llm import packing, token_files, tokens
 from tallyspark.llm.scratch import new_path
 
 from .data import SCHEMA, odd_rows, prose
@@ -23,10 +25,22 @@ def docs():
 @pytest.fixture(scope="module")
 def ids(docs):
     own = Tokenizer.from_file(TOKENIZER)
-    own.encode_special_tokens = True
     return [own.encode(r[1] or "", add_special_tokens=False).ids for r in docs]
 
 
+def test_ids_of_random_unicode_match_the_tokenizer():
+    rng = random.Random(11)
+    own, words = Tokenizer.from_file(TOKENIZER), tokens.encoder(TOKENIZER)
+    # Made-up strings from letters, marks, white space, special tokens and any other code points.
+    pieces = ["\u0130", "\u0130&", "I\u0307", "<|endoftext|>", "<|startoftext|>", "<|", "|>", " ", "\n", "\x85", "\xa0", "\u2003", "'s", "'", ".", "&!", "\u03a3", "\ufb01",
+              "Ab", "don", "e\u0301", "\u0e33", "\uff21", "1", "\u00b2", "\U0001f600", "\u200d"]
+    texts = ["".join(rng.choice(pieces) if rng.random() < 0.7 else chr(rng.choice([rng.randrange(32, 0x3000), rng.randrange(0xE000, 0x11000)]))
+                     for _ in range(rng.randrange(12))) for _ in range(20_000)]
+    got = words.encode(pa.array(texts), 1)
+    wrong = [t for t, ids in zip(texts, got) if np.frombuffer(ids, words.id_type).tolist() != [*own.encode(t, add_special_tokens=False).ids, 1]]
+    assert not wrong, wrong[:5]
+
+
 def crc(ids):
     return zlib.crc32(np.array(ids, dtype="<u4").tobytes())
 
