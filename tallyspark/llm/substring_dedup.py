@@ -2,13 +2,13 @@
 
 Every window of consecutive words has a representative: the smallest hash
 among its short word runs.  Neighbouring windows share it, so a text has few.
-Each task counts the representatives of its texts in a sketch; the merged
-sketches never underestimate how often a window occurs.  Only windows whose
-estimate is above one are then grouped exactly, by a 96-bit digest.
+Each task counts the representatives of its texts in a count-min sketch; the
+merged sketches never underestimate how often a window occurs.  Only windows
+whose estimate is above one go on, and are grouped exactly: first by their
+representative, then by a 96-bit digest of all their words.
 
-The sketch has one row of 2**48 cells, kept sparse as a table of the cells in
-use, so it grows with the corpus, is merged and read by joins, and is never
-held by one task.
+The sketch has a fixed size.  A corpus too large for it lets more windows
+through to the exact grouping, which joins do and which loses none either way.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from tallyspark.llm.count_min import Sketch
 from tallyspark.llm.rows import text_key
 from tallyspark.llm.scratch import written
 
@@ -101,6 +102,21 @@ def _surveyed(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(batches, f"doc_id {kind}, row_key long, n_words long, words_sha256 string, cells array<long>")
 
 
+def _maybe_repeated(groups: DataFrame, sketch: Sketch) -> DataFrame:
+    """(row_key, cell) for the cells that the merged sketch counts more than once."""
+    bits = groups.sparkSession.sparkContext.broadcast(sketch.repeated(groups, "cells"))
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            cells = batch.column("cells")
+            values = cells.flatten().to_numpy()
+            stays = sketch.may_repeat(values, bits.value)
+            keys = np.repeat(batch.column("row_key").to_numpy(), cells.value_lengths().to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(keys[stays]), pa.array(values[stays])], ["row_key", "cell"])
+
+    return groups.select("row_key", "cells").mapInArrow(batches, "row_key long, cell long")
+
+
 def _as_batch(found: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["row_key", "place", "digest", "more"])
 
@@ -150,14 +166,15 @@ def _trimmed(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(batches, "row_key long, n_removed long, kept_text string")
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, sketch: Sketch = Sketch(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_words, n_removed, kept_sha256, kept_text.
 
     A word goes when a window of ``window`` words that covers it also starts
     anywhere else, the same document included.  ``kept_text`` has the words
     that stay, joined by one space; it is null where nothing or all was
     removed.  Null text has no words.  Rows with equal words are copies of
-    each other: texts of at least one window lose everything.
+    each other: texts of at least one window lose everything.  An empty table
+    gives an empty result.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(id_col), text_key(F.col(text_col)), F.length(text_col)).alias("row_key"),
                          F.col(text_col).cast("string").alias("text"))
@@ -166,7 +183,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     groups = written(survey.groupBy("words_sha256").agg(
         F.count("*").alias("copies"), F.min(F.struct("row_key", "cells")).alias("first"))
         .select("words_sha256", "copies", "first.row_key", "first.cells"), "groups")
-    cells = groups.select("row_key", F.explode("cells").alias("cell"))
+    cells = _maybe_repeated(groups, sketch)
     repeated = cells.groupBy("cell").agg(F.count("*").alias("estimate")).where("estimate > 1").select("cell")
     hot = cells.join(repeated, "cell").groupBy("row_key").agg(F.collect_set("cell").alias("hot"))
     # Both later readings of the texts take the same shuffle, so it is written once.

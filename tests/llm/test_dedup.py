@@ -1,11 +1,14 @@
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from tallyspark.llm import exact_dedup, simhash, substring_dedup
+from tallyspark.llm import count_min, exact_dedup, simhash, substring_dedup
 from tallyspark.llm.components import connected_components
 
 from .data import SCHEMA, odd_rows, prose
@@ -73,7 +76,6 @@ def test_near_duplicates_match_all_pairs(table, docs):
 @pytest.mark.parametrize("max_bits", [0, 1, 2])
 @pytest.mark.parametrize("segments", [5, 13])
 def test_links_join_exactly_the_close_fingerprints(spark, max_bits, segments):
-    import random
     rng = random.Random(max_bits)
     prints = {rng.getrandbits(64) for _ in range(40)}
     for p in list(prints):
@@ -102,6 +104,22 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == {**{i: 0 for i in range(61)}, **{i: 1000 for i in range(1000, 1100)}}
 
 
+@pytest.mark.parametrize("size", [count_min.Sketch(3, 16), count_min.Sketch(4, 18), count_min.Sketch(1, 16)])
+def test_sketch_never_counts_too_little_and_keeps_its_size(spark, size):
+    rng = random.Random(5)
+    keys = [min(int(rng.expovariate(1e-5)), 1 << 47) - 1000 for _ in range(60_000)] + [7] * 1000
+    table = spark.createDataFrame([(keys[i:i + 100],) for i in range(0, len(keys), 100)] + [([],)], "keys array<long>").repartition(5)
+    counters = np.zeros(size.rows << size.width_bits, dtype=np.uint8)
+    blocks = size.merged(table, "keys").collect()
+    for r in blocks:
+        counters[r.block << 16:(r.block + 1) << 16] = np.frombuffer(pa.decompress(r.counts, 1 << 16, "zstd"), np.uint8)
+    assert len(blocks) == size.rows << size.width_bits - 16
+    true, n = np.unique(np.array(keys), return_counts=True)
+    estimates = counters[size.counters(true)].min(axis=0)
+    assert (estimates >= np.minimum(n, 255)).all()
+    assert (size.may_repeat(true, size.repeated(table, "keys")) == (estimates > 1)).all()
+
+
 @pytest.mark.parametrize("window", [35, 5])
 def test_repeated_windows_match_brute_force(table, docs, window):
     texts = [words(r[1]) for r in docs]
