@@ -40,7 +40,8 @@ SPAM_PATTERNS = (
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty for null or without ``://``."""
-    rest = F.when(F.instr(url, "://") > 0, F.expr("substring({0}, instr({0}, '://') + 3)".format("url")))
+    scheme_end = F.instr(url, "://")
+    rest = F.when(scheme_end > 0, F.substring(url, scheme_end + 3, F.length(url)))
     host = F.coalesce(F.regexp_extract(rest, r"(?s)^([^/?#]*)", 1), F.lit(""))
     path = F.coalesce(F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1), F.lit(""))
     return F.translate(host, UPPER, LOWER), path
@@ -65,6 +66,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], patterns: Se
     urls = written(pages.select(F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"))
                    .select(F.monotonically_increasing_id().alias("row_id"), "page_id", host.alias("host"), path.alias("path"))
                    .withColumn("tokens", _tokens(F.concat("host", F.translate("path", UPPER, LOWER)))), "urls")
+    # Rules and patterns come as Python lists, so their tables are small and go to every task: no common token is shuffled.
     rows = []
     for verdict, rule in rules:
         site, slash, prefix = rule.partition("/")
@@ -80,13 +82,13 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], patterns: Se
         "rule_id int, rule string, pattern string, verdict string, regex string, words string, length int, place int")
     candidates = known.select("rule_id", F.explode(_tokens(F.col("words"))).alias("token"))
     in_urls = (urls.select(F.explode("tokens").alias("token"))
-               .join(candidates, "token", "left_semi")
+               .join(F.broadcast(candidates), "token", "left_semi")
                .groupBy("token").agg(F.count("*").alias("urls")))
     rarest = (candidates.join(in_urls, "token", "left").groupBy("rule_id")
               .agg(F.min(F.struct(F.coalesce("urls", F.lit(0)), "token"))["token"].alias("token")))
     index = written(known.join(rarest, "rule_id").drop("words", "rule_id"), "rules")
     fitting = (urls.select("row_id", F.concat("host", "path").alias("address"), F.explode("tokens").alias("token"))
-               .join(index, "token").where(F.expr("address rlike regex")))
+               .join(F.broadcast(index), "token").where(F.expr("address rlike regex")))
     best = fitting.groupBy("row_id").agg(F.max(F.struct("length", "place", "rule", "pattern", "verdict")).alias("best"))
     return (urls.join(best, "row_id", "left")
             .select("page_id", "host", "path", F.col("best.rule").alias("rule"),
