@@ -16,7 +16,8 @@ def test_period_keys_count_the_end_day_at_midnight_only(spark):
     df = spark.createDataFrame([(s,) for s in stamps], "ts timestamp_ntz")
     got = [r[0] for r in df.select(months.key(F.col("ts"))).collect()]
     assert got == [dt.date(2024, 1, 1), dt.date(2024, 1, 1), None, dt.date(2024, 2, 1), None, None]
-    whole = [r[0] for r in df.select(months.key(F.col("ts"), whole_days=True)).collect()]
+    full = Periods([Period.month(2024, 1, whole_days=True), Period.month(2024, 2, whole_days=True)])
+    whole = [r[0] for r in df.select(full.key(F.col("ts"))).collect()]
     assert whole[2] == dt.date(2024, 1, 1)
 
 
