@@ -28,7 +28,7 @@ def branch_results(src: Sources, month: dt.date, central_ids) -> DataFrame:
     without a rostered hour that month) stands in branch 0.
     """
     period = Period.month(month.year, month.month, whole_days=True)
-    payroll = Payroll(src, period)
+    payroll = Payroll(src, period).pin()  # three of the parts come from it
     split = payroll.salary_allocation_by_id(central_ids).where(F.col("allocated").isNotNull())
     unsplit = payroll.prorated.join(split.select("id_gg").distinct(), "id_gg", "left_anti") \
         .select(F.lit(NO_BRANCH).alias("lop_cn"), F.col("salary_prorated").alias("allocated"))
