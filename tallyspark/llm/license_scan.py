@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tallyspark.llm.license_texts import LICENSES
+from tallyspark.llm.license_texts import known_licenses
 
 # British and other accepted spellings, with the form that stands for them.
 SPELLINGS = {
@@ -53,12 +53,13 @@ def _units(text: str) -> Iterator[tuple[str, int, bytes]]:
         yield from (("line", i, digest(line)) for i, line in enumerate(text.split("\n")))
 
 
-def scan_licenses(docs: DataFrame, known: Sequence[tuple[str, str]] = LICENSES, id_col: str = "doc_id",
+def scan_licenses(docs: DataFrame, known: Sequence[tuple[str, str]] | None = None, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """One row per match: doc_id, unit (document, paragraph or line), number (from 0), license.
 
+    ``known`` are (licence, text), by default those of ``license_texts``.
     Null and empty texts match nothing; repeated rows match each; a text that
-    is known under several licences gives a row for each.
+    is known under several licences gives a row for each.  An empty table gives an empty result.
     """
     picked = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     kind = picked.schema["doc_id"].dataType.simpleString()
@@ -71,6 +72,6 @@ def scan_licenses(docs: DataFrame, known: Sequence[tuple[str, str]] = LICENSES,
                 [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(unit, pa.string()), pa.array(number, pa.int32()),
                  pa.array(key, pa.binary())], ["doc_id", "unit", "number", "digest"])
 
-    digests = docs.sparkSession.createDataFrame(sorted({(digest(text), name) for name, text in known}), "digest binary, license string")
+    digests = docs.sparkSession.createDataFrame(sorted({(digest(text), name) for name, text in (known_licenses() if known is None else known)}), "digest binary, license string")
     return (picked.mapInArrow(batches, f"doc_id {kind}, unit string, number int, digest binary")
             .join(digests, "digest").select("doc_id", "unit", "number", "license"))

@@ -1,4 +1,9 @@
-"""Licence texts and notices in their published wording (copyright lines left out)."""
+"""Licence texts and notices in their published wording (copyright lines left out).
+
+The long licences stand as published in the folder ``licenses``, one file each.
+"""
+
+from importlib.resources import files
 
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -18,7 +23,7 @@ BSD_2_GRANT = """Redistribution and use in source and binary forms, with or with
 
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-#: (licence, text): whole licences, with and without their title, and one-line notices.
+#: (licence, text): short whole licences, with and without their title, and one-line notices.
 LICENSES = (
     ("MIT", MIT_GRANT),
     ("MIT", "MIT License\n\n" + MIT_GRANT),
@@ -35,3 +40,9 @@ LICENSES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("reserved", "All rights reserved."),
 )
+
+
+def known_licenses() -> list[tuple[str, str]]:
+    """(licence, text) of the list above and of the long licences."""
+    texts = [f for f in (files(__package__) / "licenses").iterdir() if f.name.endswith(".txt")]
+    return [*LICENSES, *sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in texts)]

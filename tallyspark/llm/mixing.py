@@ -4,7 +4,9 @@ Each source hands out its documents in a fixed shuffled order, up to
 ``max_epochs`` times.  A document's virtual finish time is the source's words
 handed out so far, this document included, divided by the source's target;
 sorting all documents by it interleaves the sources in proportion, and the mix
-is cut where its words reach the total budget.
+is cut where its words reach the total budget.  The document in which a source
+reaches its target is handed out in part, so even a source of a few long texts
+meets it.
 
 Running sums never meet in one task: rows are dealt into small bins by their
 shuffle hash or finish time, bins are summed, and each row adds the sum of the
@@ -71,7 +73,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_share: flo
     """One row per document: doc_id, source, text_key, size, source_size, target, taken.
 
     ``size`` is the document's words, ``taken`` the words that the mix takes
-    from it, whole passes only (0, size, up to ``max_epochs`` times size).
+    from it: up to ``max_epochs`` passes over the document, and a part of one for
+    the document in which its source reaches the target.
     Reruns give the same rows: the shuffle is a hash of id and text.  A null
     source is a source of its own; rows equal in id, text and source get equal
     sizes but their own place in the queue.
@@ -91,17 +94,17 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_share: flo
                       [F.col("place"), F.col("doc_id"), F.col("row_id")], "size", "reached")
     passes = (queued.select("row_id", "doc_id", "source", "text_key", "place", "size", "source_size", "target", "reached",
                             F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))).alias("epoch"))
-              .withColumn("finish", F.when(F.col("target") > 0, (F.col("reached") + F.col("epoch") * F.col("source_size"))
-                                           / F.col("target")))
-              # Past twice its target a source is never asked; those rows only need a bin of their own.
-              .withColumn("asked", F.coalesce(F.col("finish") <= 2, F.lit(True)))
-              .withColumn("bin", F.when(F.col("asked"), F.coalesce(F.floor(F.col("finish") * bins), F.lit(-1)))
-                          .otherwise(F.pmod("place", F.lit(bins)) + 2 * bins + 1)))
+              .withColumn("end", F.col("reached") + F.col("epoch") * F.col("source_size"))
+              # Words of this pass that lie before the source's target; past it a source is never asked.
+              .withColumn("words", F.greatest(F.lit(0), F.least("size", F.floor("target") - F.col("end") + F.col("size"))))
+              .withColumn("finish", F.when(F.col("words") > 0, F.least(F.col("end") / F.col("target"), F.lit(1.0))))
+              # Rows that are not asked only need a bin of their own.
+              .withColumn("bin", F.coalesce(F.floor(F.col("finish") * bins), F.pmod("place", F.lit(bins)) + bins + 1)))
     passes = written(passes, "queue")
     budget = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
     handed = _running(passes, [], "bin", [F.col("finish"), F.col("place"), F.col("doc_id"), F.col("row_id"), F.col("epoch")],
-                      "size", "total")
-    taken = F.sum(F.when(F.col("asked") & (F.col("total") <= F.lit(budget) + 0.5), F.col("size")).otherwise(0))
+                      "words", "total")
+    taken = F.sum(F.when(F.col("total") <= F.lit(budget) + 0.5, F.col("words")).otherwise(0))
     return (handed.groupBy("row_id")
             .agg(*[F.first(c).alias(c) for c in ("doc_id", "source", "text_key", "size", "source_size", "target")],
                  taken.alias("taken")).drop("row_id"))
@@ -111,10 +114,11 @@ def mixed_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                **settings) -> DataFrame:
     """The rows of ``docs``, all columns, each as often as the mix takes it (documents without words once).
 
+    Documents stay whole: one taken in part counts as taken if that is half of it or more.
     Rows equal in id, text and source are all taken as often as the one taken most.
     """
     taken = mix(docs, id_col=id_col, text_col=text_col, source_col=source_col, **settings)
-    times = F.when(F.col("size") == 0, 1).otherwise(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int")
     wanted = (taken.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_key").alias("_text"))
               .agg(F.max(times).alias("_times")).where("_times > 0"))
     keyed = docs.withColumn("_text_key", text_key(F.col(text_col)))

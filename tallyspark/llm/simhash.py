@@ -4,7 +4,10 @@ A 64-bit fingerprint is cut into a ring of segments.  If two fingerprints
 differ in at most d bits, some segment starts a chain along the ring whose
 first l segments differ in at most l * d / segments bits, for every l.  While
 that budget is below one the segments must be equal, so fingerprints only meet
-when they share such a chain start.  Inside a meeting group no pairs are
+when they share such a chain start.  While it is below two, the segments that
+follow differ in one bit at most, so one half of them must be equal as well:
+that splits the groups of common chain starts before anything else is made of
+them.  Inside a meeting group no pairs are
 listed: members that are one flipped bit from a common middle are within two
 bits of each other, so each links to the smallest member at that middle, and a
 group costs rows in proportion to its members, however alike they are.
@@ -61,10 +64,38 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
     return picked.mapInArrow(batches, f"doc_id {kind}, text_key long, fingerprint long")
 
 
-def _ring(segments: int) -> list[tuple[int, int]]:
-    """(first bit, width) of each segment."""
+def _chain_masks(segments: int, max_bits: int) -> list[tuple[int, int, int]]:
+    """Per chain start: the bits that must be equal, then these with either half of the segments that may differ in one bit."""
     edges = [BITS * i // segments for i in range(segments + 1)]
-    return [(a, b - a) for a, b in zip(edges, edges[1:])]
+    # The longest chain prefixes whose budgets are below one bit and below two.
+    equal = segments if max_bits == 0 else math.ceil(segments / max_bits) - 1
+    one_off = segments - 1 if max_bits == 2 else equal
+    middle = (equal + one_off) // 2
+
+    def mask(first: int, steps: list[int]) -> int:
+        parts = [(first + step) % segments for step in steps]
+        bits = sum((1 << edges[i + 1]) - (1 << edges[i]) for i in parts)
+        return bits - (1 << BITS) if bits >> (BITS - 1) else bits
+
+    same = [*range(equal)]
+    return [(mask(i, same), mask(i, [*range(middle)]), mask(i, same + [*range(middle, one_off)])) for i in range(segments)]
+
+
+def _meeting(chains: DataFrame) -> DataFrame:
+    """The rows (fingerprint, start, mask) that equal another one of the same start in the bits of their mask."""
+    keyed = chains.withColumn("chain", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    met = keyed.groupBy("start", "mask", "chain").agg(F.count("*").alias("members")).where("members > 1").drop("members")
+    return keyed.join(met, ["start", "mask", "chain"]).select("fingerprint", "start", "mask")
+
+
+def chain_members(prints: DataFrame, max_bits: int = 2, segments: int = 13) -> DataFrame:
+    """(fingerprint, start, mask) of the fingerprints that share a chain within its budgets with another one."""
+    masks = _chain_masks(segments, max_bits)
+    members = _meeting(prints.select("fingerprint", F.posexplode(F.array(*[F.lit(m[0]) for m in masks])).alias("start", "mask")))
+    if max_bits < 2:
+        return members
+    halves = F.array(*[F.array(F.lit(a), F.lit(b)) for _, a, b in masks])
+    return _meeting(members.select("fingerprint", "start", F.explode(halves[F.col("start")]).alias("mask")))
 
 
 def near_links(prints: DataFrame, max_bits: int = 2, segments: int = 13) -> DataFrame:
@@ -74,21 +105,7 @@ def near_links(prints: DataFrame, max_bits: int = 2, segments: int = 13) -> Data
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2: links go through one middle fingerprint")
-    ring = _ring(segments)
-    # The longest chain prefix whose budget is below one bit: these segments must be equal.
-    equal = segments if max_bits == 0 else math.ceil(segments / max_bits) - 1
-    starts = []
-    for first in range(segments):
-        mask = 0
-        for step in range(equal):
-            bit, width = ring[(first + step) % segments]
-            mask |= ((1 << width) - 1) << bit
-        starts.append(mask - (1 << 64) if mask >> 63 else mask)
-    masks = F.array(*[F.lit(m) for m in starts])
-    chains = (prints.select("fingerprint", F.posexplode(masks).alias("start", "mask"))
-              .select("fingerprint", "start", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("chain")))
-    met = chains.groupBy("start", "chain").agg(F.count("*").alias("members")).where("members > 1").drop("members")
-    members = chains.join(met, ["start", "chain"]).select("fingerprint", "start", "mask")
+    members = chain_members(prints, max_bits, segments)
     flips = F.array(F.lit(0), *[F.lit((1 << i) - (1 << 64) if i == 63 else 1 << i) for i in range(BITS)])
     middles = (members.groupBy("fingerprint").agg(F.bit_and("mask").alias("mask"))  # bits equal in every meeting
                .select("fingerprint", F.explode(F.filter(flips, lambda f: f.bitwiseAND(F.col("mask")) == 0)).alias("flip"))

@@ -98,6 +98,16 @@ def test_links_join_exactly_the_close_fingerprints(spark, max_bits, segments):
     assert found <= close and classes(found) == classes(close)
 
 
+def test_later_budgets_split_crowded_chains(spark):
+    # All share the first half of their bits and differ in many of the others, but for one close pair.
+    rng = random.Random(3)
+    crowd = [rng.getrandbits(31) << 32 | 12345 for _ in range(300)]
+    table = spark.createDataFrame([(p,) for p in [*crowd, crowd[0] ^ (1 << 40)]], "fingerprint long")
+    members = {r.fingerprint for r in simhash.chain_members(table).collect()}
+    assert {crowd[0], crowd[0] ^ (1 << 40)} <= members and len(members) < len(crowd) / 2
+    assert [{r.a, r.b} for r in simhash.near_links(table).collect()] == [{crowd[0], crowd[0] ^ (1 << 40)}]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(0, 60)] + [(1000, i) for i in range(1001, 1100)] + [(7, 7)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(chain, "a long, b long"), "a", "b").collect()}
