@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _own: set[str] = set()  # folders written by this process
+_made: ContextVar[list[DataFrame] | None] = ContextVar("made", default=None)  # tables written since settled() began
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,9 +44,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     table = spark.read.schema(df.schema).parquet(path)
     table.scratch_path = path
     _own.add(path)
+    if _made.get() is not None:
+        _made.get().append(table)
     return table
 
 
+def settled(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Write what ``build`` returns, then delete the intermediate tables that it made."""
+    made: list[DataFrame] = []
+    outer = _made.set(made)
+    try:
+        result = written(build(), name)
+    finally:
+        _made.reset(outer)
+    discard(*[table for table in made if table is not result])
+    return result
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete tables made by :func:`written` in this process once nothing reads them any more."""
     for table in tables:

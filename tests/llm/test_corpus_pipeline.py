@@ -1,6 +1,7 @@
 import os
 
 import corpus_pipeline
+from tallyspark.llm import scratch
 
 
 def test_pipeline_packs_what_its_stages_keep(spark):
@@ -17,3 +18,16 @@ def test_pipeline_packs_what_its_stages_keep(spark):
     pieces = corpus_pipeline.run(spark, base)
     assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == ids
     assert max(r.n for r in pieces.groupBy("sequence_id").agg({"length": "sum"}).toDF("s", "n").collect()) <= 4096
+
+
+def test_intermediate_tables_go_once_the_result_is_written(spark):
+    made = []
+
+    def build():
+        made.append(scratch.written(spark.range(10), "first"))
+        made.append(scratch.written(made[0].where("id > 3"), "second"))
+        return made[1].where("id > 6")
+
+    result = scratch.settled(build, "result")
+    assert sorted(r.id for r in result.collect()) == [7, 8, 9]
+    assert not any(os.path.exists(t.scratch_path) for t in made)
