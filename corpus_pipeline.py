@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.llm import exact_dedup, mixing, ngram_quality, packing, simhash
 from tallyspark.llm.queries import tokenizer_file
-from tallyspark.llm.scratch import written
+from tallyspark.llm.scratch import discard, settled
 
 
 def quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -48,8 +48,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All stages over the documents table; each result is written and read again."""
+    """All stages over the documents table; each result is written and read again, then what it was made from is deleted."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, base_dir), name.replace(" ", "-"))
+        kept = settled(lambda: stage(spark, docs, base_dir), name.replace(" ", "-"))
+        discard(docs)
+        docs = kept
     return docs

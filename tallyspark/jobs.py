@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.params import DEFAULT_BRANCH, DEFAULT_LAG_DAYS, DEFAULT_PERIOD, Period
-from tallyspark.plans import audits, ratios, restatements, revenue
+from tallyspark.plans import audits, cohorts, ratios, restatements, revenue, teaching
 from tallyspark.plans.payroll import Payroll, central_staff_ids, central_staff_names
 from tallyspark.sources.tables import Sources
 
@@ -331,6 +331,27 @@ def source_duplicates_report(spark, base_dir) -> DataFrame:
     return audits.source_duplicates_report(Sources(spark, base_dir))
 
 
+def double_claimed_hours(spark, base_dir) -> DataFrame:
+    """Teaching hours claimed twice because a teacher's check-ins of a day overlap."""
+    return teaching.double_claimed_hours(Sources(spark, base_dir))
+
+
+def schedule_fulfilment_month(spark, base_dir, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Scheduled days of running classes against days taught, per month."""
+    return teaching.schedule_fulfilment_month(Sources(spark, base_dir), period)
+
+
+def class_margin(spark, base_dir, period: Period = DEFAULT_PERIOD, central_ids=None) -> DataFrame:
+    """Revenue of each class less the teacher pay spent on it."""
+    src = Sources(spark, base_dir)
+    return teaching.class_margin(src, period, central_staff_ids(src) if central_ids is None else central_ids)
+
+
+def student_cohort_revenue(spark, base_dir) -> DataFrame:
+    """Students still taught and revenue by starting month and months since, per branch."""
+    return cohorts.student_cohort_revenue(Sources(spark, base_dir))
+
+
 def name_mismatch_report(spark, base_dir) -> DataFrame:
     """Staff whose name differs between staff table, pay sheet and roster."""
     return audits.name_mismatch_report(Sources(spark, base_dir))
@@ -402,6 +423,13 @@ def branch_month_close(spark, base_dir, month: dt.date = DEFAULT_PERIOD.start, c
     return close_month(src, month, ids, f"{_root(spark, root)}/month_close/{source_key(base_dir)}")
 
 
+def staff_id_repair(spark, base_dir, root: str | None = None) -> DataFrame:
+    """Write the pay sheet and roster with missing staff ids filled in by name; return the names concerned."""
+    from tallyspark.plans.id_repair import repair_staff_ids
+    from tallyspark.sources.store import source_key
+    return repair_staff_ids(Sources(spark, base_dir), f"{_root(spark, root)}/staff_id_repair/{source_key(base_dir)}")
+
+
 def attendance_period_load(spark, base_dir, period: Period = DEFAULT_PERIOD,
                            root: str | None = None) -> DataFrame:
     """Upsert the period's check-ins into the attendance store; return its rows."""

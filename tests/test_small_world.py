@@ -174,3 +174,13 @@ def test_chart_points_have_names_positions_and_labels(spark, world):
     assert branches == [(1, "North", 296030.0, "296030.00%"), (2, "2", 8677.33, "8677.33%")]
     # An earns 600 beside a salary of 2,700,000.
     assert [(r.position, r.category, r.value, r.label) for r in points if r.chart == "overtime"] == [(1, "An", 0.02, "0.02")] * 2
+
+
+def test_class_margin_spreads_salaries_by_rostered_hours(spark, world):
+    # An's 2,700,000 go to class 10, the only one taught in rostered hours.
+    # Out of hours: 300 for class 10 on Saturday; 300 (evening) and Binh's 20 for class 20.
+    rows = {r.lop_id: tuple(r)[1:] for r in jobs.class_margin(spark, world, PERIOD, [9]).collect()}
+    assert rows == {10: (1, 1500.0, 300.0, 2_700_000.0, -2_698_800.0), 20: (2, 10_000.0, 320.0, 0.0, 9_680.0),
+                    30: (None, 0.0, 0.0, 0.0, 0.0)}
+    central = {r.lop_id: r.fixed_salary for r in jobs.class_margin(spark, world, PERIOD, [1]).collect()}
+    assert central == {10: 0.0, 20: 0.0, 30: 0.0}
