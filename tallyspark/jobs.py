@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.params import DEFAULT_BRANCH, DEFAULT_LAG_DAYS, DEFAULT_PERIOD, Period
-from tallyspark.plans import audits, cohorts, ratios, restatements, revenue, teaching
+from tallyspark.plans import audits, cohorts, forecast, ratios, restatements, revenue, teaching
 from tallyspark.plans.payroll import Payroll, central_staff_ids, central_staff_names
 from tallyspark.sources.tables import Sources
 
@@ -155,6 +155,11 @@ def revenue_restatement_month(spark, base_dir, known_on: dt.date = DEFAULT_PERIO
     return restatements.revenue_restatement_month(Sources(spark, base_dir), known_on)
 
 
+def revenue_forecast_branch(spark, base_dir) -> DataFrame:
+    """Each month's revenue per branch as forecast when the month began, beside the actual revenue."""
+    return forecast.revenue_forecast_branch(Sources(spark, base_dir))
+
+
 def revenue_summary(spark, base_dir, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """All revenue kinds per branch with a total and a grand-total row."""
     return revenue.revenue_summary(Sources(spark, base_dir), period)
@@ -423,6 +428,15 @@ def branch_month_close(spark, base_dir, month: dt.date = DEFAULT_PERIOD.start, c
     return close_month(src, month, ids, f"{_root(spark, root)}/month_close/{source_key(base_dir)}")
 
 
+def payroll_run_month(spark, base_dir, month: dt.date = DEFAULT_PERIOD.start, first_month: dt.date | None = None, lag: int = 0,
+                      root: str | None = None) -> DataFrame:
+    """Store and return a month's pay slips, with back pay for the months since ``first_month`` (by default January)."""
+    from tallyspark.plans.payroll_run import run_payroll
+    from tallyspark.sources.store import source_key
+    return run_payroll(Sources(spark, base_dir), month, first_month or month.replace(month=1), lag,
+                       f"{_root(spark, root)}/payroll_runs/{source_key(base_dir)}")
+
+
 def staff_id_repair(spark, base_dir, root: str | None = None) -> DataFrame:
     """Write the pay sheet and roster with missing staff ids filled in by name; return the names concerned."""
     from tallyspark.plans.id_repair import repair_staff_ids
@@ -468,6 +482,12 @@ def monthly_cost_revenue_history(spark, base_dir, root: str | None = None, exclu
     return history(spark, base_dir, _root(spark, root), exclude_names, shared_names)
 
 
+def monthly_cost_revenue_history_by_id(spark, base_dir, root: str | None = None, central_ids=None) -> DataFrame:
+    """Write the branch ratios of every month with salaries split by staff id, resumable after a stop."""
+    from tallyspark.plans.history import monthly_cost_revenue_history_by_id as history
+    return history(spark, base_dir, _root(spark, root), central_ids)
+
+
 def period_dashboard(spark, base_dir, period: Period = DEFAULT_PERIOD, branch: int = DEFAULT_BRANCH,
                      root: str | None = None, exclude_names=None, shared_names=None) -> DataFrame:
     """Write every dashboard result of a period and branch; return the branch ratios."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField, St
 from tallyspark.params import FACT_SPAN, Period
 from tallyspark.plans import ratios
 from tallyspark.plans.lesson_days import summed
-from tallyspark.plans.payroll import Payroll, central_staff_names
+from tallyspark.plans.payroll import Payroll, central_staff_ids, central_staff_names
 from tallyspark.plans.periods import PK, Periods
 from tallyspark.sources.store import VersionedFolder, VersionedTable, source_key, source_state, write_tables
 from tallyspark.sources.tables import Sources, read_table, table_path
@@ -63,9 +63,20 @@ def monthly_cost_revenue_history(spark: SparkSession, base_dir: str, root: str,
     class, teacher and day once for all plans, and each plan reads only the
     check-ins of its own months.
     """
+    return _history(spark, base_dir, f"{root}/monthly_cost_revenue", "ho_va_ten", exclude_names, shared_names, span, months_per_plan)
+
+
+def monthly_cost_revenue_history_by_id(spark: SparkSession, base_dir: str, root: str, central_ids=None,
+                                       span: Period = FACT_SPAN, months_per_plan: int = 12) -> DataFrame:
+    """The same history with salaries split by staff id instead of name; written and resumed in the same way."""
+    return _history(spark, base_dir, f"{root}/monthly_cost_revenue_by_id", "id_gg", central_ids, central_ids, span, months_per_plan)
+
+
+def _history(spark: SparkSession, base_dir: str, path: str, person: str, exclude, shared, span: Period,
+             months_per_plan: int) -> DataFrame:
     state = source_state(spark, [table_path(base_dir, t) for t in HISTORY_SOURCES])
-    key = _fingerprint(base_dir, state, names_key(exclude_names), names_key(shared_names))
-    folder = VersionedFolder(spark, f"{root}/monthly_cost_revenue/{key}")
+    key = _fingerprint(base_dir, state, names_key(exclude), names_key(shared))
+    folder = VersionedFolder(spark, f"{path}/{key}")
     months = [Period.month(y, m) for y in range(span.start.year, span.end.year + 1)
               for m in range(1, 13) if span.start <= Period.month(y, m).start <= span.end]
     done = _written_months(spark, folder)
@@ -73,10 +84,10 @@ def monthly_cost_revenue_history(spark: SparkSession, base_dir: str, root: str,
     if todo:
         src = Sources(spark, base_dir)
         src = src.with_lesson_days(summed(src.during("lesson_details", Period(todo[0].start, todo[-1].end))).checkpoint())
-        exclude = central_staff_names(src) if exclude_names is None else exclude_names
-        shared = central_staff_names(src) if shared_names is None else shared_names
+        central = central_staff_ids(src) if person == "id_gg" else central_staff_names(src)
+        exclude, shared = (central if given is None else given for given in (exclude, shared))
         for chunk in [todo[i:i + months_per_plan] for i in range(0, len(todo), months_per_plan)]:
-            keyed = ratios.cost_revenue_ratio_by_period(Payroll(src, Periods(chunk)), exclude, shared) \
+            keyed = ratios.cost_revenue_ratio_by_period(Payroll(src, Periods(chunk)), exclude, shared, person) \
                 .withColumnRenamed(PK, "month").checkpoint()  # a few rows a month
             for p in chunk:
                 write_tables(spark, folder, {"data": keyed.where(F.col("month") == F.lit(p.start)).coalesce(1),

@@ -22,26 +22,28 @@ from tallyspark.plans.periods import PK
 from tallyspark.sources.tables import Sources
 
 
-def branch_cost(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
+def branch_cost(payroll: Payroll, exclude, shared, person: str = "ho_va_ten") -> DataFrame:
     """Per period key and branch: allocated fixed salary and out-of-hours pay, in one pass.
 
     Equal to summing salary_allocation and overtime_pay_branch per branch, but
     the matched hours are aggregated once per teacher and branch and both parts
     are read from that single frame.  ``has_salary`` and ``has_overtime`` tell
-    whether the branch appears in each part.
+    whether the branch appears in each part.  ``person`` is the column that
+    pools a teacher's hours and that both lists hold: the name, or ``id_gg``
+    for the split of salary_allocation_by_id.
     """
-    pb = membership(payroll.keyed_person_branch, "ho_va_ten", exclude_names, "_excluded")
-    pool = F.sum(F.when(F.col("in_rows") > 0, F.col("in_hours"))).over(Window.partitionBy(PK, "ho_va_ten"))
+    pb = membership(payroll.keyed_person_branch, person, exclude, "_excluded")
+    pool = F.sum(F.when(F.col("in_rows") > 0, F.col("in_hours"))).over(Window.partitionBy(PK, person))
     hours_part = F.when((F.col("in_rows") > 0) & ~F.col("_excluded"),
                         round_half_even(F.col("salary_prorated") * F.try_divide(F.col("in_hours"), pool), 2))
     rows = pb.select(PK, "lop_cn", hours_part.alias("allocated"),
                      F.when(F.col("in_rows") > 0, ~F.col("_excluded")).alias("_salary_row"),
                      F.when(F.col("out_rows") > 0, F.col("out_pay")).alias("out_pay"),
                      (F.col("out_rows") > 0).alias("_overtime_row"))
-    shared = payroll.shared_part(shared_names, "ho_va_ten").select(
+    central = payroll.shared_part(shared, person).select(
         PK, "lop_cn", round_half_even(F.col("allocated"), 2).alias("allocated"), F.lit(True).alias("_salary_row"),
         F.lit(None).cast("double").alias("out_pay"), F.lit(False).alias("_overtime_row"))
-    both = rows.unionByName(shared).where(F.col("lop_cn").isNotNull())
+    both = rows.unionByName(central).where(F.col("lop_cn").isNotNull())
     return both.groupBy(PK, "lop_cn").agg(
         F.coalesce(F.sum("allocated"), F.lit(0.0)).alias("fixed_salary"),
         F.sum("out_pay").alias("overtime_pay"),
@@ -49,9 +51,9 @@ def branch_cost(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
         F.max("_overtime_row").alias("has_overtime"))
 
 
-def cost_revenue_ratio_by_period(payroll: Payroll, exclude_names, shared_names) -> DataFrame:
+def cost_revenue_ratio_by_period(payroll: Payroll, exclude, shared, person: str = "ho_va_ten") -> DataFrame:
     """Cost-to-revenue per period key and branch (inner on salary, overtime and revenue)."""
-    cost = branch_cost(payroll, exclude_names, shared_names) \
+    cost = branch_cost(payroll, exclude, shared, person) \
         .where(F.col("has_salary") & F.col("has_overtime"))
     rev = revenue.revenue_branch_by_period(payroll.src, payroll.periods)
     joined = cost.join(rev, [PK, "lop_cn"])

@@ -141,8 +141,12 @@ class Sources:
 
     def with_rows(self, name: str, condition: Column) -> "Sources":
         """The same sources, where export ``name`` holds only the rows that meet ``condition``."""
+        return self.with_table(name, self.raw(name).where(condition))
+
+    def with_table(self, name: str, rows: DataFrame) -> "Sources":
+        """The same sources, where export ``name`` holds ``rows``."""
         other = Sources(self.spark, self.base_dir, self.deduplicated)
-        other._raw = self._raw | {name: self.raw(name).where(condition)}
+        other._raw = self._raw | {name: rows}
         return other
 
     # Short names for the tables reports use most.
