@@ -27,15 +27,20 @@ class Pattern(NamedTuple):
     verdict: str = "block"
 
 
-# Hosts of spam, gambling, adult and advertising sites.
-SPAM_PATTERNS = (
-    Pattern(r"(^|[.-])casino-win[.]", ("casino", "win")),
-    Pattern(r"(^|[.-])free-bets[.]", ("free", "bets")),
-    Pattern(r"(^|[.-])cheap-pills[.]", ("cheap", "pills")),
-    Pattern(r"(^|[.-])ads-track[.]", ("ads", "track")),
-    Pattern(r"(^|[.-])spam-farm[.]", ("spam", "farm")),
-    Pattern(r"(^|[.-])adult-x[.]", ("adult", "x")),
-)
+# Words that stand alone, or between dots and hyphens, in hosts of gambling, adult, pill, piracy and advertising sites.
+SPAM_WORDS = ("ads", "adserver", "adservice", "bets", "betting", "bingo", "casino", "casinos", "cialis", "doubleclick", "escorts", "gambling",
+              "hentai", "jackpot", "keygen", "levitra", "payday", "pills", "poker", "popunder", "porn", "porno", "roulette", "slots",
+              "sportsbook", "viagra", "warez", "xxx")
+# Words that also name harmless sites, with what has to follow them.
+SPAM_PAIRS = (("adult", "x|cam|cams|chat|dating|video|videos"), ("free", "followers|robux|spins"), ("spam", "blast|bot|farm|links"))
+
+
+def _in_host(words: str) -> str:
+    return rf"^([^/]*[.-])?{words}([.:/-]|$)"
+
+
+SPAM_PATTERNS = (*[Pattern(_in_host(w), (w,)) for w in SPAM_WORDS],
+                 *[Pattern(_in_host(f"{w}-({then})"), (w,)) for w, then in SPAM_PAIRS])
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:

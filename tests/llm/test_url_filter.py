@@ -30,7 +30,7 @@ def test_verdicts_match_trying_every_rule(spark):
     rng = random.Random(4)
     # Addresses made up for the test.
     hosts = ["example.com", "www.example.com", "a.www.Example.COM", "badexample.com", "x.net", "net", "com", "shop.org", "free-bets.info", "casino-win.biz", "my.casino-win.io",
-             "carefree-bets.info", "", "é.net", "example.com:80"]
+             "carefree-bets.info", "alphabets.info", "adult-education.info", "adult-x.info:8080", "spam-filter.info", "poker", "", "é.net", "example.com:80"]
     paths = ["", "/", "/en", "/en/", "/en/x", "/EN/", "/es/?q=/fr/", "/fr", "/france", "#/en/", "?u=http://net/es/", "/a/en/", "/fr/\nx"]
     urls = [f"{rng.choice(['http', 'https', ''])}://{rng.choice(hosts)}{rng.choice(paths)}" for _ in range(600)]
     urls += [None, "", "no address", "example.com/en/", "://", "a://b://c/en/", "http://example.com/en/" + "x" * 100_000]
@@ -39,5 +39,14 @@ def test_verdicts_match_trying_every_rule(spark):
     assert Counter((r.page_id, r.host, r.path, r.rule, r.verdict) for r in got) == Counter((r[0], *by_hand(r[1])) for r in rows)
 
 
+def test_spam_words_count_only_as_whole_words_of_the_host(spark):
+    # Addresses made up for the test.
+    wanted = {"http://my.poker-room.info/": "block", "http://POKER.info": "block", "http://spokeradio.info/": "allow", "http://a.info/poker/": "allow",
+              "http://adult-education.info/x": "allow", "http://adult-dating.info/x": "block"}
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(wanted)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(pages, ()).collect()}
+    assert [got[i] for i in range(len(wanted))] == list(wanted.values())
+
+
 def test_no_pages(spark):
     assert url_filter.filter_urls(spark.createDataFrame([], SCHEMA), RULES).isEmpty()
