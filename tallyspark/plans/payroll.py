@@ -40,6 +40,9 @@ from tallyspark.sources.tables import Sources
 PRORATED_COLUMNS = ("id_gg", "ho_va_ten", "working_status", "level", "tong_luong", "rate_day",
                     "rate_evening", "rate_weekend", "rate_assistant", "salary_prorated")
 GRID_COLUMNS = ("id_gg", "ho_va_ten", "working_status", "weekday", "shift", "status", "day_part", "weekend")
+# Spark takes the grid for as small as the rosters it is made from and would broadcast
+# its 42 rows a name and period, which then fill the memory of every task.
+GRID_JOIN = "merge"
 HOURS_COLUMNS = ("staff_id", "fullname", "shift", "phanloai", "weekday", "day_part", "weekend", "lop_id",
                  "lop_cn", "hours")
 
@@ -223,7 +226,7 @@ class Payroll:
         hours = self.keyed_hours.withColumnRenamed("staff_id", "id_gg").drop("fullname")
         joined = hours.join(pay, [PK, "id_gg"])
         slots = self.keyed_grid.select(PK, "id_gg", "ho_va_ten", "shift", "weekday", "day_part", "weekend",
-                                       "status")
+                                       "status").hint(GRID_JOIN)
         joined = joined.join(slots, [PK, "id_gg", "ho_va_ten", "shift", "weekday", "day_part", "weekend"])
         filled = joined.na.fill(0).na.fill("0")
         return filled.select(
@@ -338,7 +341,7 @@ class Payroll:
         pay = self.keyed_prorated.select(PK, F.col("id_gg").alias("giaovien"), "ho_va_ten") \
             .dropDuplicates([PK, "giaovien"])
         slots = self.keyed_grid.select(PK, F.col("id_gg").alias("giaovien"), "ho_va_ten", "shift", "weekday",
-                                       F.lit(True).alias("_slot"), "status")
+                                       F.lit(True).alias("_slot"), "status").hint(GRID_JOIN)
         # Rows are pre-aggregated per distinct key before the lookups.
         keyed = rows.groupBy(PK, "giaovien", "lop_id", "shift", "weekday").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("sogio").alias("hours"))

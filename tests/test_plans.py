@@ -1,9 +1,12 @@
 """Physical plans: no Python in the hot path, pruned scans, pushed filters on current tables."""
 
+import re
+
 from tallyspark import jobs
-from tallyspark.params import DEFAULT_PERIOD
+from tallyspark.params import DEFAULT_PERIOD, Period
 from tallyspark.plans import ratios, revenue
 from tallyspark.plans.payroll import Payroll, central_staff_names
+from tallyspark.plans.periods import Periods
 from tallyspark.sources.tables import Sources
 from tests.helpers import data_dir, plan_text as _plan, same_rows
 
@@ -47,6 +50,13 @@ def test_period_keyed_plans_push_the_covering_range(spark, root):
     assert len(pushed) >= 2, plan
 
 
+def test_the_roster_grid_is_never_broadcast(spark):
+    payroll = Payroll(Sources(spark, data_dir()), Periods([Period.month(2024, m) for m in (3, 4)]))
+    for report in (payroll.keyed_matched, payroll.unpaid_attendance_hours()):
+        joins = re.findall(r"\) (\w+Join)\b.*\nLeft keys \[\d+\]: (.*)", _plan(report))
+        assert {kind for kind, keys in joins if "shift#" in keys} == {"SortMergeJoin"}, joins
+
+
 def test_state_lookup_reads_only_touched_buckets(spark, root):
     from pyspark.sql import functions as F
 
