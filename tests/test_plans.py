@@ -52,7 +52,8 @@ def test_period_keyed_plans_push_the_covering_range(spark, root):
 
 def test_the_roster_grid_is_never_broadcast(spark):
     payroll = Payroll(Sources(spark, data_dir()), Periods([Period.month(2024, m) for m in (3, 4)]))
-    for report in (payroll.keyed_matched, payroll.unpaid_attendance_hours()):
+    by_name = ratios.cost_revenue_ratio_by_period(payroll, [], [], "ho_va_ten")
+    for report in (payroll.keyed_matched, payroll.unpaid_attendance_hours(), by_name):
         joins = re.findall(r"\) (\w+Join)\b.*\nLeft keys \[\d+\]: (.*)", _plan(report))
         assert {kind for kind, keys in joins if "shift#" in keys} == {"SortMergeJoin"}, joins
 
