@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tallyspark.llm import packing, token_files, tokens
+from tallyspark.llm import packing, rows, token_files, tokens
 from tallyspark.llm.scratch import new_path
 
 from .data import SCHEMA, odd_rows, prose
@@ -41,6 +41,15 @@ def test_ids_of_random_unicode_match_the_tokenizer():
     assert not wrong, wrong[:5]
 
 
+def test_other_operators_start_without_the_words_that_a_worker_remembers():
+    own, texts = tokens.encoder(TOKENIZER), pa.array(["Plain words, then some more."])
+    ids = own.encode(texts, 1)
+    assert own.words
+    step = rows.leaving_no_memory(lambda batches: (len(own.words) for _ in batches))
+    assert [*step(iter([None]))] == [0]
+    assert own.encode(texts, 1) == ids
+
+
 def crc(ids):
     return zlib.crc32(np.array(ids, dtype="<u4").tobytes())
 
