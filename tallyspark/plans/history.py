@@ -13,7 +13,7 @@ from tallyspark.plans import ratios
 from tallyspark.plans.lesson_days import summed
 from tallyspark.plans.payroll import Payroll, central_staff_ids, central_staff_names
 from tallyspark.plans.periods import PK, Periods
-from tallyspark.sources.store import VersionedFolder, VersionedTable, source_key, source_state, write_tables
+from tallyspark.sources.store import VersionedFolder, VersionedTable, parts_for, source_key, source_state, write_tables
 from tallyspark.sources.tables import Sources, read_table, table_path
 
 
@@ -61,7 +61,8 @@ def monthly_cost_revenue_history(spark: SparkSession, base_dir: str, root: str,
     stored per state of the source files and content of both name lists, so
     changed sources or lists never get older figures.  Lessons are summed by
     class, teacher and day once for all plans, and each plan reads only the
-    check-ins of its own months.
+    check-ins of its own months.  That sum takes more tasks the larger the
+    lesson files are, so the memory of one task does not grow with them.
     """
     return _history(spark, base_dir, f"{root}/monthly_cost_revenue", "ho_va_ten", exclude_names, shared_names, span, months_per_plan)
 
@@ -83,7 +84,9 @@ def _history(spark: SparkSession, base_dir: str, path: str, person: str, exclude
     todo = [p for p in months if p.start not in done]
     if todo:
         src = Sources(spark, base_dir)
-        src = src.with_lesson_days(summed(src.during("lesson_details", Period(todo[0].start, todo[-1].end))).checkpoint())
+        parts = parts_for(spark, table_path(base_dir, "lesson_details"))
+        lessons = src.during("lesson_details", Period(todo[0].start, todo[-1].end), parts)
+        src = src.with_lesson_days(summed(lessons, parts).checkpoint())
         central = central_staff_ids(src) if person == "id_gg" else central_staff_names(src)
         exclude, shared = (central if given is None else given for given in (exclude, shared))
         for chunk in [todo[i:i + months_per_plan] for i in range(0, len(todo), months_per_plan)]:

@@ -31,9 +31,12 @@ def shares(lessons: DataFrame) -> DataFrame:
                           price.alias("revenue"), F.when(ts == F.to_date(ts).cast("timestamp_ntz"), price).otherwise(F.lit(0)).alias("midnight_revenue"))
 
 
-def summed(lessons: DataFrame) -> DataFrame:
-    """The summary of current lesson rows, computed in one go."""
-    return shares(lessons).groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in ("lesson_rows", *SUMS)])
+def summed(lessons: DataFrame, parts: int | None = None) -> DataFrame:
+    """The summary of current lesson rows, computed in one go (in ``parts`` tasks if given)."""
+    rows = shares(lessons)
+    if parts:
+        rows = rows.repartition(parts, *KEYS)
+    return rows.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in ("lesson_rows", *SUMS)])
 
 
 def summary_store(spark: SparkSession, base_dir: str, root: str) -> CurrentRowsAggregate:

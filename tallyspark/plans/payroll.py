@@ -29,7 +29,7 @@ from tallyspark.functions.calendar import (EVENING_LABEL, DAY_LABEL, WEEKEND_LAB
                                            shift_of, weekday, weekend_label, workdays, workdays_between)
 from tallyspark.functions.numeric import round_half_even, sum_or_zero
 from tallyspark.operators.grouping import group_strict
-from tallyspark.operators.latest import latest_per_key, row_hash
+from tallyspark.operators.latest import row_hash
 from tallyspark.operators.names import restrict
 from tallyspark.operators.reshape import allocate_shares
 from tallyspark.params import CENTRAL_SHARES, Period
@@ -53,10 +53,7 @@ def _pay_in_force(pay_typed: DataFrame, periods: Periods) -> DataFrame:
     Rows without a staff id form one group; afterwards nulls become 0 ('0' in
     text), so that group carries staff id 0.
     """
-    kept = periods.in_force(pay_typed, "date_affected")
-    latest = latest_per_key(kept, [PK, "id_gg"], [
-        F.col("date_affected").desc(), F.col("stt").desc_nulls_last(),
-        row_hash(pay_typed)])
+    latest = periods.latest_in_force(pay_typed, "id_gg", "date_affected", [F.col("stt").desc_nulls_last(), row_hash(pay_typed)])
     return latest.na.fill(0).na.fill("0")
 
 
@@ -103,10 +100,7 @@ def grid_by_period(rosters: DataFrame, periods: Periods) -> DataFrame:
     grid.  Ties on the date go to the larger staff id, then any one row.
     """
     parsed = rosters.withColumn("date_affected", parse_sheet_date(F.col("date_affected")))
-    kept = periods.in_force(parsed, "date_affected")
-    latest = latest_per_key(kept, [PK, "ho_va_ten"], [
-        F.col("date_affected").desc(), F.col("id_gg").desc_nulls_last(),
-        row_hash(rosters)])
+    latest = periods.latest_in_force(parsed, "ho_va_ten", "date_affected", [F.col("id_gg").desc_nulls_last(), row_hash(rosters)])
     return roster_long(latest, (PK,)).select(PK, *GRID_COLUMNS)
 
 

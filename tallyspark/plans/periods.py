@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.calendar import during
@@ -51,15 +51,27 @@ class Periods:
             expr = F.when(cond, F.lit(p.start)) if expr is None else expr.when(cond, F.lit(p.start))
         return expr
 
-    def in_force(self, df: DataFrame, date_col: str) -> DataFrame:
-        """Each row once per period whose end is on or after ``date_col``.
+    def in_force(self, df: DataFrame, date_col: str, until: Column | None = None) -> DataFrame:
+        """Each row once per period whose end is on or after ``date_col`` and before ``until`` (null: no end).
 
-        Adds ``pk`` and the period bounds ``_p_start`` and ``_p_end``; the
-        caller keeps the latest row per key and period.
+        Adds ``pk`` and the period bounds ``_p_start`` and ``_p_end``.
         """
         bounds = F.array(*[F.struct(F.lit(p.start).alias(PK), F.lit(p.start).alias("_p_start"),
                                     F.lit(p.end).alias("_p_end")) for p in self.items])
         live = F.filter(bounds, lambda b: b["_p_end"] >= F.col(date_col))
+        if until is not None:
+            live = F.filter(live, lambda b: until.isNull() | (b["_p_end"] < until))
         return df.withColumn("_p", F.explode(live)) \
             .select(*[F.col(c) for c in df.columns], F.col(f"_p.{PK}").alias(PK),
                     F.col("_p._p_start").alias("_p_start"), F.col("_p._p_end").alias("_p_end"))
+
+    def latest_in_force(self, df: DataFrame, key: str, date_col: str, ties: Sequence[Column]) -> DataFrame:
+        """Per period and ``key`` the latest row dated on or before the period's end, with the columns of in_force.
+
+        ``ties`` orders rows of one date, the one in force first; null keys
+        form one group.  A row is in force until the next one of its key, so
+        rows are sorted once and only then repeated for their periods.
+        """
+        newer = F.lag(date_col).over(Window.partitionBy(key).orderBy(F.col(date_col).desc(), *ties))
+        dated = df.where(F.col(date_col).isNotNull()).withColumn("_until", newer)
+        return self.in_force(dated, date_col, F.col("_until")).drop("_until")

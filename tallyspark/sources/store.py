@@ -41,6 +41,19 @@ def source_state(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
 
 
+PART_BYTES = 8 << 20
+
+
+def parts_for(spark: SparkSession, path: str) -> int | None:
+    """How many tasks a shuffle of all rows at ``path`` needs so that each takes PART_BYTES of the files.
+
+    None where the session's own number of shuffle partitions is enough.
+    """
+    fs, hpath = _fs(spark, path)
+    parts = -(-fs.getContentSummary(hpath).getLength() // PART_BYTES)
+    return parts if parts > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 @dataclass(frozen=True)
 class Version:
     number: int

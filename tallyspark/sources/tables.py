@@ -42,20 +42,24 @@ def current_versions(df: DataFrame, id_col: str, version_col: str | None) -> Dat
     return latest_per_key(df, [id_col], [F.col(version_col).desc()])
 
 
-def current_versions_where(df: DataFrame, id_col: str, version_col: str, inside: Column) -> DataFrame:
+def current_versions_where(df: DataFrame, id_col: str, version_col: str, inside: Column, parts: int | None = None) -> DataFrame:
     """The current versions that meet ``inside``, without a shuffle of the other rows.
 
     Gives the same rows as filtering :func:`current_versions`.  ``inside``
     reaches the scan; of all other rows only id and version are read, and of
     these only the ones whose id may also stand inside are compared, since
-    they could replace a version found there.
+    they could replace a version found there.  Rows are compared in ``parts``
+    tasks if given, else in as many as the session sets.
     """
     found = df.where(inside)
-    others = df.where(~F.coalesce(inside, F.lit(False))).select(F.col(id_col).alias("_id"), F.col(version_col).alias("_version"))
-    later = possible_members(others, "_id", found.select(id_col), id_col).groupBy("_id").agg(F.max("_version").alias("_later"))
-    newest = current_versions(found, id_col, version_col)
-    return newest.join(later, F.col(id_col).eqNullSafe(F.col("_id")), "left") \
-        .where(F.col("_later").isNull() | (F.col(version_col) >= F.col("_later"))).drop("_id", "_later")
+    others = possible_members(df.where(~F.coalesce(inside, F.lit(False))).select(id_col, version_col), id_col,
+                              found.select(id_col), id_col)
+    rows = found.withColumn("_found", F.lit(True)) \
+        .unionByName(others.withColumn("_found", F.lit(False)), allowMissingColumns=True)
+    if parts:
+        rows = rows.repartition(parts, id_col)
+    # Of equal versions the one inside counts as current.
+    return latest_per_key(rows, [id_col], [F.col(version_col).desc(), F.col("_found").desc()]).where("_found").drop("_found")
 
 
 class Sources:
@@ -72,7 +76,7 @@ class Sources:
         self._raw: dict[str, DataFrame] = {}
         self._current: dict[str, DataFrame] = {}
         self._months: dict[str, MonthlyTable] = {}
-        self._during: dict[tuple[str, Period], DataFrame] = {}
+        self._during: dict[tuple[str, Period, int | None], DataFrame] = {}
         self.lesson_days: DataFrame | None = None  # a summary of lessons by class, teacher and day to take revenue from
 
     @classmethod
@@ -116,22 +120,23 @@ class Sources:
                     self._current[name] = current_versions(raw, id_col, version_col)
         return self._current[name]
 
-    def during(self, name: str, period: Period) -> DataFrame:
+    def during(self, name: str, period: Period, parts: int | None = None) -> DataFrame:
         """Current rows of a fact table whose ``date_created`` lies in the period.
 
         Over the exports only the period's rows take part in the version
-        selection; over refreshed tables only the period's months are read.
+        selection, in ``parts`` tasks if given; over refreshed tables only the
+        period's months are read.
         """
-        if (name, period) not in self._during:
+        if (name, period, parts) not in self._during:
             inside = during(F.col("date_created"), period)
             if name in self._months:
                 rows = self._months[name].read(period.start, period.end).where(inside)
             elif self.deduplicated:
                 rows = self.current(name).where(inside)
             else:
-                rows = current_versions_where(self.raw(name), *DATABASE_TABLES[name], inside)
-            self._during[name, period] = rows
-        return self._during[name, period]
+                rows = current_versions_where(self.raw(name), *DATABASE_TABLES[name], inside, parts)
+            self._during[name, period, parts] = rows
+        return self._during[name, period, parts]
 
     def with_lesson_days(self, summary: DataFrame) -> "Sources":
         """The same sources, with revenue taken from a summary of lessons (see ``plans.lesson_days``)."""

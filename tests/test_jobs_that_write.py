@@ -2,6 +2,8 @@
 
 import datetime as dt
 import glob
+import os
+import re
 
 import pytest
 
@@ -9,11 +11,13 @@ from tallyspark import jobs
 from tallyspark.params import Period
 from tallyspark.plans import history
 from tallyspark.plans.history import monthly_cost_revenue_history
+from tallyspark.plans.lesson_days import summed
 from tallyspark.plans.ratios import cost_revenue_ratio_branch
 from tallyspark.plans.payroll import Payroll, central_staff_names
+from tallyspark.sources import store
 from tallyspark.sources.store import write_tables
 from tallyspark.sources.tables import Sources
-from tests.helpers import data_dir, duck, same_rows
+from tests.helpers import data_dir, duck, plan_text, same_rows
 
 SMALL = "sf0.001"
 
@@ -93,6 +97,18 @@ def test_monthly_history_resumes_with_the_first_month_not_written(spark, root, m
     assert written == [1, 2, 3] and {r.month.month for r in resumed.collect()} == {4, 5, 6}
 
 
+def test_monthly_history_sums_lessons_in_more_tasks_when_their_files_are_larger(spark, root, monkeypatch):
+    base, span, plans = data_dir(SMALL), Period(dt.date(2024, 4, 1), dt.date(2024, 4, 30)), []
+    usual = monthly_cost_revenue_history(spark, base, f"{root}/usual", span=span).collect()
+    size = os.path.getsize(f"{base}/lesson_details.parquet")
+    monkeypatch.setattr(store, "PART_BYTES", -(-size // 23))
+    monkeypatch.setattr(history, "summed", lambda *args: plans.append(summed(*args)) or plans[-1])
+    got = monthly_cost_revenue_history(spark, base, f"{root}/many", span=span).collect()
+    assert sorted(got) == sorted(usual)
+    shuffles = re.findall(r"hashpartitioning\((\w+)#.*, 23\), REPARTITION_BY_NUM", plan_text(plans[0]))
+    assert set(shuffles) == {"id", "lop_id"}
+
+
 def test_lesson_merge_stream_equals_current_rows(spark, root):
     base = data_dir(SMALL)
     got = jobs.lesson_details_merge(spark, base, root=root)

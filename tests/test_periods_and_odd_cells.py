@@ -7,6 +7,7 @@ from tallyspark.params import Period
 from tallyspark.plans.paysheet import typed_pay_sheet
 from tallyspark.plans.periods import Periods
 from tallyspark.sources.schemas import PAY_RECORDS
+from tests.helpers import plan_text
 
 
 def test_period_keys_count_the_end_day_at_midnight_only(spark):
@@ -36,6 +37,16 @@ def test_in_force_rows_per_period(spark):
     assert got == [(1, dt.date(2024, 1, 1)), (1, dt.date(2024, 2, 1)), (2, dt.date(2024, 2, 1))]
 
 
+def test_latest_row_in_force_per_period_is_sorted_before_it_is_repeated(spark):
+    months = Periods([Period.month(2024, m) for m in (1, 2, 3)])
+    rows = [("a", 1, dt.date(2023, 5, 1)), ("a", 2, dt.date(2024, 2, 10)), ("a", 3, dt.date(2024, 2, 10)),
+            ("a", 4, dt.date(2024, 4, 1)), ("a", 5, None), (None, 6, dt.date(2024, 3, 31)), (None, 7, dt.date(2024, 3, 1))]
+    df = months.latest_in_force(spark.createDataFrame(rows, "name string, k int, d date"), "name", "d", [F.col("k").desc()])
+    assert sorted((r.pk.month, r.k) for r in df.collect()) == [(1, 1), (2, 3), (3, 3), (3, 6)]
+    plan = plan_text(df)
+    assert plan.index("Generate") < plan.index("Window") < plan.index("Sort"), plan
+
+
 def test_odd_pay_cells(spark):
     # Made-up pay rows: a teacher code of spaces is kept; a lone dot in a money cell is an empty cell,
     # and a number with a letter cannot be read.
