lesson_day_summary: look up stored lessons once per load

Symptom: A load of lesson_day_summary shuffled about four times the size of its input, and a later load read the stored lessons three times.
Evidence: Over 0.07 GB of lessons the first load wrote 280 MB of shuffle data. 59 MB of it was for finding earlier versions in a store that was still empty, and 51 MB for summing a result that had each key once.
Fix: What a load changes is now worked out once and used for both the stored rows and the sums. An empty store is not searched, stored rows are matched by id alone in one shuffle, and the sums of a single load are returned as stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 963 -> 855 s, shuffle 2.86 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 10.57 -> 4.20 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3508 -> 2666 s, shuffle 16.52 -> 10.02 GB, spill 2.44 -> 0.00 GB, read 63.61 -> 25.44 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 1007 -> 369 MB; with hot keys, at 1 GB of input CPU 1037 -> 813 s, shuffle 2.84 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 10.45 -> 4.14 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -181,9 +181,10 @@ class Segments:
     def due_for_base(self) -> bool:
         return len(self.chain()) + 1 >= self.compact_every
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
+    def read(self, name: str, schema: StructType, versions: list[Version] | None = None) -> DataFrame:
+        """Rows of the table ``name`` in all segments that count, or in ``versions`` of them."""
         out = None
-        for v in self.chain():
+        for v in self.chain() if versions is None else versions:
             part = self.spark.read.schema(schema).parquet(f"{v.path}/{name}")
             out = part if out is None else out.unionByName(part)
         return out if out is not None else self.spark.createDataFrame([], schema)

@@ -86,7 +86,24 @@ class CurrentRowsAggregate:
         return merged.select(*[F.col(f.name).cast(f.dataType) for f in self.result_schema.fields])
 
     def result(self) -> DataFrame:
-        return self._fold(self.segments.read("result", self.result_schema))
+        """The sums per key over all segments; a single segment has each key once already."""
+        segments = self.segments.chain()
+        stored = self.segments.read("result", self.result_schema, segments)
+        if len(segments) > 1:
+            return self._fold(stored)
+        return stored.where(F.col(self.count_measure) != 0) if self.count_measure else stored
+
+    def _newer(self, newest: DataFrame) -> DataFrame:
+        """The rows of ``newest`` that are newer than the stored version, which stands beside them in ``_old_`` columns."""
+        cols = [f.name for f in self.state_schema.fields]
+        stored = in_buckets(self._stored(), touched_buckets(newest))
+        # Every step goes by id alone, as ``newest`` is spread, so stored rows are shuffled once.
+        touched = stored.join(newest.select(self.id_col), self.id_col, "left_semi")
+        old = latest_per_key(touched, [self.id_col], [F.col(self.version_col).desc()]) \
+            .select(*[F.col(c).alias(f"_old_{c}") for c in cols])
+        candidates = newest.join(old, newest[self.id_col] == old[f"_old_{self.id_col}"], "left")
+        return candidates.where(F.col(f"_old_{self.version_col}").isNull() |
+                                (F.col(self.version_col) > F.col(f"_old_{self.version_col}")))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = batch_id + 1
@@ -96,26 +113,26 @@ class CurrentRowsAggregate:
         newest = latest_per_key(batch.where(F.col(self.id_col).isNotNull()).select(*cols),
                                 [self.id_col], [F.col(self.version_col).desc()]) \
             .withColumn(BUCKET, bucket_of(F.col(self.id_col), self.buckets)).persist()
-        stored = in_buckets(self._stored(), touched_buckets(newest))
-        touched = stored.join(newest.select(BUCKET, self.id_col), [BUCKET, self.id_col], "left_semi")
-        old = latest_per_key(touched, [self.id_col], [F.col(self.version_col).desc()]) \
-            .select(*[F.col(c).alias(f"_old_{c}") for c in cols])
-        candidates = newest.join(old, newest[self.id_col] == old[f"_old_{self.id_col}"], "left")
-        changed = candidates.where(F.col(f"_old_{self.version_col}").isNull() |
-                                   (F.col(self.version_col) > F.col(f"_old_{self.version_col}")))
-        new_rows = changed.select(*cols, BUCKET)
+        if self.segments.chain():
+            changed = self._newer(newest).persist()
+            new_rows = changed.select(*cols, BUCKET)
+        else:
+            changed, new_rows = None, newest  # nothing is stored that could be newer or be replaced
         base = self.segments.due_for_base()
         tables = {"current": self.state().withColumn(BUCKET, bucket_of(F.col(self.id_col), self.buckets))
                   .join(new_rows.select(self.id_col), self.id_col, "left_anti").unionByName(new_rows)
                   if base else new_rows}
         if self.contribute is not None:
-            replaced = changed.where(F.col(f"_old_{self.id_col}").isNotNull()) \
-                .select(*[F.col(f"_old_{c}").alias(c) for c in cols])
-            plus = self.contribute(new_rows.select(*cols)).select(*self.keys, *self.measures)
-            minus = self.contribute(replaced).select(*self.keys, *[(-F.col(m)).alias(m) for m in self.measures])
-            deltas = plus.unionByName(minus)
+            deltas = self.contribute(new_rows.select(*cols)).select(*self.keys, *self.measures)
+            if changed is not None:
+                replaced = changed.where(F.col(f"_old_{self.id_col}").isNotNull()) \
+                    .select(*[F.col(f"_old_{c}").alias(c) for c in cols])
+                deltas = deltas.unionByName(
+                    self.contribute(replaced).select(*self.keys, *[(-F.col(m)).alias(m) for m in self.measures]))
             if base:
                 deltas = self.segments.read("result", self.result_schema).unionByName(deltas)
             tables["result"] = self._fold(deltas, drop_empty=base)
         self.segments.commit(tables, tag, base, {"current": [BUCKET]})
+        if changed is not None:
+            changed.unpersist()
         newest.unpersist()
