revenue_branch_current_snapshot: shuffle landed rows once before storing them by month

Symptom: The refresh that revenue_branch_current_snapshot runs first shuffled about six times the size of the exports.
Evidence: Over 0.11 GB it wrote 624 MB of shuffle data. Full lesson and check-in rows were shuffled by id and version, again by id to drop copies, and again by month. On a first refresh, ids were also compared with months that did not exist yet.
Fix: The newest version of each id is picked in one shuffle by id, which sends one row per id and task at most and leaves rows where the lookup of stored ids needs them. Without stored months the lookup is left out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 767 -> 591 s, shuffle 5.94 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.13 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 3156 -> 1840 s, shuffle 35.91 -> 17.88 GB, spill 0.00 -> 0.00 GB, read 10.61 -> 6.78 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 575 -> 302 MB; with hot keys, at 1 GB of input CPU 871 -> 479 s, shuffle 5.89 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 436 -> 268 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tallyspark.functions.calendar import month_start
+from tallyspark.operators.latest import latest_per_key
 from tallyspark.operators.membership import possible_members
 from tallyspark.sources.store import VersionedTable
 
@@ -78,16 +79,21 @@ def refresh(table: MonthlyTable, arriving: DataFrame, id_col: str = "id", versio
     Returns month, rows_before, rows_after and how many ids were added,
     corrected in place, moved in from and moved out to another month.  Only
     the months returned are written again.  Versions that are not newer than
-    the stored one, repeated rows and rows without an id change nothing.
+    the stored one, repeated rows and rows without an id or version change nothing.
     """
-    newest = arriving.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(version_col).alias(version_col))
-    held = table.read(keep_month=True).select(F.col(id_col).alias("_held"), F.col(version_col).alias("_held_version"), F.col("_month").alias("_from"))
-    held = possible_members(held, "_held", newest, id_col)
-    newer = newest.join(held, F.col(id_col) == F.col("_held"), "left") \
-        .where(F.col("_held").isNull() | (F.col(version_col) > F.col("_held_version"))).select(id_col, version_col, "_from")
-    # A few rows of each refresh, used for the report and for the months' new content.
-    changed = possible_members(arriving, id_col, newer, id_col).join(newer, [id_col, version_col]) \
-        .dropDuplicates([id_col]).withColumn("_to", table.month()).checkpoint()
+    landed = arriving.where(F.col(id_col).isNotNull() & F.col(version_col).isNotNull())
+    if table.runs():
+        newest = landed.groupBy(id_col).agg(F.max(version_col).alias(version_col))
+        held = table.read(keep_month=True).select(F.col(id_col).alias("_held"), F.col(version_col).alias("_held_version"), F.col("_month").alias("_from"))
+        held = possible_members(held, "_held", newest, id_col)
+        newer = newest.join(held, F.col(id_col) == F.col("_held"), "left") \
+            .where(F.col("_held").isNull() | (F.col(version_col) > F.col("_held_version"))).select(id_col, "_from")
+        # Both sides are spread by id, so the full rows are shuffled once.
+        changed = latest_per_key(possible_members(landed, id_col, newer, id_col), [id_col], [F.col(version_col).desc()]).join(newer, id_col)
+    else:  # nothing is stored to compare with
+        changed = latest_per_key(landed, [id_col], [F.col(version_col).desc()]).withColumn("_from", F.lit(None).cast("date"))
+    # All rows of the first refresh and a few of each later one, used for the report and for the months' new content.
+    changed = changed.withColumn("_to", table.month()).checkpoint()
 
     new, stays = F.col("_from").isNull(), F.col("_from") == F.col("_to")
     there = F.struct(F.col("_to").alias("month"), *[F.coalesce(c, F.lit(False)).cast("long").alias(n) for n, c in
@@ -99,7 +105,9 @@ def refresh(table: MonthlyTable, arriving: DataFrame, id_col: str = "id", versio
     stored = table.read(months=months, keep_month=True)
     before = {r._month: r["count"] for r in stored.groupBy("_month").count().collect()}
     if months:
-        kept = stored.join(changed.select(id_col), id_col, "left_anti")
-        table.replace(kept.select(*table.schema.names).union(changed.select(*table.schema.names)), months)
+        rows = changed.select(*table.schema.names)
+        if before:
+            rows = stored.join(changed.select(id_col), id_col, "left_anti").select(*table.schema.names).union(rows)
+        table.replace(rows, months)
     report = [(r.month, before.get(r.month, 0), before.get(r.month, 0) + r.added + r.moved_in - r.moved_out, *r[1:]) for r in moves]
     return table.spark.createDataFrame(report, "month date, rows_before long, rows_after long, " + ", ".join(f"{n} long" for n in CHANGES))

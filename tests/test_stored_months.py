@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,33 @@ def test_refresh_rewrites_only_changed_months(spark, root):
     assert [r.id for r in table.read(JULY, dt.date(2024, 7, 31)).collect()] == [3]
 
 
+def test_refresh_shuffles_full_rows_once_before_they_are_stored(spark, root, monkeypatch):
+    plans, frame = [], type(spark.range(1))
+    kept = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(plan_text(df)) or kept(df))
+    table = MonthlyTable(spark, f"{root}/lessons", LESSON_DETAILS)
+    for price, version in ((1.0, T(2024, 5, 1)), (2.0, T(2024, 8, 1))):
+        refresh(table, spark.createDataFrame([lesson(i, T(2024, 5, 2), price, version) for i in range(9)], LESSON_DETAILS))
+    shuffled = [re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan) for plan in plans]
+    assert [sum(columns.count("#") >= len(LESSON_DETAILS) for columns in plan) for plan in shuffled] == [1, 1]
+    assert len(shuffled[0]) == 1  # the first refresh has nothing to look up
+    assert {r.price for r in table.read().collect()} == {2.0}
+
+
+def test_refresh_with_missing_versions_and_dates(spark, root):
+    table = MonthlyTable(spark, f"{root}/lessons", LESSON_DETAILS)
+    old, new, undated = T(2024, 5, 1), T(2024, 8, 1), dt.date(1900, 1, 1)
+    assert refresh(table, spark.createDataFrame([], LESSON_DETAILS)).isEmpty() and table.read().isEmpty()
+    first = [lesson(1, T(2024, 5, 2), 1.0, None), lesson(2, None, 2.0, old), lesson(2, None, 2.0, old), lesson(3, T(2024, 5, 2), None, old),
+             lesson(3, T(2024, 6, 2), 9.0, None), lesson(None, T(2024, 5, 2), 4.0, old)]
+    assert {tuple(r) for r in refresh(table, spark.createDataFrame(first, LESSON_DETAILS)).collect()} == {
+        (undated, 0, 1, 1, 0, 0, 0), (MAY, 0, 1, 1, 0, 0, 0)}
+    later = [lesson(1, T(2024, 5, 2), 1.0, None), lesson(2, T(2024, 5, 3), 5.0, new), lesson(3, T(2024, 5, 2), 7.0, None)]
+    assert {tuple(r) for r in refresh(table, spark.createDataFrame(later, LESSON_DETAILS)).collect()} == {
+        (undated, 1, 0, 0, 0, 0, 1), (MAY, 1, 2, 0, 0, 1, 0)}
+    assert {(r.id, r.price) for r in table.read().collect()} == {(2, 5.0), (3, None)}
+
+
 def test_month_refresh_can_be_repeated_and_starts_anywhere(spark, root):
     base = data_dir("sf0.001")
     first, again = (sorted(jobs.lesson_month_refresh(spark, base, root=root).collect()) for _ in range(2))
