lesson_details_merge: return current lessons without comparing all of them again

Symptom: After a load, lesson_details_merge shuffled and sorted the whole stored table to find the latest version of each lesson a second time.
Evidence: Over 0.07 GB of lessons, 114 MB of the 248 MB of shuffle data came from reading the table back, although each load stores an id once and only in a newer version.
Fix: Stored rows of the first load, or of the last full rewrite, are returned as they are unless their id came again later. Only the later, smaller loads are compared by version.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 794 -> 936 s, shuffle 2.49 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 3.41 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2562 -> 2182 s, shuffle 14.87 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 38.93 -> 19.86 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1028 -> 801 s, shuffle 2.47 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 3.41 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -75,9 +75,19 @@ class CurrentRowsAggregate:
         return self.segments.read("current", with_bucket(self.state_schema))
 
     def state(self) -> DataFrame:
-        """Current rows: per id the latest stored version."""
+        """Current rows: per id the latest stored version.
+
+        A segment has each id once, and only in a newer version than the
+        segments before it.  So the first one, which is the largest, is
+        compared with no more than the ids that came later.
+        """
         cols = [f.name for f in self.state_schema.fields]
-        return latest_per_key(self._stored(), [self.id_col], [F.col(self.version_col).desc()]).select(*cols)
+        chain = self.segments.chain()
+        first, later = (self.segments.read("current", with_bucket(self.state_schema), part).select(*cols) for part in (chain[:1], chain[1:]))
+        if len(chain) < 2:
+            return first
+        return first.join(later.select(self.id_col), self.id_col, "left_anti") \
+            .unionByName(latest_per_key(later, [self.id_col], [F.col(self.version_col).desc()]))
 
     def _fold(self, deltas: DataFrame, drop_empty: bool = True) -> DataFrame:
         merged = deltas.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
@@ -113,18 +123,20 @@ class CurrentRowsAggregate:
         newest = latest_per_key(batch.where(F.col(self.id_col).isNotNull()).select(*cols),
                                 [self.id_col], [F.col(self.version_col).desc()]) \
             .withColumn(BUCKET, bucket_of(F.col(self.id_col), self.buckets)).persist()
-        if self.segments.chain():
-            changed = self._newer(newest).persist()
-            new_rows = changed.select(*cols, BUCKET)
-        else:
-            changed, new_rows = None, newest  # nothing is stored that could be newer or be replaced
-        base = self.segments.due_for_base()
+        stored, base = bool(self.segments.chain()), self.segments.due_for_base()
+        # Without anything stored, no row can be older than the stored version or replace one.
+        changed = self._newer(newest) if stored else newest
+        if self.contribute is None:
+            changed = changed.select(*cols, BUCKET)  # replaced versions matter to sums only
+        if stored and (base or self.contribute is not None):
+            changed.persist()  # read more than once
+        new_rows = changed.select(*cols, BUCKET)
         tables = {"current": self.state().withColumn(BUCKET, bucket_of(F.col(self.id_col), self.buckets))
                   .join(new_rows.select(self.id_col), self.id_col, "left_anti").unionByName(new_rows)
                   if base else new_rows}
         if self.contribute is not None:
             deltas = self.contribute(new_rows.select(*cols)).select(*self.keys, *self.measures)
-            if changed is not None:
+            if stored:
                 replaced = changed.where(F.col(f"_old_{self.id_col}").isNotNull()) \
                     .select(*[F.col(f"_old_{c}").alias(c) for c in cols])
                 deltas = deltas.unionByName(
@@ -133,6 +145,5 @@ class CurrentRowsAggregate:
                 deltas = self.segments.read("result", self.result_schema).unionByName(deltas)
             tables["result"] = self._fold(deltas, drop_empty=base)
         self.segments.commit(tables, tag, base, {"current": [BUCKET]})
-        if changed is not None:
-            changed.unpersist()
+        changed.unpersist()
         newest.unpersist()

@@ -1,11 +1,13 @@
 """Stored current rows and their sums: odd rows, and what a load reads."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from tallyspark.plans.lesson_days import summary_store
 from tallyspark.sources.schemas import LESSON_DETAILS
+from tallyspark.streaming.upserts import CurrentRowsAggregate
 from tests.helpers import plan_text
 
 T = dt.datetime
@@ -49,6 +51,22 @@ def test_sums_of_one_load_are_read_without_a_shuffle(spark, root):
     assert sums(store) == {(10, 7, 2): (2, 4.0, 10.0, 10.0)}
 
 
+def test_current_rows_are_returned_without_comparing_the_first_load_again(spark, root):
+    store = CurrentRowsAggregate(spark, f"{root}/rows", LESSON_DETAILS, "id", "updated_at", compact_every=4)
+    assert store.state().isEmpty()
+    store(lessons(spark, (1, 10, 7, DAY, 2.0, 1.0, OLD), (1, 10, 7, DAY, 2.0, 1.0, OLD), (2, 10, None, None, None, None, None),
+                  (3, 10, 7, DAY, 2.0, 3.0, OLD), (None, 10, 7, DAY, 2.0, 4.0, OLD)), 0)
+    assert not re.search("Exchange|Window", plan_text(store.state()))
+    later = [lessons(spark, (1, 11, 7, DAY, 2.0, 6.0, NEW), (3, 11, 7, DAY, 2.0, 7.0, DAY), (4, 10, 7, DAY, 2.0, 8.0, OLD)),
+             lessons(spark, (2, 10, None, None, None, 5.0, OLD), (4, 10, 7, DAY, 2.0, 9.0, NEW)), lessons(spark),
+             lessons(spark, (1, 12, 7, DAY, 2.0, 0.0, OLD), (5, 10, 7, DAY, 2.0, 2.0, OLD))]
+    expected = [{1: 6.0, 2: None, 3: 3.0, 4: 8.0}, {1: 6.0, 2: 5.0, 3: 3.0, 4: 9.0}, {1: 6.0, 2: 5.0, 3: 3.0, 4: 9.0},
+                {1: 6.0, 2: 5.0, 3: 3.0, 4: 9.0, 5: 2.0}]
+    for load, (landed, prices) in enumerate(zip(later, expected), 1):  # the fourth load in all writes every row again
+        store(landed, load)
+        assert sorted((r.id, r.price) for r in store.state().collect()) == sorted(prices.items())
+
+
 def test_a_load_reads_stored_rows_once(spark, root, monkeypatch):
     store = summary_store(spark, "reads", root)
     store(lessons(spark, *[(i, 10, 7, DAY, 1.0, 1.0, OLD) for i in range(50)]), 0)
